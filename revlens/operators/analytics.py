@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions import jsonx
+from revlens.functions.plan import computed
 from revlens.operators.stats import keyed_reviews
 from revlens.schemas import NEGATIVE, NEUTRAL, POSITIVE, REVIEW_COLUMNS
 
@@ -61,8 +62,8 @@ def review_duplicates_report(reviews: DataFrame) -> DataFrame:
 def review_keyword_counts(reviews: DataFrame) -> DataFrame:
     """Per job and keyword: rows mentioning it, and how many are positive."""
     r = keyed_reviews(reviews).select("job_key", "keywords", "sentiment")
-    v = jsonx.parse_json_exact(F.col("keywords"))
-    elems = F.try_variant_get(v, "$", "array<variant>")
+    r = computed(r, "_v", jsonx.parse_json_exact(F.col("keywords")))
+    elems = F.try_variant_get(F.col("_v"), "$", "array<variant>")
     words = F.filter(elems, lambda e: F.schema_of_variant(e) == "STRING")
     words = F.array_distinct(F.transform(words, lambda e: F.try_variant_get(e, "$", "string")))
     exploded = r.select("job_key", "sentiment", F.explode(words).alias("keyword"))

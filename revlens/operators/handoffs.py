@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions import jsonx
+from revlens.functions.plan import computed
 from revlens.functions.timefmt import date_key, iso_text, iso_wall_date_key, parse_iso_instant, seoul_iso, \
     utc_iso_naive
 from revlens.operators import control
@@ -78,8 +79,9 @@ def job_release_handoffs(job_runs: DataFrame, messages: DataFrame) -> DataFrame:
 
 def _conf(triggers: DataFrame) -> DataFrame:
     """Triggers with ``_v``: their conf when it is a JSON object, else ``{}``."""
-    v = jsonx.parse_json_exact(F.col("conf"))
-    return triggers.withColumn("_v", F.when(jsonx.is_object(v), v).otherwise(F.parse_json(F.lit("{}"))))
+    df = computed(triggers, "_p", jsonx.parse_json_exact(F.col("conf")))
+    v = F.col("_p")
+    return computed(df, "_v", F.when(jsonx.is_object(v), v).otherwise(F.parse_json(F.lit("{}")))).drop("_p")
 
 
 def _with_default(v: Column, path: str, default: str) -> Column:

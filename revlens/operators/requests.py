@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions import jsonx
+from revlens.functions.plan import computed
 
 MULTI_ENDPOINT = "/crawl/product_multi"
 SINGLE_ENDPOINT = "/crawl/product_one"
@@ -32,7 +33,7 @@ def routed_requests(requests: DataFrame) -> DataFrame:
     ``review_cnt`` becomes 0 while an explicit null stays null, and
     ``product_id`` is added only when it is a non-empty string.
     """
-    df = requests.withColumn("_v", jsonx.parse_json_exact(F.col("conf")))
+    df = computed(requests, "_v", jsonx.parse_json_exact(F.col("conf")))
     v = F.col("_v")
     obj = jsonx.is_object(v)
     multi = obj & jsonx.is_array(v, "$.url_list")
@@ -83,7 +84,7 @@ def judge_responses(responses: DataFrame) -> DataFrame:
     an object whose ``status`` is exactly the string 'processing'.  Plain-text
     and empty bodies, and other statuses, succeed.
     """
-    df = responses.withColumn("_v", jsonx.parse_json_exact(F.col("body")))
+    df = computed(responses, "_v", jsonx.parse_json_exact(F.col("body")))
     v = F.col("_v")
     obj = jsonx.is_object(v)
     http_error = F.col("http_status") >= 400

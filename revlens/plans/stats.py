@@ -90,3 +90,13 @@ def rating_trend_monthly(spark: SparkSession, root: str) -> DataFrame:
 
 def sentiment_label_audit(spark: SparkSession, root: str) -> DataFrame:
     return analytics.sentiment_label_audit(_reviews(spark, root))
+
+
+def review_sentiment_model(spark: SparkSession, root: str) -> DataFrame:
+    """Train on stored labels, report held-out accuracy, save the model and
+    label every review that has text."""
+    from revlens.operators import sentiment
+    from revlens.session import scratch_path
+
+    result = sentiment.review_sentiment_model(_reviews(spark, root), scratch_path(spark, "sentiment-model"))
+    return result.predictions

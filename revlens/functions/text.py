@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-import codecs
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 REPLACEMENT_CHAR = "�"
 # The six white-space characters a blank value may consist of:
@@ -24,33 +20,33 @@ def decode_utf8(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-@F.pandas_udf(T.StringType())
-def _decode_qmark(values: pd.Series) -> pd.Series:
-    # Python calls the handler once per maximal invalid subsequence.
-    codecs.register_error("revlens-qmark", lambda err: ("?", err.end))
-    return values.map(
-        lambda b: None if b is None else bytes(b).decode("utf-8", "revlens-qmark")
-    )
+# Stand-ins for a literal U+FFFD while invalid bytes are substituted: a
+# noncharacter between two private-use characters, all valid UTF-8.  The
+# second is used for the rare line that already holds the first.
+_SENTINEL_A = "\ue000\uffff\ue000"
+_SENTINEL_B = "\ue001\ufffe\ue001"
 
 
 def repair_utf8(value: Column) -> tuple[Column, Column]:
     """Bytes to text with each invalid UTF-8 subsequence replaced by ``?``.
 
-    Returns ``(text, had_invalid)``.  Valid input passes through; invalid
-    input is repaired natively by turning the substitution characters into
-    ``?``.  Only when a line holds both invalid bytes and a literal U+FFFD
-    (the two cannot be told apart after substitution) does a small
-    Arrow-batched helper decode that line.
+    Returns ``(text, had_invalid)``.  Literal U+FFFD characters in the input
+    must survive, so they are swapped for a sentinel, invalid subsequences are
+    substituted natively (``make_valid_utf8``, which follows Unicode's
+    maximal-subpart practice) and turned into ``?``, and the sentinel is
+    swapped back.  The swap keeps every lead byte in place, so substitution
+    boundaries do not move.  Exact unless an invalid line contains both
+    sentinels.
     """
     raw = value.cast("string")
     valid = F.is_valid_utf8(raw)
-    has_literal = F.contains(raw, F.lit(REPLACEMENT_CHAR))
-    text = (
-        F.when(valid, raw)
-        .when(~has_literal, F.replace(F.make_valid_utf8(raw), F.lit(REPLACEMENT_CHAR), F.lit("?")))
-        .otherwise(_decode_qmark(value))
+    sentinel = F.when(F.contains(raw, F.lit(_SENTINEL_A)), F.lit(_SENTINEL_B)).otherwise(F.lit(_SENTINEL_A))
+    swapped = F.replace(raw, F.lit(REPLACEMENT_CHAR), sentinel)
+    repaired = F.replace(
+        F.replace(F.make_valid_utf8(swapped), F.lit(REPLACEMENT_CHAR), F.lit("?")),
+        sentinel, F.lit(REPLACEMENT_CHAR),
     )
-    return text, ~valid
+    return F.when(valid, raw).otherwise(repaired), ~valid
 
 
 def blank_to_null(c: Column) -> Column:

@@ -84,9 +84,10 @@ def test_parse_edge_cases(spark):
 
 
 def test_repair_text_keeps_literal_replacement_char(spark):
-    df = _lines(spark, [b"ok", b"a\xffb", "x�y".encode(), b"\xef\xbf\xbd\xff", b""])
+    odd = "x\ue000\uffff\ue000y"
+    df = _lines(spark, [b"ok", b"a\xffb", "x�y".encode(), b"\xef\xbf\xbd\xff", b"", odd.encode() + b"\xff\xef\xbf\xbd"])
     got = [(r["text"], r["had_invalid"]) for r in sorted(rows(ingest.review_repair_text(df)), key=lambda r: r["line_no"])]
-    assert got == [("ok", False), ("a?b", True), ("x�y", False), ("�?", True), ("", False)]
+    assert got == [("ok", False), ("a?b", True), ("x�y", False), ("�?", True), ("", False), (odd + "?�", True)]
 
 
 def test_budget_and_replace_day(spark):

@@ -14,8 +14,8 @@ _END_B = "~revlens-end-b~"
 def _wrapped(text: Column, marker: str) -> tuple[Column, Column]:
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f'\n,"{marker}"]')))
     ok = F.coalesce(
-        (F.array_size(F.try_variant_get(wrapped, "$", "array<variant>")) == 2)
-        & (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(marker)),
+        (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(marker))
+        & F.try_variant_get(wrapped, "$[2]", "variant").isNull(),
         F.lit(False),
     )
     return wrapped, ok
@@ -46,6 +46,12 @@ def is_object(v: Column) -> Column:
     return F.coalesce(json_kind(v).startswith("OBJECT"), F.lit(False))
 
 
+def text_is_object(text: Column, v: Column) -> Column:
+    """For text that parsed into ``v``: is the top level an object?  Decided
+    from the first non-blank character, without walking the value."""
+    return v.isNotNull() & F.coalesce(text.rlike(r"^[ \t\n\r]*\{"), F.lit(False))
+
+
 def is_array(v: Column, path: str = "$") -> Column:
     return F.coalesce(json_kind(v, path).startswith("ARRAY"), F.lit(False))
 

@@ -27,15 +27,12 @@ LANDING_PREFIX = "/landing/review-rows"
 MAX_ERRORS = 1000
 
 _NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
-_SPACE_EDGES = r"^\s+|\s+$"
-# Accepted review_date layouts, each optionally followed by a space or 'T'
+# Characters stripped around a number or boolean written as text.
+_EDGE_SPACE = " \t\n\r\f\x0b"
+# Accepted review_date layouts: yyyy-MM-dd, yyyy.MM.dd, yyyy/MM/dd or
+# yyyyMMdd (one separator throughout), optionally followed by a space or 'T'
 # and a time that is ignored.
-_DATE_LAYOUTS = [
-    r"^(\d{4})-(\d{2})-(\d{2})([ T].*)?$",
-    r"^(\d{4})\.(\d{2})\.(\d{2})([ T].*)?$",
-    r"^(\d{4})/(\d{2})/(\d{2})([ T].*)?$",
-    r"^(\d{4})(\d{2})(\d{2})([ T].*)?$",
-]
+_DATE = r"^(\d{4})([-./]?)(\d{2})\2(\d{2})([ T].*)?$"
 
 
 # ------------------------------------------------------------------ paths
@@ -66,46 +63,46 @@ def review_repair_text(lines: DataFrame) -> DataFrame:
     return lines.select("path", "line_no", text.alias("text"), bad.alias("had_invalid"))
 
 
-def _strip(c: Column) -> Column:
-    return F.regexp_replace(c, _SPACE_EDGES, "")
+def _read_value(raw: Column, shape_ok: Column, dtype: T.DataType) -> tuple[Column, Column]:
+    """(value, bad) for a numeric or boolean column.
 
-
-def _read_value(raw: Column, dtype: T.DataType) -> tuple[Column, Column]:
-    """(value, bad) for a numeric or boolean column from its JSON text."""
-    s = _strip(raw)
-    blank = raw.isNull() | ~has_text(raw)
+    ``raw`` is the value as text (JSON numbers and booleans included) and
+    ``shape_ok`` is false for objects and arrays.  Blank or missing is null;
+    anything present but unreadable is bad.
+    """
+    s = F.btrim(raw, F.lit(_EDGE_SPACE))
+    blank = raw.isNull() | (s == "")
     if isinstance(dtype, T.BooleanType):
         low = F.lower(s)
         value = F.when(low == "true", F.lit(True)).when(low == "false", F.lit(False))
     elif isinstance(dtype, (T.IntegerType, T.LongType)):
         num = F.when(s.rlike(_NUMBER), s.try_cast("decimal(38,9)"))
-        whole = num == F.floor(num)
-        value = F.when(whole, num.try_cast(dtype.simpleString()))
+        value = F.when(num == F.floor(num), num.try_cast(dtype.simpleString()))
     else:
         value = F.when(s.rlike(_NUMBER), s.try_cast(dtype.simpleString()))
-    return F.when(~blank, value), ~blank & value.isNull()
+    bad = ~shape_ok | (~blank & value.isNull())
+    return F.when(~blank, value), bad
 
 
 def _review_date(text: Column) -> Column:
-    parts = [F.regexp_extract(text, p, i) for p in _DATE_LAYOUTS for i in (1, 2, 3)]
-    out = None
-    for k, p in enumerate(_DATE_LAYOUTS):
-        y, m, d = parts[3 * k: 3 * k + 3]
-        candidate = F.try_to_date(F.concat_ws("-", y, m, d), "yyyy-MM-dd")
-        out = F.when(text.rlike(p), candidate) if out is None else out.when(text.rlike(p), candidate)
-    return out
+    iso = F.regexp_replace(text, _DATE, "$1-$3-$4")
+    return F.when(text.rlike(_DATE), F.try_to_date(iso, "yyyy-MM-dd"))
 
 
 def _variant_text(c: Column) -> Column:
     """A JSON string as is, another non-null JSON value as its JSON text."""
-    kind = F.schema_of_variant(c)
-    return F.when(kind == "STRING", c.cast("string")).when(kind != "VOID", F.to_json(c))
+    return F.coalesce(F.try_variant_get(c, "$", "string"), F.when(~F.is_variant_null(c), F.to_json(c)))
 
 
 def _variant_string(c: Column) -> Column:
     return F.when(F.schema_of_variant(c) == "STRING", c.cast("string"))
 
 
+def _scalar(c: Column) -> Column:
+    """False for a present JSON object or array (never readable as a scalar)."""
+    return c.isNull() | F.is_variant_null(c) | F.try_variant_get(c, "$", "string").isNotNull()
+
+
 def parse_review_lines(lines: DataFrame) -> DataFrame:
     """Every non-blank line with its typed columns, ``reason`` and ``column``.
 
@@ -121,13 +118,15 @@ def parse_review_lines(lines: DataFrame) -> DataFrame:
     df = computed(df, "_v", jsonx.parse_json_exact(F.col("text")))
     v = F.col("_v")
     fields = df.select("path", "line_no", F.inline(F.array(F.struct(
-        jsonx.is_object(v).alias("_obj"),
+        jsonx.text_is_object(F.col("text"), v).alias("_obj"),
         *[F.try_variant_get(v, f"$.{name}", "variant").alias(name) for name in LOADED_COLUMNS],
     ))))
+    numeric = [n for n, t in REVIEW_FIELDS if not isinstance(t, (T.StringType, T.DateType, T.TimestampType))]
     texts = fields.select("path", "line_no", F.inline(F.array(F.struct(
         F.col("_obj"),
         *[(_variant_string(F.col(n)) if isinstance(t, (T.DateType, T.TimestampType)) else _variant_text(F.col(n)))
           .alias(n) for n, t in REVIEW_FIELDS],
+        *[_scalar(F.col(n)).alias(f"_ok_{n}") for n in numeric],
     ))))
     cols: list[Column] = []
     bad_flags: list[tuple[str, Column]] = []
@@ -140,7 +139,7 @@ def parse_review_lines(lines: DataFrame) -> DataFrame:
         elif isinstance(dtype, T.TimestampType):
             cols.append(parse_iso_instant(c).alias(name))
         else:
-            value, bad = _read_value(c, dtype)
+            value, bad = _read_value(c, F.col(f"_ok_{name}"), dtype)
             cols.append(value.alias(name))
             bad_flags.append((name, bad))
     first_bad = None
@@ -174,7 +173,7 @@ def review_parse_dates(lines: DataFrame) -> DataFrame:
     df = computed(lines.select("path", "line_no", "value"), "text", text)
     df = computed(df, "_v", jsonx.parse_json_exact(F.col("text")))
     v = F.col("_v")
-    df = df.where(jsonx.is_object(v))
+    df = df.where(jsonx.text_is_object(F.col("text"), v))
     rd = jsonx.get_string(v, "$.review_date")
     ca = jsonx.get_string(v, "$.crawled_at")
     return df.select(

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators import handoffs, ingest, landing, stats
-from revlens.plans.snapshots import read_snapshot, write_snapshot
+from revlens.plans.snapshots import publish, read_snapshot, write_snapshot
 from revlens.schemas import JOB_STATS_DOC, REVIEW, REVIEW_COLUMNS
 from revlens.sources.tables import Tables
 
@@ -75,7 +75,12 @@ def review_repair_text(spark: SparkSession, root: str) -> DataFrame:
 
 
 def review_lines_parse(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.review_lines_parse(Tables(spark, root).review_lines)
+    """Parse every landing line once; rejected lines go to a quarantine
+    snapshot with their reason, accepted rows are returned."""
+    parsed = write_snapshot(ingest.parse_review_lines(Tables(spark, root).review_lines), "parsed-lines")
+    staged = spark.read.parquet(parsed)
+    publish(staged.where(F.col("reason").isNotNull()).select("path", "line_no", "reason", "column"), "quarantine")
+    return staged.where(F.col("reason").isNull()).select(*REVIEW_COLUMNS, "path", "line_no")
 
 
 def review_quarantine(spark: SparkSession, root: str) -> DataFrame:

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
 from revlens.operators import control, handoffs
+from revlens.plans.snapshots import publish
 from revlens.sources.tables import Tables
 
 
@@ -90,15 +93,21 @@ def summary_await(spark: SparkSession, root: str) -> DataFrame:
 
 
 def job_release_handoffs(spark: SparkSession, root: str) -> DataFrame:
-    return handoffs.job_release_handoffs(*_runs_and_messages(spark, root))
+    """Build the hand-offs and write the load and summary outboxes."""
+    rows = handoffs.job_release_handoffs(*_runs_and_messages(spark, root))
+    load = publish(rows.where(F.col("kind") == "load"), "load-handoffs")
+    summary = publish(rows.where(F.col("kind") == "summary"), "summary-handoffs")
+    return load.unionByName(summary)
 
 
 def summary_request_outbox(spark: SparkSession, root: str) -> DataFrame:
-    return handoffs.summary_request_outbox(*_runs_and_messages(spark, root))
+    """Append one request per released run to the summary request outbox."""
+    return publish(handoffs.summary_request_outbox(*_runs_and_messages(spark, root)), "summary-requests")
 
 
 def failure_alerts(spark: SparkSession, root: str) -> DataFrame:
-    return handoffs.failure_alerts(*_runs_and_messages(spark, root))
+    """Write one alert per finally failed or timed-out stage to the alert outbox."""
+    return publish(handoffs.failure_alerts(*_runs_and_messages(spark, root)), "alerts")
 
 
 def seoul_time(spark: SparkSession, root: str) -> DataFrame:

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
 from revlens.operators import requests as rq
+from revlens.plans.snapshots import publish
 from revlens.sources.tables import Tables
 
 
@@ -17,7 +20,12 @@ def crawl_request_build(spark: SparkSession, root: str) -> DataFrame:
 
 
 def crawl_request_dispatch(spark: SparkSession, root: str) -> DataFrame:
-    return rq.crawl_request_dispatch(Tables(spark, root).crawl_requests)
+    """Route every request; crawler calls go to an outbox, rejects (with their
+    reason) to a reject table."""
+    routed = rq.crawl_request_dispatch(Tables(spark, root).crawl_requests)
+    calls = publish(routed.where(F.col("reject_reason").isNull()), "crawl-calls")
+    rejects = publish(routed.where(F.col("reject_reason").isNotNull()), "crawl-rejects")
+    return calls.unionByName(rejects)
 
 
 def crawl_response_classify(spark: SparkSession, root: str) -> DataFrame:

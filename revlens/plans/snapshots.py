@@ -27,3 +27,10 @@ def write_snapshot(df: DataFrame, name: str, path: str | None = None, partition_
 
 def read_snapshot(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
+
+
+def publish(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """Write ``df`` to a new snapshot (an outbox, a quarantine) and return the
+    written rows, read back with the same schema."""
+    target = write_snapshot(df, name, path)
+    return df.sparkSession.read.schema(df.schema).parquet(target)

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revlens.operators import analytics, ingest, stats, tableread
 from revlens.sources.tables import Tables, table_path
 
+log = logging.getLogger(__name__)
+
 # Job selected when the single-job filter runs without one.
 DEFAULT_JOB = "job-20240215-xl-0001"
 
@@ -41,8 +46,13 @@ def review_filter_job(spark: SparkSession, root: str, job: str = DEFAULT_JOB) ->
 
 
 def job_stats_validate(spark: SparkSession, root: str) -> DataFrame:
+    """Decide per started job whether its document may be stored; the
+    refused jobs are reported."""
     t = Tables(spark, root)
-    return stats.job_stats_validate(t.job_runs, t.reviews)
+    out = stats.job_stats_validate(t.job_runs, t.reviews)
+    refused = [r.job_id for r in out.where(~F.col("accepted")).select("job_id").collect()]
+    log.info("statistics documents refused (no review rows): %s", refused)
+    return out
 
 
 def job_stats_lookup(spark: SparkSession, root: str) -> DataFrame:
@@ -65,7 +75,11 @@ def review_blank_to_null(spark: SparkSession, root: str) -> DataFrame:
 
 
 def review_table_read(spark: SparkSession, root: str) -> DataFrame:
-    return tableread.review_table_read(spark, table_path(root, "reviews"))
+    """Read the review table with its declared schema and report per-column
+    null counts (one pass) before statistics run."""
+    df = tableread.review_table_read(spark, table_path(root, "reviews"))
+    log.info("review table null counts: %s", tableread.null_counts(df).first().asDict())
+    return df
 
 
 def review_rating_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:

@@ -96,3 +96,38 @@ def sentiment_label_audit(reviews: DataFrame) -> DataFrame:
     return r.groupBy("sentiment").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("job_key").alias("n_jobs"),
     ).withColumn("counted_as", counted)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names);
+# tests compare the Spark jobs with it.
+RATING_TREND_MONTHLY_SQL = """
+WITH m AS (
+  SELECT trim(job_id, ' ') AS job_id, yyyymm, COUNT(*) AS n, AVG(rating) AS avg_rating
+  FROM reviews WHERE job_id IS NOT NULL AND yyyymm IS NOT NULL
+  GROUP BY 1, 2)
+SELECT job_id, yyyymm, n, avg_rating,
+       LAG(yyyymm) OVER (PARTITION BY job_id ORDER BY yyyymm) AS prev_yyyymm,
+       LAG(avg_rating) OVER (PARTITION BY job_id ORDER BY yyyymm) AS prev_avg,
+       avg_rating - LAG(avg_rating) OVER (PARTITION BY job_id ORDER BY yyyymm) AS delta
+FROM m
+"""
+
+SENTIMENT_LABEL_AUDIT_SQL = """
+SELECT sentiment, COUNT(*) AS n_rows, COUNT(DISTINCT trim(job_id, ' ')) AS n_jobs,
+       CASE sentiment WHEN '긍정' THEN 'positive' WHEN '부정' THEN 'negative'
+                      WHEN '중립' THEN 'neutral' END AS counted_as
+FROM reviews GROUP BY sentiment
+"""
+
+REVIEW_DUPLICATES_REPORT_SQL = """
+SELECT trim(job_id, ' ') AS job_id, review_id, COUNT(*) AS copies,
+       COUNT(DISTINCT (review_id, sentiment, keywords, year, rating, weekday, review_count, title, crawled_at,
+                       final_price, has_content, product_id, review_help_count, clean_text, day, summary,
+                       is_trial, review_date, month, job_id, yyyymmdd, sales_price, is_empty_review,
+                       review_text, yyyymm, quarter, category, load_date)) AS versions,
+       coalesce(list_sort(list(DISTINCT load_date) FILTER (WHERE load_date IS NOT NULL)), []) AS load_dates
+FROM reviews
+WHERE job_id IS NOT NULL AND review_id IS NOT NULL
+GROUP BY 1, 2
+HAVING COUNT(*) > 1
+"""

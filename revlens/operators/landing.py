@@ -153,3 +153,28 @@ def load_guard_for(run_dates: DataFrame, files: DataFrame, prefix: str = LANDING
     j = run_dates.join(n, "run_date", "left")
     return j.withColumn("n_files", F.coalesce("n_files", F.lit(0)).cast("long")).withColumn(
         "load", F.col("n_files") > 0)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names);
+# tests compare the Spark jobs with it.
+RAW_FILE_INVENTORY_SQL = r"""
+SELECT path, size, last_modified,
+       regexp_extract(path, '([^/]+)/[^/]*$', 1) AS folder,
+       CASE WHEN regexp_matches(regexp_extract(path, '([^/]+)/[^/]*$', 1), '^\d{8}$')
+            THEN regexp_extract(path, '([^/]+)/[^/]*$', 1) END AS load_date,
+       regexp_extract(path, '([^/]*)$', 1) AS file_name,
+       suffix(path, '.json.gz') AS is_data
+FROM landing_files
+"""
+
+RAW_FILE_FILTER_SQL = """
+SELECT path, size, last_modified, load_date FROM landing_files WHERE suffix(path, '.json.gz')
+"""
+
+RAW_FILES_BY_SIZE_SQL = """
+SELECT load_date, rank, path, size FROM (
+  SELECT load_date, path, size,
+         CAST(ROW_NUMBER() OVER (PARTITION BY load_date ORDER BY size DESC, path) AS INTEGER) AS rank
+  FROM landing_files WHERE suffix(path, '.json.gz'))
+WHERE rank <= 5
+"""

@@ -216,3 +216,48 @@ def job_stats_orphans(stored: DataFrame, reviews: DataFrame, job_runs: DataFrame
         "job_id", "query_timestamp", F.coalesce("in_job_runs", F.lit(False)).alias("in_job_runs"),
         F.size("monthly_stats").alias("n_monthly"), F.size("daily_stats").alias("n_daily"),
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for
+# the statistics above; tests compare the Spark jobs with it.
+_MEASURES_SQL = """
+    COUNT(*) AS total_reviews,
+    AVG(rating) AS avg_rating,
+    COUNT(CASE WHEN sentiment = '긍정' THEN 1 END) AS positive_reviews,
+    COUNT(CASE WHEN sentiment = '부정' THEN 1 END) AS negative_reviews,
+    COUNT(CASE WHEN sentiment = '중립' THEN 1 END) AS neutral_reviews"""
+
+REVIEW_STATS_MONTHLY_SQL = f"""
+SELECT trim(job_id, ' ') AS job_id, yyyymm, {_MEASURES_SQL}
+FROM reviews WHERE job_id IS NOT NULL
+GROUP BY trim(job_id, ' '), yyyymm
+"""
+
+REVIEW_STATS_DAILY_SQL = f"""
+SELECT trim(job_id, ' ') AS job_id, yyyymmdd, {_MEASURES_SQL}
+FROM reviews WHERE job_id IS NOT NULL
+GROUP BY trim(job_id, ' '), yyyymmdd
+"""
+
+REVIEW_COUNT_BY_JOB_SQL = """
+SELECT j.job_id, COUNT(r.job_id) AS cnt
+FROM (SELECT DISTINCT job_id FROM job_runs) j
+LEFT JOIN reviews r ON trim(r.job_id, ' ') = j.job_id
+GROUP BY j.job_id
+"""
+
+REVIEW_FILTER_JOB_SQL = """
+SELECT * FROM reviews WHERE trim(job_id, ' ') = 'job-20240215-xl-0001'
+"""
+
+JOB_STATS_LOOKUP_SQL = """
+SELECT * FROM job_stats_docs WHERE job_id IN (SELECT job_id FROM job_runs)
+"""
+
+JOB_STATS_ORPHANS_SQL = """
+SELECT d.job_id, d.query_timestamp,
+       d.job_id IN (SELECT job_id FROM job_runs) AS in_job_runs,
+       CAST(len(d.monthly_stats) AS INTEGER) AS n_monthly, CAST(len(d.daily_stats) AS INTEGER) AS n_daily
+FROM job_stats_docs d
+WHERE d.job_id NOT IN (SELECT trim(job_id, ' ') FROM reviews WHERE job_id IS NOT NULL)
+"""

@@ -71,7 +71,7 @@ def review_sentiment_model(reviews: DataFrame, model_path: str | None = None) ->
     accuracy = acc_row.acc if acc_row else None
     log.info("sentiment model held-out accuracy: %s", accuracy)
     if model_path:
-        model.write().overwrite().save(model_path)
+        model.write().save(model_path)
 
     distinct = texts.select("review_id", "review_text").distinct().withColumn(
         "held_out", holdout_flag(F.col("review_id")))

@@ -169,6 +169,30 @@ def job_stats_lookup(job_runs: DataFrame, stored: DataFrame) -> DataFrame:
     return stored.join(job_runs.select("job_id").distinct(), "job_id", "left_semi")
 
 
+AVG_TOLERANCE = 1e-9
+
+
+def lists_match(a: Column, b: Column, key: str) -> Column:
+    """Two statistics lists are equal element by element, nulls equal to nulls;
+    averages match within a relative ``AVG_TOLERANCE`` (summation order may
+    differ between the engine that stored a document and this one)."""
+    def same_elem(p: Column) -> Column:
+        x, y = p["x"], p["y"]
+        exact = x[key].eqNullSafe(y[key])
+        for m in ("total_reviews", "positive_reviews", "negative_reviews", "neutral_reviews"):
+            exact = exact & x[m].eqNullSafe(y[m])
+        ax, ay = x["avg_rating"], y["avg_rating"]
+        close = (ax.isNull() & ay.isNull()) | (
+            F.abs(ax - ay) <= F.lit(AVG_TOLERANCE) * F.greatest(F.lit(1.0), F.abs(ax), F.abs(ay)))
+        return exact & F.coalesce(close, F.lit(False))
+
+    pairs = F.arrays_zip(a.alias("x"), b.alias("y"))
+    return F.coalesce(
+        (F.size(a) == F.size(b)) & F.forall(pairs, same_elem),
+        a.isNull() & b.isNull(),
+    )
+
+
 def upsert_audit(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """Matched, modified and inserted counts of an upsert, and the final total.
 
@@ -182,8 +206,8 @@ def upsert_audit(stored: DataFrame, fresh: DataFrame) -> DataFrame:
         .groupBy("job_id")
         .agg(
             F.max(F.col("s_m").isNotNull() | F.col("s_d").isNotNull()).alias("matched"),
-            F.max(F.col("monthly_stats").eqNullSafe(F.col("s_m")) & F.col("daily_stats").eqNullSafe(F.col("s_d")))
-            .alias("same"),
+            F.max(lists_match(F.col("monthly_stats"), F.col("s_m"), "yyyymm")
+                  & lists_match(F.col("daily_stats"), F.col("s_d"), "yyyymmdd")).alias("same"),
         )
     )
     new_rows = per_new.select(

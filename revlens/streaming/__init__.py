@@ -3,7 +3,7 @@
 Sources are file streams (``readStream``) over the landing tables; on a
 cluster the control topic would come from the Kafka source with the same
 columns.  Stateful logic runs in ``foreachBatch`` against batch-versioned
-tables in the shared checkpoint folder, so a replayed micro-batch overwrites
-its own output instead of duplicating it, and a restart from the checkpoint
-neither loses nor repeats results.
+tables in the shared checkpoint folder: a replayed micro-batch writes a newer
+attempt that supersedes its earlier output instead of duplicating it, so a
+restart from the checkpoint neither loses nor repeats results.
 """

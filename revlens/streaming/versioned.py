@@ -1,13 +1,18 @@
 """Batch-versioned tables: one folder per micro-batch id.
 
-A micro-batch writes its rows to ``<root>/batch=<id>`` with overwrite, so
-re-running the same batch after a failure replaces what it wrote before.
-Readers take the batches up to an id, which makes every batch's view of the
-past exactly the committed history.
+A micro-batch writes its rows to a new folder
+``<root>/batch=<id>/attempt=<time-id>``; nothing is ever overwritten or
+deleted.  Readers keep, per batch id, only the newest attempt, so re-running
+a batch after a failure supersedes what the failed attempt wrote.  Readers
+take the batches up to an id, which makes every batch's view of the past
+exactly the committed history.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,18 +34,23 @@ class BatchTable:
         self.schema = schema
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
+        attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        (df.select(*self.schema.fieldNames()).write.mode("errorifexists")
+         .parquet(f"{self.root}/batch={batch_id}/attempt={attempt}"))
 
     def read(self, upto: int | None = None, before: int | None = None) -> DataFrame:
-        full = T.StructType(self.schema.fields + [T.StructField("batch", T.LongType(), True)])
+        """Rows of the newest attempt of each batch, with a ``batch`` column."""
+        full = T.StructType(self.schema.fields + [T.StructField("batch", T.LongType(), True),
+                                                  T.StructField("attempt", T.StringType(), True)])
         if not path_exists(self.spark, self.root):
-            return self.spark.createDataFrame([], full)
+            return self.spark.createDataFrame([], full).drop("attempt")
         df = self.spark.read.schema(full).parquet(self.root)
         if upto is not None:
             df = df.where(F.col("batch") <= upto)
         if before is not None:
             df = df.where(F.col("batch") < before)
-        return df
+        newest = df.groupBy("batch").agg(F.max("attempt").alias("attempt"))
+        return df.join(newest, ["batch", "attempt"], "left_semi").drop("attempt")
 
     def latest(self, before: int | None = None) -> DataFrame:
         """Rows of the newest batch (below ``before``): for snapshot tables."""

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions import jsonx
@@ -84,8 +84,6 @@ def decode_control(messages: DataFrame) -> DataFrame:
         F.when(obj, ts_text).alias("ts_text"),
         F.when(obj, parse_iso_instant(ts_text)).alias("event_time"),
         F.when(obj, jsonx.get_string(vv, "$.error_message")).alias("error_message"),
-        F.when(obj, jsonx.has_key(vv, "$.job_id")).alias("_has_job"),
-        F.when(obj, jsonx.has_key(vv, "$.step")).alias("_has_step"),
         F.when(obj, F.lower(jsonx.get_text(vv, "$.status"))).alias("status_text"),
     )
     return out.select(F.inline(F.array(F.struct(*[F.col(c) for c in out.columns]))))
@@ -141,12 +139,6 @@ def readable_reports(decoded: DataFrame) -> DataFrame:
 
 # ----------------------------------------------------------------- routing
 
-def stage_table(spark: SparkSession, limits: dict[str, int] | None = None) -> DataFrame:
-    """The monitored stages and their wait limits (a handful of rows)."""
-    limits = limits or STAGE_LIMITS
-    return spark.createDataFrame(list(limits.items()), "step string, limit_s int")
-
-
 def _stage_array(limits: dict[str, int]) -> Column:
     return F.array(*[F.struct(F.lit(s).alias("step"), F.lit(n).alias("limit_s")) for s, n in limits.items()])
 
@@ -213,7 +205,7 @@ def with_outcome_kind(routed: DataFrame, start: Column) -> DataFrame:
 
 
 def control_freshness(job_runs: DataFrame, messages: DataFrame) -> DataFrame:
-    routed = route_reports(decode_control(messages), job_runs).where(F.col("status") == DONE)
+    routed = route_reports(decode_control(messages).where(F.col("status") == DONE), job_runs)
     reason = freshness_reason(F.col("started_at"))
     return routed.select(
         "job_id", "run_id", "step", "partition", "offset",
@@ -222,14 +214,14 @@ def control_freshness(job_runs: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def control_step_done(job_runs: DataFrame, messages: DataFrame) -> DataFrame:
-    routed = with_outcome_kind(route_reports(decode_control(messages), job_runs), F.col("started_at"))
+    routed = with_outcome_kind(route_reports(decisive(decode_control(messages)), job_runs), F.col("started_at"))
     return routed.where(F.col("kind") == "done").select(
         "job_id", "run_id", "step", "partition", "offset", "received_at", "status", "event_time",
     )
 
 
 def control_step_failed(job_runs: DataFrame, messages: DataFrame) -> DataFrame:
-    routed = with_outcome_kind(route_reports(decode_control(messages), job_runs), F.col("started_at"))
+    routed = with_outcome_kind(route_reports(decisive(decode_control(messages)), job_runs), F.col("started_at"))
     return routed.where(F.col("kind") == "failed").select(
         "job_id", "run_id", "step", "partition", "offset", "received_at", "status", "event_time", "detail",
     )
@@ -261,8 +253,17 @@ def first_by_arrival(df: DataFrame, keys: list[str], payload: list[str]) -> Data
     return out.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in _ORDER + payload])
 
 
+def decisive(decoded: DataFrame) -> DataFrame:
+    """Reports that could decide a stage: status done or a failure.
+
+    Filtering before the join to job runs keeps the (usually dominant)
+    progress messages out of the shuffle."""
+    return decoded.where((F.col("status") == DONE) | F.col("status").isin(*FAILURE_STATUSES))
+
+
 def first_accepted(job_runs: DataFrame, messages: DataFrame, steps: tuple[str, ...] = STAGES) -> DataFrame:
-    routed = with_outcome_kind(route_reports(decode_control(messages), job_runs, steps), F.col("started_at"))
+    routed = with_outcome_kind(route_reports(decisive(decode_control(messages)), job_runs, steps),
+                               F.col("started_at"))
     accepted = routed.where(F.col("kind").isNotNull())
     return first_by_arrival(accepted, ["job_id", "run_id", "step"], ["kind", "text", "detail"])
 
@@ -352,7 +353,7 @@ def stage_await_with_retry(job_runs: DataFrame, messages: DataFrame) -> DataFram
     """Stage outcomes with one retry: a failed or timed-out wait restarts
     ``RETRY_DELAY_S`` after it ended and sees only messages received after
     that end; its start also drives the deadline and the freshness rule."""
-    decoded = decode_control(messages)
+    decoded = decisive(decode_control(messages))
     routed = route_reports(decoded, job_runs)
     first1 = first_by_arrival(
         with_outcome_kind(routed, F.col("started_at")).where(F.col("kind").isNotNull()),
@@ -410,9 +411,6 @@ def summary_await(job_runs: DataFrame, messages: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ generic wait
 
-Predicate = Callable[[], Column]
-
-
 def default_predicate() -> Column:
     return F.col("is_object") & (F.col("status") == DONE)
 

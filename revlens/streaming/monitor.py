@@ -105,7 +105,7 @@ class MonitorStream:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         decoded = control.decode_control(batch)
         self.t.quarantine.write(control.control_quarantine(batch), batch_id)
-        routed = control.route_reports(decoded, self.job_runs)
+        routed = control.route_reports(control.decisive(decoded), self.job_runs)
         stage_reports = control.with_outcome_kind(routed, F.col("started_at")).where(F.col("kind").isNotNull())
         summary_reports = control.readable_reports(decoded).where(
             (F.col("step") == control.SUMMARY_STEP)

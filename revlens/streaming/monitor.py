@@ -204,16 +204,20 @@ def _handoff_rows(runs: DataFrame) -> DataFrame:
     return load.unionByName(summary)
 
 
-def run_monitor(spark: SparkSession, source_folder: str, job_runs: DataFrame, work_dir: str | None = None,
+def run_monitor(spark: SparkSession, source_folder: str | None, job_runs: DataFrame, work_dir: str | None = None,
                 max_files: int | None = None, lateness_s: int = DEFAULT_LATENESS_S,
-                finalize: bool = True) -> MonitorStream:
-    """Run the monitor over everything available in ``source_folder``.
+                finalize: bool = True, stream: DataFrame | None = None) -> MonitorStream:
+    """Run the monitor over everything available now.
 
-    Calling it again with the same ``work_dir`` resumes from the checkpoint.
+    The source is the control table's files in ``source_folder``, or any
+    streaming DataFrame with the Kafka columns (``stream``, e.g. from
+    ``revlens.sources.kafka.control_topic_stream``).  Calling it again with
+    the same ``work_dir`` resumes from the checkpoint.
     """
     work_dir = work_dir or scratch_path(spark, "monitor")
     handler = MonitorStream(spark, job_runs, work_dir, lateness_s)
-    stream = stream_table(spark, source_folder, "control_messages", max_files)
+    if stream is None:
+        stream = stream_table(spark, source_folder, "control_messages", max_files)
     run_available(stream, handler, f"{work_dir}/checkpoint")
     if finalize:
         handler.finalize()

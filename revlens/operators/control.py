@@ -335,6 +335,23 @@ def stage_latency_quantiles_approx(job_runs: DataFrame, messages: DataFrame, acc
     )
 
 
+def stage_timing(job_runs: DataFrame, messages: DataFrame) -> DataFrame:
+    """Per job run and stage: seconds from the job's start to the stage's
+    first report of any status (its first sign of life), to its decision,
+    and the number of reports it sent; spots slow or silent workers."""
+    routed = route_reports(decode_control(messages), job_runs)
+    first_seen = routed.groupBy("job_id", "run_id", "step").agg(
+        F.min("received_at").alias("first_report_at"), F.count(F.lit(1)).alias("n_reports"))
+    o = stage_outcomes_full(job_runs, messages)
+    j = o.join(first_seen, ["job_id", "run_id", "step"], "left")
+    return j.select(
+        "job_id", "run_id", "step", "outcome",
+        seconds_between(F.col("first_report_at"), F.col("started_at")).alias("first_report_s"),
+        seconds_between(F.col("decided_at"), F.col("started_at")).alias("decision_s"),
+        F.coalesce("n_reports", F.lit(0)).cast("long").alias("n_reports"),
+    )
+
+
 # ------------------------------------------------------------------ release
 
 def jobs_released(job_runs: DataFrame, messages: DataFrame) -> DataFrame:

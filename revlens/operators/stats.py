@@ -75,6 +75,14 @@ def both_grain_stats(reviews: DataFrame) -> DataFrame:
     )
 
 
+def review_stats_by_category(reviews: DataFrame) -> DataFrame:
+    """The five measures per job, product category and review month (null
+    category and month are groups of their own), for category dashboards."""
+    r = keyed_reviews(reviews).select("job_key", "category", "yyyymm", "rating", "sentiment")
+    return (r.groupBy(F.col("job_key").alias("job_id"), "category", "yyyymm").agg(*_measures())
+            .select("job_id", "category", "yyyymm", *MEASURES))
+
+
 def review_stats_ordered(reviews: DataFrame) -> DataFrame:
     """Both grains, numbered per job and grain by period ascending, null last."""
     st = both_grain_stats(reviews)

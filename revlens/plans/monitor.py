@@ -80,6 +80,10 @@ def stage_latency_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     return control.stage_latency_quantiles_approx(*_runs_and_messages(spark, root))
 
 
+def stage_timing(spark: SparkSession, root: str) -> DataFrame:
+    return control.stage_timing(*_runs_and_messages(spark, root))
+
+
 def jobs_released(spark: SparkSession, root: str) -> DataFrame:
     return control.jobs_released(*_runs_and_messages(spark, root))
 

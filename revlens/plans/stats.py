@@ -28,6 +28,10 @@ def review_stats_daily(spark: SparkSession, root: str) -> DataFrame:
     return stats.review_stats_daily(_reviews(spark, root))
 
 
+def review_stats_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return stats.review_stats_by_category(_reviews(spark, root))
+
+
 def review_stats_ordered(spark: SparkSession, root: str) -> DataFrame:
     return stats.review_stats_ordered(_reviews(spark, root))
 

@@ -159,3 +159,20 @@ def test_report_after_deadline_times_out(spark):
     assert r["outcome"] == "timed_out" and r["decided_at"] is None
     r = _case(spark, [(_msg(), "2024-01-15 12:05:00")])
     assert r["outcome"] == "done"
+
+
+def test_stage_timing(tables):
+    t, runs, msgs = tables
+    expected = rules.stage_outcomes(runs, msgs)
+    starts = {(r.job_id, r.run_id): rules.micros(r.started_at) for r in runs.itertuples(index=False)}
+    got = rows(control.stage_timing(t.job_runs, t.control_messages))
+    assert len(got) == 4 * len(runs)
+    for g in got:
+        key = (g["job_id"], g["run_id"], g["step"])
+        seen = [m["received_at"] for m in msgs if m["job_id"] == g["job_id"] and m["step"] == g["step"]]
+        assert g["n_reports"] == len(seen)
+        start = starts[(g["job_id"], g["run_id"])]
+        if seen:
+            assert abs(g["first_report_s"] - (min(seen) - start) / 1e6) < 1e-6
+        dec = expected[key][2]
+        assert (g["decision_s"] is None) == (dec is None)

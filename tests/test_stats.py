@@ -99,3 +99,12 @@ def test_count_by_job_and_validate(spark):
     v = {r["job_id"]: r for r in rows(stats.job_stats_validate(runs, df))}
     assert (v["j1"]["n_monthly"], v["j1"]["accepted"]) == (2, True)
     assert (v["j9"]["n_monthly"], v["j9"]["n_daily"], v["j9"]["accepted"]) == (0, 0, False)
+
+
+def test_category_stats_sum_to_monthly(spark, root):
+    reviews = Tables(spark, root).reviews
+    cat = stats.review_stats_by_category(reviews).groupBy("job_id", "yyyymm").agg(
+        F.sum("total_reviews").alias("t"), F.sum("positive_reviews").alias("p"))
+    monthly = stats.review_stats_monthly(reviews).select("job_id", "yyyymm", F.col("total_reviews").alias("t"),
+                                                         F.col("positive_reviews").alias("p"))
+    assert cat.exceptAll(monthly).count() == 0 and monthly.exceptAll(cat).count() == 0

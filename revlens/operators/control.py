@@ -71,8 +71,8 @@ def decode_control(messages: DataFrame) -> DataFrame:
     )
     df = computed(df, "text", decode_utf8(F.col("value"))).drop("value")
     df = computed(df, "_v", jsonx.parse_json_exact(F.col("text")))
-    obj = jsonx.is_object(F.col("_v"))
     vv = F.col("_v")
+    obj = jsonx.text_is_object(F.col("text"), vv)
     ts_text = jsonx.get_string(vv, "$.timestamp")
     out = df.select(
         "topic", "partition", "offset", "received_at", "value_is_null", "text",

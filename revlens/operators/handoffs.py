@@ -81,7 +81,8 @@ def _conf(triggers: DataFrame) -> DataFrame:
     """Triggers with ``_v``: their conf when it is a JSON object, else ``{}``."""
     df = computed(triggers, "_p", jsonx.parse_json_exact(F.col("conf")))
     v = F.col("_p")
-    return computed(df, "_v", F.when(jsonx.is_object(v), v).otherwise(F.parse_json(F.lit("{}")))).drop("_p")
+    obj = jsonx.text_is_object(F.col("conf"), v)
+    return computed(df, "_v", F.when(obj, v).otherwise(F.parse_json(F.lit("{}")))).drop("_p")
 
 
 def _with_default(v: Column, path: str, default: str) -> Column:

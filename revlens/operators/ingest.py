@@ -189,7 +189,7 @@ def raw_file_job_id(lines: DataFrame) -> DataFrame:
     first = computed(first, "text", decode_utf8(F.col("value")))
     first = computed(first, "_v", jsonx.parse_json_exact(F.col("text")))
     vv = F.col("_v")
-    known = jsonx.is_object(vv) & jsonx.has_key(vv, "$.job_id")
+    known = jsonx.text_is_object(F.col("text"), vv) & jsonx.has_key(vv, "$.job_id")
     return first.select("path", F.when(known, jsonx.get_text(vv, "$.job_id")).otherwise(F.lit("unknown")).alias("job_id"))
 
 

@@ -35,7 +35,7 @@ def routed_requests(requests: DataFrame) -> DataFrame:
     """
     df = computed(requests, "_v", jsonx.parse_json_exact(F.col("conf")))
     v = F.col("_v")
-    obj = jsonx.is_object(v)
+    obj = jsonx.text_is_object(F.col("conf"), v)
     multi = obj & jsonx.is_array(v, "$.url_list")
     n_urls = F.array_size(F.try_variant_get(v, "$.url_list", "array<variant>"))
     url = jsonx.get_string(v, "$.url")
@@ -86,7 +86,7 @@ def judge_responses(responses: DataFrame) -> DataFrame:
     """
     df = computed(responses, "_v", jsonx.parse_json_exact(F.col("body")))
     v = F.col("_v")
-    obj = jsonx.is_object(v)
+    obj = jsonx.text_is_object(F.col("body"), v)
     http_error = F.col("http_status") >= 400
     busy = obj & F.coalesce(jsonx.get_string(v, "$.status") == "processing", F.lit(False))
     failed = http_error | (v.isNotNull() & ~obj) | busy

@@ -8,7 +8,7 @@ judge the crawler's replies, all as per-row projections over the tables.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions import jsonx
@@ -109,14 +109,18 @@ def crawl_start_register(responses: DataFrame) -> DataFrame:
     """Judged replies plus the start time of each job the crawler accepted.
 
     ``first_start`` marks per job the earliest success (ties by body text).
-    A job has a handful of replies, so the per-job window stays tiny.
+    The earliest success is found with a ``min(struct)`` aggregate, which
+    combines map-side, and joined back on the whole reply.
     """
     judged = judge_responses(responses)
     ok = F.col("result") == "success"
-    w = Window.partitionBy("job_id").orderBy(
-        F.when(ok, 0).otherwise(1), F.col("responded_at").asc(), F.col("body").asc())
-    return judged.select(
+    order = ["responded_at", "body", "http_status"]
+    first = (judged.where(ok).groupBy("job_id").agg(F.min(F.struct(*order)).alias("_f"))
+             .select("job_id", *[F.col(f"_f.{c}").alias(c) for c in order])
+             .withColumn("_first", F.lit(True)))
+    j = judged.join(first, ["job_id", *order], "left")
+    return j.select(
         "job_id", "responded_at", "http_status", "result", "message",
         F.when(ok, F.col("responded_at")).alias("started_at"),
-        (ok & (F.row_number().over(w) == 1)).alias("first_start"),
+        (ok & F.coalesce(F.col("_first"), F.lit(False))).alias("first_start"),
     )

@@ -189,7 +189,8 @@ class RefreshReport:
     modified: int
     inserted: int
     total: int
-    refused: list[str]
+    n_refused: int
+    refused_path: str
     path: str
 
 
@@ -205,10 +206,13 @@ def refresh_documents(stored: DataFrame, reviews: DataFrame, as_of: Column | Non
     fresh_path = write_snapshot(stats.job_stats_document(r, as_of), "fresh-docs")
     fresh_all = read_snapshot(spark, fresh_path, JOB_STATS_DOC)
     fresh = stats.storable(fresh_all)
-    refused = [row.job_id for row in fresh_all.join(fresh, "job_id", "left_anti").select("job_id").collect()]
+    refused = fresh_all.join(fresh, "job_id", "left_anti").select("job_id")
+    refused_path = write_snapshot(refused, "refused-docs")
+    n_refused = spark.read.parquet(refused_path).count()
     audit = stats.upsert_audit(stored, fresh).first()
     path = write_snapshot(stats.upsert_documents(stored, fresh), "job-stats")
-    report = RefreshReport(audit.matched, audit.modified, audit.inserted, audit.total, refused, path)
+    report = RefreshReport(audit.matched, audit.modified, audit.inserted, audit.total, n_refused, refused_path,
+                           path)
     log.info("document refresh: %s", report)
     return read_snapshot(spark, path, JOB_STATS_DOC), report
 

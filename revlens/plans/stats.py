@@ -52,13 +52,19 @@ def review_filter_job(spark: SparkSession, root: str, job: str = DEFAULT_JOB) ->
 def job_stats_validate(spark: SparkSession, root: str) -> DataFrame:
     """Decide per started job whether its document may be stored; the
     refused jobs are reported."""
+    from revlens.plans.snapshots import write_snapshot
+
     t = Tables(spark, root)
-    out = stats.job_stats_validate(t.job_runs, t.reviews)
-    refused = [r.job_id for r in out.where(~F.col("accepted")).select("job_id").collect()]
-    log.info("statistics documents refused (no review rows): %s", refused)
+    out = read_back(write_snapshot(stats.job_stats_validate(t.job_runs, t.reviews), "job-validation"), spark)
+    n_refused = out.where(~F.col("accepted")).count()
+    log.info("statistics documents refused (no review rows): %d, listed in the validation table", n_refused)
     return out
 
 
+def read_back(path: str, spark: SparkSession) -> DataFrame:
+    return spark.read.parquet(path)
+
+
 def job_stats_lookup(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return stats.job_stats_lookup(t.job_runs, t.job_stats_docs)

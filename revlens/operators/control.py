@@ -354,14 +354,22 @@ def stage_timing(job_runs: DataFrame, messages: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ release
 
-def jobs_released(job_runs: DataFrame, messages: DataFrame) -> DataFrame:
-    """Job runs whose aggregation stage finished in time (others don't gate)."""
-    agg_limit = {"aggregation": STAGE_LIMITS["aggregation"]}
-    first = first_accepted(job_runs, messages, ("aggregation",))
-    o = judge(expected_stages(job_runs, agg_limit), first)
-    return o.where(F.col("outcome") == "done").select(
-        "job_id", "run_id", "started_at", "interval_start", F.col("decided_at").alias("released_at"),
+def jobs_released(job_runs: DataFrame, messages: DataFrame,
+                  required_steps: tuple[str, ...] = ("aggregation",)) -> DataFrame:
+    """Job runs whose required stages (by default only aggregation, as the
+    monitor gates hand-offs) finished in time; other stages don't gate.
+
+    ``released_at`` is the latest decision among the required stages.
+    """
+    limits = {s: STAGE_LIMITS[s] for s in required_steps}
+    first = first_accepted(job_runs, messages, tuple(required_steps))
+    o = judge(expected_stages(job_runs, limits), first)
+    done = o.groupBy("job_id", "run_id", "started_at", "interval_start").agg(
+        F.count(F.when(F.col("outcome") == "done", 1)).alias("_n_done"),
+        F.max("decided_at").alias("released_at"),
     )
+    return done.where(F.col("_n_done") == len(required_steps)).select(
+        "job_id", "run_id", "started_at", "interval_start", "released_at")
 
 
 # ---------------------------------------------------------------- retrying

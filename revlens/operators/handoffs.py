@@ -172,6 +172,36 @@ def summary_request_build(handoffs: DataFrame, as_of: Column | None = None) -> D
     )
 
 
+def summary_request_from_conf(handoffs: DataFrame, conf_col: str = "conf", as_of: Column | None = None
+                              ) -> DataFrame:
+    """Summary request messages from hand-offs given as JSON text.
+
+    A key absent from the JSON gets its default ('unknown', false for the
+    copy flag, ``as_of`` for times); a key present with JSON null stays null.
+    """
+    as_of = as_of if as_of is not None else F.current_timestamp()
+    now = utc_iso_naive(as_of)
+    df = computed(handoffs, "_v", jsonx.parse_json_exact(F.col(conf_col)))
+    v = F.col("_v")
+
+    def field(name: str, default: Column) -> Column:
+        return F.when(jsonx.has_key(v, f"$.{name}"), jsonx.get_text(v, f"$.{name}")).otherwise(default)
+
+    flag = F.when(jsonx.has_key(v, "$.redshift_copy_completed"),
+                  F.try_variant_get(v, "$.redshift_copy_completed", "boolean")).otherwise(F.lit(False))
+    return df.select(
+        field("job_id", F.lit(UNKNOWN)).alias("job_id"),
+        field("execution_time", now).alias("execution_time"),
+        field("copy_completion_time", now).alias("copy_completion_time"),
+        field("source_dag", F.lit(UNKNOWN)).alias("source_dag"),
+        field("trigger_point", F.lit(UNKNOWN)).alias("trigger_point"),
+        flag.alias("redshift_copy_completed"),
+        F.lit(SUMMARY_REQUEST_TYPE).alias("request_type"),
+        now.alias("timestamp"),
+        F.lit(SUMMARY_REQUEST_STATUS).alias("status"),
+    )
+
+
 def summary_requests_for_runs(job_runs: DataFrame, as_of: Column | None = None) -> DataFrame:
     return summary_request_build(summary_trigger_build(job_runs), as_of)
 

@@ -110,3 +110,29 @@ def test_seoul_text(spark):
                                 (dt.datetime(2024, 2, 15, 20, 0, 0, tzinfo=dt.timezone.utc),)], "t timestamp")
     got = [r[0] for r in df.select(seoul_iso(F.col("t"))).collect()]
     assert got == ["2024-02-15T10:12:07.481000+09:00", "2024-02-16T05:00:00+09:00"]
+
+
+def test_summary_request_from_conf_defaults(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+    as_of = F.lit(dt.datetime(2024, 5, 1, 3, 4, 5, tzinfo=dt.timezone.utc)).cast("timestamp")
+    # Hand-off configurations made up for the test.
+    df = spark.createDataFrame([('{"job_id": "j1", "execution_time": null}',), ("{}",), ("broken",)], "conf string")
+    got = rows(handoffs.summary_request_from_conf(df, as_of=as_of))
+    assert got[0]["job_id"] == "j1" and got[0]["execution_time"] is None
+    assert got[0]["copy_completion_time"] == "2024-05-01T03:04:05" and got[0]["redshift_copy_completed"] is False
+    assert got[1]["job_id"] == "unknown" and got[1]["source_dag"] == "unknown"
+    assert got[1]["request_type"] == "overall_summary" and got[1]["status"] == "requested"
+
+
+def test_release_requires_all_given_steps(spark, data_dir):
+    from revlens.operators import control
+    root = table_dirs(data_dir)[0]
+    t = Tables(spark, root)
+    agg_only = {(r["job_id"], r["run_id"]) for r in rows(control.jobs_released(t.job_runs, t.control_messages))}
+    board = rows(control.job_status_board(t.job_runs, t.control_messages))
+    both = {(r["job_id"], r["run_id"]) for r in rows(
+        control.jobs_released(t.job_runs, t.control_messages, ("transform", "aggregation")))}
+    assert both == {(b["job_id"], b["run_id"]) for b in board if b["aggregation"] == "done" and b["transform"] == "done"}
+    assert both <= agg_only

@@ -116,7 +116,10 @@ def control_any_message(messages: DataFrame) -> DataFrame:
 
 def control_quarantine(messages: DataFrame) -> DataFrame:
     """Messages that cannot be read as a stage report, with the first reason."""
-    d = decode_control(messages)
+    return quarantine_from_decoded(decode_control(messages))
+
+
+def quarantine_from_decoded(d: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("value_is_null"), "null_value")
         .when(~F.col("is_json"), "invalid_json")

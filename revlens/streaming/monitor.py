@@ -68,6 +68,8 @@ BOARD = T.StructType([
 ])
 
 DEFAULT_LATENESS_S = 300
+# Derived tables the monitor can keep besides the stage outcomes.
+ALL_OUTPUTS = frozenset({"handoffs", "summary", "board"})
 
 
 @dataclass
@@ -85,7 +87,8 @@ class MonitorStream:
     """foreachBatch handler that keeps the monitor's state in ``work_dir``."""
 
     def __init__(self, spark: SparkSession, job_runs: DataFrame, work_dir: str,
-                 lateness_s: int = DEFAULT_LATENESS_S):
+                 lateness_s: int = DEFAULT_LATENESS_S, outputs: frozenset[str] = ALL_OUTPUTS):
+        self.outputs = outputs
         self.spark = spark
         self.job_runs = job_runs.select("job_id", "run_id", "started_at", "interval_start")
         self.work_dir = work_dir.rstrip("/")
@@ -103,8 +106,15 @@ class MonitorStream:
 
     # ------------------------------------------------------------ ingest
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        decoded = control.decode_control(batch)
-        self.t.quarantine.write(control.control_quarantine(batch), batch_id)
+        # The batch feeds several sinks; decode it once.
+        decoded = control.decode_control(batch).persist()
+        try:
+            self._ingest(decoded, batch_id)
+        finally:
+            decoded.unpersist()
+
+    def _ingest(self, decoded: DataFrame, batch_id: int) -> None:
+        self.t.quarantine.write(control.quarantine_from_decoded(decoded), batch_id)
         routed = control.route_reports(control.decisive(decoded), self.job_runs)
         stage_reports = control.with_outcome_kind(routed, F.col("started_at")).where(F.col("kind").isNotNull())
         summary_reports = control.readable_reports(decoded).where(
@@ -117,7 +127,7 @@ class MonitorStream:
         )
         cols = REPORTS.fieldNames()
         self.t.reports.write(stage_reports.select(*cols).unionByName(summary_reports.select(*cols)), batch_id)
-        self.t.clock.write(batch.agg(F.max("timestamp").alias("max_received_at")), batch_id)
+        self.t.clock.write(decoded.agg(F.max("received_at").alias("max_received_at")), batch_id)
         clock_us = self.t.clock.read(upto=batch_id).agg(F.max(F.unix_micros("max_received_at"))).first()[0]
         if clock_us is None:
             as_of = F.lit(None).cast("timestamp")
@@ -131,16 +141,17 @@ class MonitorStream:
 
     # ------------------------------------------------------------ decide
     def decide(self, batch_id: int, as_of: Column | None) -> None:
+        """Emit the decisions that became final by ``as_of`` (None: all)."""
         def settled(t: Column) -> Column:
             return F.lit(True) if as_of is None else F.coalesce(t <= as_of, F.lit(False))
 
+        def passed(t: Column) -> Column:
+            return F.lit(True) if as_of is None else F.coalesce(t < as_of, F.lit(False))
+
         reports = self.t.reports.read(upto=batch_id)
         stage_reports = reports.where(F.col("step").isin(*control.STAGES))
         first = control.first_by_arrival(stage_reports, ["job_id", "run_id", "step"], ["kind", "text", "detail"])
         judged = control.judge(control.expected_stages(self.job_runs), first)
-        def passed(t: Column) -> Column:
-            return F.lit(True) if as_of is None else F.coalesce(t < as_of, F.lit(False))
-
         final = F.when(F.col("decided_at").isNotNull(), settled(F.col("decided_at"))).otherwise(
             passed(F.col("deadline")))
         emitted = self.t.outcomes.read(before=batch_id).select("job_id", "run_id", "step")
@@ -150,11 +161,20 @@ class MonitorStream:
         new = self.t.outcomes.read(upto=batch_id).where(F.col("batch") == batch_id).drop("batch")
         all_out = self.t.outcomes.read(upto=batch_id).drop("batch")
 
+        if "handoffs" in self.outputs:
+            self._handoffs(new, batch_id)
+        if "summary" in self.outputs:
+            self._summary(all_out, reports, batch_id, settled, passed)
+        if "board" in self.outputs:
+            self._board(all_out, batch_id)
+
+    def _handoffs(self, new: DataFrame, batch_id: int) -> None:
         released_new = new.where((F.col("step") == "aggregation") & (F.col("outcome") == "done"))
         runs_new = self.job_runs.join(
             released_new.select("job_id", "run_id", F.col("decided_at").alias("released_at")), ["job_id", "run_id"])
         self.t.handoffs.write(_handoff_rows(runs_new), batch_id)
 
+    def _summary(self, all_out: DataFrame, reports: DataFrame, batch_id: int, settled, passed) -> None:
         released = all_out.where((F.col("step") == "aggregation") & (F.col("outcome") == "done")).select(
             "job_id", "run_id", F.col("decided_at").alias("requested_at"))
         sreports = reports.where(F.col("step") == control.SUMMARY_STEP)
@@ -172,6 +192,7 @@ class MonitorStream:
         )
         self.t.summary.write(s_new, batch_id)
 
+    def _board(self, all_out: DataFrame, batch_id: int) -> None:
         piv = all_out.groupBy("job_id", "run_id").agg(
             *[F.max(F.when(F.col("step") == st, F.col("outcome"))).alias(st) for st in control.STAGES])
         board = self.job_runs.join(piv, ["job_id", "run_id"], "left").select(
@@ -206,7 +227,8 @@ def _handoff_rows(runs: DataFrame) -> DataFrame:
 
 def run_monitor(spark: SparkSession, source_folder: str | None, job_runs: DataFrame, work_dir: str | None = None,
                 max_files: int | None = None, lateness_s: int = DEFAULT_LATENESS_S,
-                finalize: bool = True, stream: DataFrame | None = None) -> MonitorStream:
+                finalize: bool = True, stream: DataFrame | None = None,
+                outputs: frozenset[str] = ALL_OUTPUTS) -> MonitorStream:
     """Run the monitor over everything available now.
 
     The source is the control table's files in ``source_folder``, or any
@@ -215,7 +237,7 @@ def run_monitor(spark: SparkSession, source_folder: str | None, job_runs: DataFr
     the same ``work_dir`` resumes from the checkpoint.
     """
     work_dir = work_dir or scratch_path(spark, "monitor")
-    handler = MonitorStream(spark, job_runs, work_dir, lateness_s)
+    handler = MonitorStream(spark, job_runs, work_dir, lateness_s, outputs)
     if stream is None:
         stream = stream_table(spark, source_folder, "control_messages", max_files)
     run_available(stream, handler, f"{work_dir}/checkpoint")

@@ -2,10 +2,12 @@
 
 A micro-batch writes its rows to a new folder
 ``<root>/batch=<id>/attempt=<time-id>``; nothing is ever overwritten or
-deleted.  Readers keep, per batch id, only the newest attempt, so re-running
-a batch after a failure supersedes what the failed attempt wrote.  Readers
-take the batches up to an id, which makes every batch's view of the past
-exactly the committed history.
+deleted.  Only committed attempts (those with Spark's ``_SUCCESS`` marker)
+count, and per batch id the newest one wins, so re-running a batch after a
+failure supersedes what the failed attempt wrote.  Readers take the batches
+up to an id, which makes every batch's view of the past exactly the
+committed history.  Folders are found by listing, so an empty snapshot is
+still a snapshot.
 """
 
 from __future__ import annotations
@@ -20,10 +22,14 @@ from pyspark.sql import types as T
 FINAL_BATCH = 2_000_000_000
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, path)
     return bool(fs.exists(p))
 
 
@@ -38,24 +44,51 @@ class BatchTable:
         (df.select(*self.schema.fieldNames()).write.mode("errorifexists")
          .parquet(f"{self.root}/batch={batch_id}/attempt={attempt}"))
 
+    def committed(self) -> dict[int, str]:
+        """Batch id -> folder of its newest committed attempt."""
+        root, fs = _fs(self.spark, self.root)
+        if not fs.exists(root):
+            return {}
+        out: dict[int, str] = {}
+        for b in fs.listStatus(root):
+            name = b.getPath().getName()
+            if not (b.isDirectory() and name.startswith("batch=")):
+                continue
+            attempts = sorted(
+                a.getPath().getName() for a in fs.listStatus(b.getPath())
+                if a.isDirectory() and a.getPath().getName().startswith("attempt=")
+                and fs.exists(a.getPath().suffix("/_SUCCESS"))
+            )
+            if attempts:
+                out[int(name[len("batch="):])] = f"{self.root}/{name}/{attempts[-1]}"
+        return out
+
+    def _load(self, ids: list[int], folders: dict[int, str]) -> DataFrame:
+        full = T.StructType(self.schema.fields + [T.StructField("batch", T.LongType(), True)])
+        if not ids:
+            return self.spark.createDataFrame([], full)
+        paths = [folders[i] for i in ids]
+        df = self.spark.read.schema(self.schema).parquet(*paths)
+        return df.withColumn("batch", F.regexp_extract(F.col("_metadata.file_path"), r"/batch=(\d+)/", 1).cast("long"))
+
     def read(self, upto: int | None = None, before: int | None = None) -> DataFrame:
-        """Rows of the newest attempt of each batch, with a ``batch`` column."""
-        full = T.StructType(self.schema.fields + [T.StructField("batch", T.LongType(), True),
-                                                  T.StructField("attempt", T.StringType(), True)])
-        if not path_exists(self.spark, self.root):
-            return self.spark.createDataFrame([], full).drop("attempt")
-        df = self.spark.read.schema(full).parquet(self.root)
-        if upto is not None:
-            df = df.where(F.col("batch") <= upto)
-        if before is not None:
-            df = df.where(F.col("batch") < before)
-        newest = df.groupBy("batch").agg(F.max("attempt").alias("attempt"))
-        return df.join(newest, ["batch", "attempt"], "left_semi").drop("attempt")
+        """Rows of the newest committed attempt of each batch, with ``batch``."""
+        folders = self.committed()
+        ids = sorted(i for i in folders
+                     if (upto is None or i <= upto) and (before is None or i < before))
+        return self._load(ids, folders)
+
+    def latest_id(self, before: int | None = None) -> int | None:
+        ids = [i for i in self.committed() if before is None or i < before]
+        return max(ids) if ids else None
 
     def latest(self, before: int | None = None) -> DataFrame:
         """Rows of the newest batch (below ``before``): for snapshot tables."""
-        df = self.read(before=before)
-        top = df.agg(F.max("batch").alias("m")).first().m
-        if top is None:
-            return df.drop("batch")
-        return df.where(F.col("batch") == top).drop("batch")
+        folders = self.committed()
+        ids = [i for i in folders if before is None or i < before]
+        return self._load([max(ids)] if ids else [], folders).drop("batch")
+
+    def batch(self, batch_id: int) -> DataFrame:
+        """Rows written by one batch."""
+        folders = self.committed()
+        return self._load([batch_id] if batch_id in folders else [], folders).drop("batch")

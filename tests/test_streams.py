@@ -51,14 +51,19 @@ def _same(a, b, cols):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_monitor_stream_restart_equals_batch(spark, root):
+@pytest.mark.parametrize("parts,lateness", [(4, 300), (7, 0)])
+def test_monitor_stream_restart_equals_batch(spark, root, parts, lateness):
+    from revlens.operators import handoffs
     t = Tables(spark, root)
-    folder, files = _split(root, "control_messages", 4, ["timestamp", "partition", "offset"])
+    folder, files = _split(root, "control_messages", parts, ["timestamp", "partition", "offset"])
     work = tempfile.mkdtemp(prefix="revlens-mon-")
-    _publish(files, 2)
-    run_monitor(spark, folder, t.job_runs, work, max_files=1, finalize=False)
-    _publish(files, 4)
-    handler = run_monitor(spark, folder, t.job_runs, work, max_files=1, finalize=True)
+    _publish(files, parts // 2)
+    run_monitor(spark, folder, t.job_runs, work, max_files=1, finalize=False, lateness_s=lateness)
+    _publish(files, parts)
+    handler = run_monitor(spark, folder, t.job_runs, work, max_files=1, finalize=True, lateness_s=lateness)
+    hand_cols = ["job_id", "run_id", "kind", "execution_time", "copy_completion_time", "copy_completed",
+                 "trigger_point"]
+    assert _same(handler.handoff_rows(), handoffs.job_release_handoffs(t.job_runs, t.control_messages), hand_cols)
     out = handler.outcomes()
     keys = out.groupBy("job_id", "run_id", "step").count()
     assert keys.where("count > 1").count() == 0

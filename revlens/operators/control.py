@@ -24,6 +24,7 @@ from revlens.functions import jsonx
 from revlens.functions.plan import computed
 from revlens.functions.text import decode_utf8
 from revlens.functions.timefmt import parse_iso_instant
+from revlens.session import checkpoint_root
 
 # Wait limits per monitored stage, in seconds.
 STAGE_LIMITS: dict[str, int] = {
@@ -382,7 +383,10 @@ def stage_await_with_retry(job_runs: DataFrame, messages: DataFrame) -> DataFram
     ``RETRY_DELAY_S`` after it ended and sees only messages received after
     that end; its start also drives the deadline and the freshness rule."""
     decoded = decisive(decode_control(messages))
-    routed = route_reports(decoded, job_runs)
+    # Both attempts read the decisive reports; checkpoint them once (a small
+    # slice of the topic) to the shared checkpoint folder.
+    checkpoint_root(job_runs.sparkSession)
+    routed = route_reports(decoded, job_runs).checkpoint(eager=True)
     first1 = first_by_arrival(
         with_outcome_kind(routed, F.col("started_at")).where(F.col("kind").isNotNull()),
         ["job_id", "run_id", "step"], ["kind", "text", "detail"],

@@ -7,7 +7,6 @@ root; pass the same ``work_dir`` to the ``run_*`` functions to resume.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from revlens.sources.tables import Tables
 from revlens.streaming.monitor import run_monitor
@@ -42,11 +41,8 @@ def review_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def review_stats_daily_stream(spark: SparkSession, root: str) -> DataFrame:
-    return run_daily_stats_stream(spark, root).latest()
+    return run_daily_stats_stream(spark, root).current()
 
 
 def job_stats_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
-    docs = Tables(spark, root).job_stats_docs
-    out = run_document_stream(spark, root, docs)
-    top = out.read().agg(F.max("batch")).first()[0]
-    return docs if top is None else out.read().where(F.col("batch") == top).drop("batch")
+    return run_document_stream(spark, root, Tables(spark, root).job_stats_docs).result()

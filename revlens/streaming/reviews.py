@@ -68,69 +68,78 @@ def run_review_ingest(spark: SparkSession, source_folder: str, work_dir: str | N
 
 # ------------------------------------------------------ daily statistics
 
-class StatsMerge:
-    """Merge the groups a stateful aggregation updated into a snapshot table."""
+class UpsertLog:
+    """An upsert sink kept as a log: each micro-batch appends the rows it
+    updated, and the current table is the newest row per key.
 
-    def __init__(self, spark: SparkSession, table: BatchTable, keys: list[str]):
-        self.spark = spark
+    Per batch the work is proportional to the updated rows; the latest-row
+    view is one ``max_by`` aggregate (null keys group like any value).
+    """
+
+    def __init__(self, table: BatchTable, keys: list[str]):
         self.table = table
         self.keys = keys
 
-    def merged(self, updated: DataFrame, batch_id: int) -> DataFrame:
-        prev = self.table.latest(before=batch_id)
-        cond = None
-        for k in self.keys:
-            c = prev[k].eqNullSafe(updated[k])
-            cond = c if cond is None else cond & c
-        kept = prev.join(updated, cond, "left_anti")
-        return kept.unionByName(updated.select(*prev.columns))
+    def append(self, updated: DataFrame, batch_id: int) -> None:
+        self.table.write(updated, batch_id)
 
     def __call__(self, updated: DataFrame, batch_id: int) -> None:
-        self.table.write(self.merged(updated, batch_id), batch_id)
+        self.append(updated, batch_id)
+
+    def current(self, upto: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The newest row per key (optionally only for keys matching ``only``)."""
+        log = self.table.read(upto=upto)
+        if only is not None:
+            log = log.join(only, list(only.columns), "left_semi")
+        values = [c for c in self.table.schema.fieldNames() if c not in self.keys]
+        latest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "batch").alias("_r"))
+        return latest.select(*self.keys, *[F.col(f"_r.{c}").alias(c) for c in values])
 
 
 def run_daily_stats_stream(spark: SparkSession, source_folder: str, work_dir: str | None = None,
-                           max_files: int | None = None) -> BatchTable:
+                           max_files: int | None = None) -> UpsertLog:
     """Per-job daily statistics kept current from the review table as a stream.
 
     Spark's stateful aggregation holds (count, sum, ...) per group in the
-    checkpoint; each micro-batch merges the updated groups into the sink.
+    checkpoint; each micro-batch appends the groups it updated to the sink.
     """
     work_dir = work_dir or scratch_path(spark, "daily-stats")
-    table = BatchTable(spark, f"{work_dir}/daily", DAILY)
+    sink = UpsertLog(BatchTable(spark, f"{work_dir}/daily", DAILY), ["job_id", "yyyymmdd"])
     stream = stream_table(spark, source_folder, "reviews", max_files)
     agg = stats.review_stats_daily(stream)
-    q = (agg.writeStream.outputMode("update").foreachBatch(StatsMerge(spark, table, ["job_id", "yyyymmdd"]))
+    q = (agg.writeStream.outputMode("update").foreachBatch(sink)
          .option("checkpointLocation", f"{work_dir}/checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
-    return table
+    return sink
 
 
 # ------------------------------------------------------- document upsert
 
 class DocumentUpsert:
-    """Per batch: merge updated period statistics, rebuild the documents of
-    the jobs they touch and upsert those into the document store."""
+    """Per batch: log the updated period statistics, rebuild the documents of
+    the jobs they touch and log those documents as upserts."""
 
     def __init__(self, spark: SparkSession, work_dir: str, initial_docs: DataFrame):
-        self.stats = BatchTable(spark, f"{work_dir}/stats", GRAIN_STATS)
-        self.docs = BatchTable(spark, f"{work_dir}/docs", JOB_STATS_DOC)
+        self.stats = UpsertLog(BatchTable(spark, f"{work_dir}/stats", GRAIN_STATS), ["job_id", "grain", "period"])
+        self.docs = UpsertLog(BatchTable(spark, f"{work_dir}/docs", JOB_STATS_DOC), ["job_id"])
         self.initial = initial_docs
-        self.merge = StatsMerge(spark, self.stats, ["job_id", "grain", "period"])
 
     def __call__(self, updated: DataFrame, batch_id: int) -> None:
-        self.stats.write(self.merge.merged(updated, batch_id), batch_id)
-        all_stats = self.stats.read(upto=batch_id).where(F.col("batch") == batch_id).drop("batch")
-        touched = updated.select("job_id").distinct()
-        fresh = stats.storable(stats.documents_from_stats(
-            all_stats.join(touched, "job_id", "left_semi"), F.current_timestamp()))
-        top = self.docs.read(before=batch_id).agg(F.max("batch")).first()[0]
-        prev = self.initial if top is None else self.docs.read().where(F.col("batch") == top).drop("batch")
-        self.docs.write(stats.upsert_documents(prev, fresh), batch_id)
+        self.stats.append(updated, batch_id)
+        touched = self.stats.table.batch(batch_id).select("job_id").distinct()
+        job_stats = self.stats.current(upto=batch_id, only=touched)
+        fresh = stats.storable(stats.documents_from_stats(job_stats, F.current_timestamp()))
+        self.docs.append(fresh, batch_id)
+
+    def result(self) -> DataFrame:
+        """The document store after every upsert so far."""
+        upserted = self.docs.current()
+        kept = self.initial.join(upserted.select("job_id"), "job_id", "left_anti")
+        return stats.upsert_documents(kept, upserted)
 
 
 def run_document_stream(spark: SparkSession, source_folder: str, stored_docs: DataFrame,
-                        work_dir: str | None = None, max_files: int | None = None) -> BatchTable:
+                        work_dir: str | None = None, max_files: int | None = None) -> DocumentUpsert:
     """Job documents kept current while landing lines stream in."""
     work_dir = work_dir or scratch_path(spark, "doc-stream")
     lines = _day_lines(stream_table(spark, source_folder, "review_lines", max_files))
@@ -140,4 +149,4 @@ def run_document_stream(spark: SparkSession, source_folder: str, stored_docs: Da
     q = (grain_stats.writeStream.outputMode("update").foreachBatch(handler)
          .option("checkpointLocation", f"{work_dir}/checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
-    return handler.docs
+    return handler

@@ -94,7 +94,7 @@ def test_review_streams_equal_batch(spark, root):
     _publish(files, 2)
     run_daily_stats_stream(spark, folder, work, max_files=1)
     _publish(files, 3)
-    daily = run_daily_stats_stream(spark, folder, work, max_files=1).latest()
+    daily = run_daily_stats_stream(spark, folder, work, max_files=1).current()
     batch = stats.review_stats_daily(t.reviews)
     cols = ["job_id", "yyyymmdd", "total_reviews", "positive_reviews", "negative_reviews", "neutral_reviews"]
     assert _same(daily, batch, cols)
@@ -113,9 +113,7 @@ def test_review_streams_equal_batch(spark, root):
     assert _same(got, want, ["path", "line_no", "review_id", "job_id", "rating", "load_date"])
 
     dwork = tempfile.mkdtemp(prefix="revlens-docs-")
-    docs_table = run_document_stream(spark, lfolder, t.job_stats_docs, dwork, max_files=1)
-    top = docs_table.read().agg(F.max("batch")).first()[0]
-    docs = docs_table.read().where(F.col("batch") == top).drop("batch")
+    docs = run_document_stream(spark, lfolder, t.job_stats_docs, dwork, max_files=1).result()
     accepted = ingest.review_lines_parse(ingest.day_lines(t.review_lines))
     expect = stats.upsert_documents(t.job_stats_docs, stats.storable(stats.job_stats_document(accepted)))
     def flat(df):

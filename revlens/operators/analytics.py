@@ -98,8 +98,8 @@ def sentiment_label_audit(reviews: DataFrame) -> DataFrame:
     ).withColumn("counted_as", counted)
 
 
-# Reference SQL (DuckDB, tables registered as views under their names);
-# tests compare the Spark jobs with it.
+# The same results stated as SQL (DuckDB, tables registered as views under
+# their names); tests compare the Spark jobs with it.
 RATING_TREND_MONTHLY_SQL = """
 WITH m AS (
   SELECT trim(job_id, ' ') AS job_id, yyyymm, COUNT(*) AS n, AVG(rating) AS avg_rating

@@ -155,8 +155,8 @@ def load_guard_for(run_dates: DataFrame, files: DataFrame, prefix: str = LANDING
         "load", F.col("n_files") > 0)
 
 
-# Reference SQL (DuckDB, tables registered as views under their names);
-# tests compare the Spark jobs with it.
+# The same results stated as SQL (DuckDB, tables registered as views under
+# their names); tests compare the Spark jobs with it.
 RAW_FILE_INVENTORY_SQL = r"""
 SELECT path, size, last_modified,
        regexp_extract(path, '([^/]+)/[^/]*$', 1) AS folder,

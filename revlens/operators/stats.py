@@ -250,8 +250,8 @@ def job_stats_orphans(stored: DataFrame, reviews: DataFrame, job_runs: DataFrame
     )
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) for
-# the statistics above; tests compare the Spark jobs with it.
+# The same results stated as SQL (DuckDB, tables registered as views under
+# their names) for the statistics above; tests compare the Spark jobs with it.
 _MEASURES_SQL = """
     COUNT(*) AS total_reviews,
     AVG(rating) AS avg_rating,

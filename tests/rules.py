@@ -6,6 +6,7 @@ independent check of the Spark jobs on small tables.
 
 from __future__ import annotations
 
+import codecs
 import datetime as dt
 import json
 import re
@@ -241,8 +242,6 @@ def run_date(conf: str, logical_date) -> str | None:
 
 # ------------------------------------------------------------- landing lines
 
-import codecs  # noqa: E402
-
 codecs.register_error("rules-qmark", lambda e: ("?", e.end))
 BLANK = " \t\n\r\f\v"
 NUMBER = re.compile(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$")

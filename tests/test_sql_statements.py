@@ -1,4 +1,4 @@
-"""The Spark jobs agree with the reference SQL kept beside them (DuckDB)."""
+"""The Spark jobs agree with the SQL statements kept beside them (DuckDB)."""
 
 import datetime as dt
 import decimal
@@ -53,7 +53,7 @@ def _key(row):
 
 
 @pytest.mark.parametrize("sql,job", CASES, ids=[c[1].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, data_dir, sql, job):
+def test_job_matches_sql_statement(spark, data_dir, sql, job):
     for root in table_dirs(data_dir):
         con = duckdb.connect()
         for t in TABLES:

@@ -122,5 +122,13 @@ def review_sentiment_model(spark: SparkSession, root: str) -> DataFrame:
     from revlens.operators import sentiment
     from revlens.session import scratch_path
 
-    result = sentiment.review_sentiment_model(_reviews(spark, root), scratch_path(spark, "sentiment-model"))
+    from revlens.plans.snapshots import write_snapshot
+
+    model_path = scratch_path(spark, "sentiment-model")
+    result = sentiment.review_sentiment_model(_reviews(spark, root), model_path)
+    report = spark.createDataFrame([(result.held_out_accuracy, model_path)],
+                                   "held_out_accuracy double, model_path string")
+    report_path = write_snapshot(report, "sentiment-report")
+    log.warning("sentiment model held-out accuracy %.4f (model %s, report %s)",
+                result.held_out_accuracy or float("nan"), model_path, report_path)
     return result.predictions

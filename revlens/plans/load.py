@@ -134,12 +134,16 @@ def load_days(spark: SparkSession, reviews: DataFrame, files: DataFrame, lines:
     one nothing happens.  The selected lines are parsed once into a staging
     snapshot; rejected lines go to a quarantine snapshot; a day with
     ``max_errors`` or more rejects is refused whole.  Accepted days replace
-    their rows (by ``key_column``) in one pass over the table.
+    their rows (by ``key_column``) in one pass over the table, with the same
+    result as loading them one after another in the given order: with
+    ``yyyymmdd`` a later day's delete also removes earlier batches' rows
+    dated that day.
     """
-    report = LoadReport(run_dates=sorted(set(run_dates)))
+    report = LoadReport(run_dates=list(dict.fromkeys(run_dates)))
     days = spark.createDataFrame([(d,) for d in report.run_dates], "run_date string")
     guard = landing.load_guard_for(days, files).where("load").select("run_date").collect()
-    loadable = sorted(r.run_date for r in guard)
+    loadable_set = {r.run_date for r in guard}
+    loadable = [d for d in report.run_dates if d in loadable_set]
     report.skipped_empty = [d for d in report.run_dates if d not in loadable]
     if not loadable:
         return reviews, report
@@ -168,7 +172,11 @@ def load_days(spark: SparkSession, reviews: DataFrame, files: DataFrame, lines:
     batch = staged.where(F.col("reason").isNull() & F.col("load_date").isin(*ok_days))
     k = F.col(key_column)
     kept = reviews.where(k.isNull() | ~k.isin(*ok_days)).select(*REVIEW_COLUMNS)
-    out = kept.unionByName(batch.select(*REVIEW_COLUMNS))
+    # Position of each loaded day in load order; a batch row survives unless
+    # a later day's delete matches its key.
+    order = F.create_map(*[x for i, d in enumerate(ok_days) for x in (F.lit(d), F.lit(i))])
+    survives = F.coalesce(F.element_at(order, k) <= F.element_at(order, F.col("load_date")), F.lit(True))
+    out = kept.unionByName(batch.where(survives).select(*REVIEW_COLUMNS))
     report.table_path = write_snapshot(out, "reviews")
     return read_snapshot(spark, report.table_path, REVIEW), report
 
@@ -229,12 +237,16 @@ def job_stats_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 def load_and_refresh(spark: SparkSession, root: str) -> DataFrame:
     """The load workflow for every trigger: resolve run dates, load those
-    days, then refresh the triggering jobs' documents.  Returns the document
-    store after the refresh."""
+    days (in trigger order, replacing by landing folder so reruns are
+    idempotent), then refresh the triggering jobs' documents.  Returns the
+    document store after the refresh."""
     t = Tables(spark, root)
     runs = handoffs.load_run_resolve(t.run_triggers).where(F.col("reject_reason").isNull())
-    run_dates = [r.run_date for r in runs.select("run_date").distinct().collect()]
-    table, report = load_days(spark, t.reviews, t.landing_files, t.review_lines, run_dates)
+    firsts = runs.join(t.run_triggers.select("run_id", "logical_date"), "run_id").groupBy("run_date").agg(
+        F.min("logical_date").alias("first_at"))
+    run_dates = [r.run_date for r in firsts.orderBy("first_at", "run_date").collect()]
+    # Replacing by landing folder makes a day triggered twice load once.
+    table, report = load_days(spark, t.reviews, t.landing_files, t.review_lines, run_dates, key_column="load_date")
     log.info("load report: %s", report)
     jobs = runs.select("job_id").where(F.col("job_id").isNotNull())
     docs, _ = refresh_documents(t.job_stats_docs, table, jobs=jobs)

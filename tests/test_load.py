@@ -62,7 +62,7 @@ def test_load_and_refresh_updates_triggering_jobs(spark, root):
     docs = load_plan.load_and_refresh(spark, root)
     runs = handoffs.load_run_resolve(t.run_triggers).where(F.col("reject_reason").isNull())
     days = sorted(r.run_date for r in runs.select("run_date").distinct().collect())
-    table, _ = load_plan.load_days(spark, t.reviews, t.landing_files, t.review_lines, days)
+    table, _ = load_plan.load_days(spark, t.reviews, t.landing_files, t.review_lines, days, key_column="load_date")
     jobs = [r.job_id for r in runs.select("job_id").distinct().collect()]
     fresh = stats.job_stats_document(stats.keyed_reviews(table).where(F.col("job_key").isin(*jobs)).drop("job_key"),
                                      F.lit(dt.datetime(2024, 4, 1)))
@@ -70,3 +70,14 @@ def test_load_and_refresh_updates_triggering_jobs(spark, root):
     cols = ["job_id", "monthly_stats", "daily_stats"]
     assert docs.select(*cols).exceptAll(expected.select(*cols)).count() == 0
     assert expected.select(*cols).exceptAll(docs.select(*cols)).count() == 0
+
+
+def test_multi_day_load_equals_sequential_loads(spark, root):
+    t = Tables(spark, root)
+    days = ["20240325", "20240321", "20240324"]
+    together, rep = load_plan.load_days(spark, t.reviews, t.landing_files, t.review_lines, days)
+    assert rep.loaded == days
+    step = t.reviews
+    for d in days:
+        step, _ = load_plan.load_days(spark, step, t.landing_files, t.review_lines, [d])
+    assert _same(together, step)

@@ -178,3 +178,21 @@ SELECT load_date, rank, path, size FROM (
   FROM landing_files WHERE suffix(path, '.json.gz'))
 WHERE rank <= 5
 """
+
+RAW_PARTITION_LOOKBACK_SQL = r"""
+WITH cal AS (
+  SELECT strftime(d, '%Y%m%d') AS run_date, CAST(d AS DATE) AS d
+  FROM generate_series(DATE '2024-01-01', DATE '2024-03-31', INTERVAL 1 DAY) t(d)),
+day_min AS (
+  SELECT regexp_extract(path, '^/landing/review-rows/(\d{8})/[^/]+$', 1) AS folder, MIN(path) AS first_path
+  FROM landing_files WHERE regexp_matches(path, '^/landing/review-rows/\d{8}/[^/]+$')
+  GROUP BY 1),
+empty AS (SELECT * FROM cal WHERE run_date NOT IN (SELECT folder FROM day_min)),
+hits AS (
+  SELECT e.run_date, k AS days_back, m.folder, m.first_path,
+         ROW_NUMBER() OVER (PARTITION BY e.run_date ORDER BY k) AS rn
+  FROM empty e, range(1, 8) r(k)
+  JOIN day_min m ON m.folder = strftime(e.d - CAST(k AS INTEGER), '%Y%m%d'))
+SELECT e.run_date, CAST(h.days_back AS INTEGER) AS days_back, h.folder AS found_date, h.first_path
+FROM empty e LEFT JOIN (SELECT * FROM hits WHERE rn = 1) h ON h.run_date = e.run_date
+"""

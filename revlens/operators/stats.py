@@ -293,3 +293,28 @@ SELECT d.job_id, d.query_timestamp,
 FROM job_stats_docs d
 WHERE d.job_id NOT IN (SELECT trim(job_id, ' ') FROM reviews WHERE job_id IS NOT NULL)
 """
+
+JOB_STATS_VALIDATE_SQL = """
+WITH r AS (SELECT trim(job_id, ' ') AS job_id, yyyymm, yyyymmdd FROM reviews WHERE job_id IS NOT NULL),
+g AS (
+  SELECT job_id,
+         COUNT(DISTINCT yyyymm) + MAX(CASE WHEN yyyymm IS NULL THEN 1 ELSE 0 END) AS n_monthly,
+         COUNT(DISTINCT yyyymmdd) + MAX(CASE WHEN yyyymmdd IS NULL THEN 1 ELSE 0 END) AS n_daily
+  FROM r GROUP BY job_id)
+SELECT j.job_id, coalesce(g.n_monthly, 0) AS n_monthly, coalesce(g.n_daily, 0) AS n_daily,
+       coalesce(g.n_monthly, 0) > 0 OR coalesce(g.n_daily, 0) > 0 AS accepted
+FROM (SELECT DISTINCT job_id FROM job_runs) j LEFT JOIN g ON g.job_id = j.job_id
+"""
+
+REVIEW_STATS_ORDERED_SQL = f"""
+WITH r AS (SELECT trim(job_id, ' ') AS job_id, yyyymm, yyyymmdd, rating, sentiment
+           FROM reviews WHERE job_id IS NOT NULL),
+s AS (
+  SELECT job_id, 'month' AS grain, yyyymm AS period, {_MEASURES_SQL} FROM r GROUP BY job_id, yyyymm
+  UNION ALL
+  SELECT job_id, 'day' AS grain, yyyymmdd AS period, {_MEASURES_SQL} FROM r GROUP BY job_id, yyyymmdd)
+SELECT job_id, grain,
+       CAST(ROW_NUMBER() OVER (PARTITION BY job_id, grain ORDER BY period ASC NULLS LAST) AS INTEGER) AS pos,
+       period, total_reviews, avg_rating, positive_reviews, negative_reviews, neutral_reviews
+FROM s
+"""

@@ -27,6 +27,9 @@ CASES = [
     (landing.RAW_FILE_INVENTORY_SQL, load_plan.raw_file_inventory),
     (landing.RAW_FILE_FILTER_SQL, load_plan.raw_file_filter),
     (landing.RAW_FILES_BY_SIZE_SQL, load_plan.raw_files_by_size),
+    (landing.RAW_PARTITION_LOOKBACK_SQL, load_plan.raw_partition_lookback),
+    (stats.JOB_STATS_VALIDATE_SQL, stats_plan.job_stats_validate),
+    (stats.REVIEW_STATS_ORDERED_SQL, stats_plan.review_stats_ordered),
 ]
 
 

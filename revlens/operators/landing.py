@@ -196,3 +196,53 @@ hits AS (
 SELECT e.run_date, CAST(h.days_back AS INTEGER) AS days_back, h.folder AS found_date, h.first_path
 FROM empty e LEFT JOIN (SELECT * FROM hits WHERE rn = 1) h ON h.run_date = e.run_date
 """
+
+RAW_LAYOUT_AUDIT_SQL = r"""
+WITH cal AS (
+  SELECT strftime(d, '%Y%m%d') AS run_date, strftime(d, '%Y-%m-%d') AS dashed
+  FROM generate_series(DATE '2024-01-01', DATE '2024-03-31', INTERVAL 1 DAY) t(d)),
+direct AS (
+  SELECT path, regexp_extract(path, '([^/]+)/[^/]*$', 1) AS folder
+  FROM landing_files WHERE regexp_matches(path, '^/landing/review-rows/[^/]+/[^/]+$')),
+empty AS (SELECT * FROM cal WHERE run_date NOT IN (SELECT folder FROM direct)),
+wanted AS (
+  SELECT run_date, 'compact' AS layout, run_date AS folder FROM empty
+  UNION ALL SELECT run_date, 'dashed', dashed FROM empty),
+per AS (
+  SELECT folder, COUNT(*) AS n_objects, list_sort(list(path))[1:3] AS sample FROM direct GROUP BY folder)
+SELECT w.run_date, w.layout, coalesce(p.n_objects, 0) AS n_objects,
+       coalesce(p.sample, []::VARCHAR[]) AS sample
+FROM wanted w LEFT JOIN per p ON p.folder = w.folder
+"""
+
+LANDING_DAY_REPORT_SQL = r"""
+WITH cal AS (
+  SELECT strftime(d, '%Y%m%d') AS run_date, CAST(d AS DATE) AS d
+  FROM generate_series(DATE '2024-01-01', DATE '2024-03-31', INTERVAL 1 DAY) t(d)),
+objs AS (
+  SELECT path, size, regexp_extract(path, '^/landing/review-rows/(\d{8})/[^/]+$', 1) AS folder,
+         suffix(path, '.json.gz') AS is_data
+  FROM landing_files WHERE regexp_matches(path, '^/landing/review-rows/\d{8}/[^/]+$')),
+per AS (
+  SELECT folder, COUNT(*) AS n_objects, COUNT(CASE WHEN is_data THEN 1 END) AS n_data,
+         SUM(CASE WHEN is_data THEN size END) AS data_bytes,
+         bool_or(is_data AND size > 0) AS loadable, MIN(path) AS first_path
+  FROM objs GROUP BY folder),
+ranked AS (
+  SELECT folder, path, ROW_NUMBER() OVER (PARTITION BY folder ORDER BY size DESC, path) AS rk
+  FROM objs WHERE is_data),
+top AS (SELECT folder, list(path ORDER BY rk) AS top_files FROM ranked WHERE rk <= 5 GROUP BY folder),
+back AS (
+  SELECT c.run_date, m.first_path,
+         ROW_NUMBER() OVER (PARTITION BY c.run_date ORDER BY k) AS rn
+  FROM cal c, range(1, 8) r(k)
+  JOIN per m ON m.folder = strftime(c.d - CAST(k AS INTEGER), '%Y%m%d'))
+SELECT c.run_date, coalesce(p.n_objects, 0) AS n_objects, coalesce(p.n_data, 0) AS n_data,
+       CAST(coalesce(p.data_bytes, 0) AS BIGINT) AS data_bytes, coalesce(p.loadable, false) AS loadable,
+       coalesce(t.top_files, []::VARCHAR[]) AS top_files,
+       CASE WHEN coalesce(p.n_objects, 0) = 0 THEN b.first_path END AS lookback_path
+FROM cal c
+LEFT JOIN per p ON p.folder = c.run_date
+LEFT JOIN top t ON t.folder = c.run_date
+LEFT JOIN (SELECT * FROM back WHERE rn = 1) b ON b.run_date = c.run_date
+"""

@@ -28,6 +28,8 @@ CASES = [
     (landing.RAW_FILE_FILTER_SQL, load_plan.raw_file_filter),
     (landing.RAW_FILES_BY_SIZE_SQL, load_plan.raw_files_by_size),
     (landing.RAW_PARTITION_LOOKBACK_SQL, load_plan.raw_partition_lookback),
+    (landing.RAW_LAYOUT_AUDIT_SQL, load_plan.raw_layout_audit),
+    (landing.LANDING_DAY_REPORT_SQL, load_plan.landing_day_report),
     (stats.JOB_STATS_VALIDATE_SQL, stats_plan.job_stats_validate),
     (stats.REVIEW_STATS_ORDERED_SQL, stats_plan.review_stats_ordered),
 ]

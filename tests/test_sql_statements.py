@@ -8,11 +8,13 @@ import duckdb
 import pytest
 
 from revlens.operators import analytics, landing, stats
+from revlens.operators import requests as request_ops
 from revlens.plans import load as load_plan
+from revlens.plans import requests as request_plan
 from revlens.plans import stats as stats_plan
 from tests.conftest import table_dirs
 
-TABLES = ["reviews", "landing_files", "job_runs", "job_stats_docs"]
+TABLES = ["reviews", "landing_files", "job_runs", "job_stats_docs", "crawl_requests", "crawl_responses"]
 
 CASES = [
     (stats.REVIEW_STATS_MONTHLY_SQL, stats_plan.review_stats_monthly),
@@ -32,6 +34,8 @@ CASES = [
     (landing.LANDING_DAY_REPORT_SQL, load_plan.landing_day_report),
     (stats.JOB_STATS_VALIDATE_SQL, stats_plan.job_stats_validate),
     (stats.REVIEW_STATS_ORDERED_SQL, stats_plan.review_stats_ordered),
+    (request_ops.CRAWL_REQUEST_CLASSIFY_SQL, request_plan.crawl_request_classify),
+    (request_ops.CRAWL_RESPONSE_CLASSIFY_SQL, request_plan.crawl_response_classify),
 ]
 
 

@@ -129,26 +129,25 @@ def crawl_start_register(responses: DataFrame) -> DataFrame:
 # The same results stated as SQL (DuckDB, tables registered as views under
 # their names); tests compare the Spark jobs with it.
 CRAWL_REQUEST_CLASSIFY_SQL = """
+WITH r AS (SELECT request_id, TRY_CAST(conf AS JSON) AS j FROM crawl_requests)
 SELECT request_id,
-       CASE WHEN json_valid(conf) AND json_type(conf::JSON) = 'OBJECT' THEN
-            CASE WHEN json_type(conf::JSON, '$.url_list') = 'ARRAY' THEN 'multi' ELSE 'single' END
+       CASE WHEN json_type(j) = 'OBJECT' THEN
+            CASE WHEN json_type(j, '$.url_list') = 'ARRAY' THEN 'multi' ELSE 'single' END
        END AS shape
-FROM crawl_requests
+FROM r
 """
 
 CRAWL_RESPONSE_CLASSIFY_SQL = """
-WITH r AS (
-  SELECT *, json_valid(body) AND body <> '' AS is_json,
-         json_valid(body) AND body <> '' AND json_type(body::JSON) = 'OBJECT' AS is_obj
-  FROM crawl_responses),
+WITH r AS (SELECT *, TRY_CAST(body AS JSON) AS j FROM crawl_responses),
 b AS (
-  SELECT *, is_obj AND json_type(body::JSON, '$.status') = 'VARCHAR'
-                AND json_extract_string(body::JSON, '$.status') = 'processing' AS busy
+  SELECT *, j IS NOT NULL AS is_json, coalesce(json_type(j) = 'OBJECT', false) AS is_obj,
+         coalesce(json_type(j) = 'OBJECT' AND json_type(j, '$.status') = 'VARCHAR'
+                  AND json_extract_string(j, '$.status') = 'processing', false) AS busy
   FROM r)
 SELECT job_id, responded_at, http_status,
        CASE WHEN http_status >= 400 OR (is_json AND NOT is_obj) OR busy THEN 'failed' ELSE 'success' END AS result,
        CASE WHEN http_status < 400 AND busy THEN
-            CASE WHEN json_exists(body::JSON, '$.message') THEN json_extract_string(body::JSON, '$.message')
+            CASE WHEN json_exists(j, '$.message') THEN json_extract_string(j, '$.message')
                  ELSE '작업이 이미 실행 중입니다.' END
        END AS message
 FROM b

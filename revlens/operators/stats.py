@@ -318,3 +318,9 @@ SELECT job_id, grain,
        period, total_reviews, avg_rating, positive_reviews, negative_reviews, neutral_reviews
 FROM s
 """
+
+REVIEW_STATS_BY_CATEGORY_SQL = f"""
+SELECT trim(job_id, ' ') AS job_id, category, yyyymm, {_MEASURES_SQL}
+FROM reviews WHERE job_id IS NOT NULL
+GROUP BY trim(job_id, ' '), category, yyyymm
+"""

@@ -34,6 +34,7 @@ CASES = [
     (landing.LANDING_DAY_REPORT_SQL, load_plan.landing_day_report),
     (stats.JOB_STATS_VALIDATE_SQL, stats_plan.job_stats_validate),
     (stats.REVIEW_STATS_ORDERED_SQL, stats_plan.review_stats_ordered),
+    (stats.REVIEW_STATS_BY_CATEGORY_SQL, stats_plan.review_stats_by_category),
     (request_ops.CRAWL_REQUEST_CLASSIFY_SQL, request_plan.crawl_request_classify),
     (request_ops.CRAWL_RESPONSE_CLASSIFY_SQL, request_plan.crawl_response_classify),
 ]

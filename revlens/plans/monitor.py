@@ -84,6 +84,15 @@ def stage_timing(spark: SparkSession, root: str) -> DataFrame:
     return control.stage_timing(*_runs_and_messages(spark, root))
 
 
+def job_run_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per job run: crawler verdict, stage outcomes, release, loaded review
+    rows and whether a statistics document is stored."""
+    from revlens.operators import reports
+
+    t = _t(spark, root)
+    return reports.job_run_report(t.job_runs, t.control_messages, t.crawl_responses, t.reviews, t.job_stats_docs)
+
+
 def jobs_released(spark: SparkSession, root: str) -> DataFrame:
     return control.jobs_released(*_runs_and_messages(spark, root))
 

@@ -176,3 +176,21 @@ def test_stage_timing(tables):
             assert abs(g["first_report_s"] - (min(seen) - start) / 1e6) < 1e-6
         dec = expected[key][2]
         assert (g["decision_s"] is None) == (dec is None)
+
+
+def test_job_run_report_agrees_with_parts(tables, spark):
+    from revlens.operators import reports, requests, stats
+    t, runs, _ = tables
+    rep = {(r["job_id"], r["run_id"]): r for r in rows(reports.job_run_report(
+        t.job_runs, t.control_messages, t.crawl_responses, t.reviews, t.job_stats_docs))}
+    assert len(rep) == len(runs)
+    board = rows(control.job_status_board(t.job_runs, t.control_messages))
+    counts = {r["job_id"]: r["cnt"] for r in rows(stats.review_count_by_job(t.job_runs, t.reviews))}
+    accepted = {r["job_id"] for r in rows(requests.crawl_start_register(t.crawl_responses)) if r["first_start"]}
+    stored = {r["job_id"] for r in rows(t.job_stats_docs.select("job_id"))}
+    for b in board:
+        r = rep[(b["job_id"], b["run_id"])]
+        assert all(r[s] == b[s] for s in rules.STAGE_LIMITS) and r["released"] == b["released"]
+        assert r["review_rows"] == counts[b["job_id"]]
+        assert r["crawl_accepted"] == (b["job_id"] in accepted)
+        assert r["has_document"] == (b["job_id"] in stored)

@@ -197,7 +197,6 @@ class RefreshReport:
     modified: int
     inserted: int
     total: int
-    n_refused: int
     refused_path: str
     path: str
 
@@ -214,13 +213,10 @@ def refresh_documents(stored: DataFrame, reviews: DataFrame, as_of: Column | Non
     fresh_path = write_snapshot(stats.job_stats_document(r, as_of), "fresh-docs")
     fresh_all = read_snapshot(spark, fresh_path, JOB_STATS_DOC)
     fresh = stats.storable(fresh_all)
-    refused = fresh_all.join(fresh, "job_id", "left_anti").select("job_id")
-    refused_path = write_snapshot(refused, "refused-docs")
-    n_refused = spark.read.parquet(refused_path).count()
+    refused_path = write_snapshot(fresh_all.join(fresh, "job_id", "left_anti").select("job_id"), "refused-docs")
     audit = stats.upsert_audit(stored, fresh).first()
     path = write_snapshot(stats.upsert_documents(stored, fresh), "job-stats")
-    report = RefreshReport(audit.matched, audit.modified, audit.inserted, audit.total, n_refused, refused_path,
-                           path)
+    report = RefreshReport(audit.matched, audit.modified, audit.inserted, audit.total, refused_path, path)
     log.info("document refresh: %s", report)
     return read_snapshot(spark, path, JOB_STATS_DOC), report
 

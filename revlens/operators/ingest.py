@@ -190,7 +190,8 @@ def raw_file_job_id(lines: DataFrame) -> DataFrame:
     first = computed(first, "_v", jsonx.parse_json_exact(F.col("text")))
     vv = F.col("_v")
     known = jsonx.text_is_object(F.col("text"), vv) & jsonx.has_key(vv, "$.job_id")
-    return first.select("path", F.when(known, jsonx.get_text(vv, "$.job_id")).otherwise(F.lit("unknown")).alias("job_id"))
+    job_id = F.when(known, jsonx.get_text(vv, "$.job_id")).otherwise(F.lit("unknown"))
+    return first.select("path", job_id.alias("job_id"))
 
 
 def day_lines(lines: DataFrame, prefix: str = LANDING_PREFIX) -> DataFrame:

@@ -14,7 +14,6 @@ from revlens.streaming.monitor import run_monitor
 from revlens.streaming.requests import run_request_stream
 from revlens.streaming.reviews import run_daily_stats_stream, run_document_stream, run_review_ingest
 from tests.conftest import table_dirs
-from tests.helpers import rows
 
 
 @pytest.fixture(scope="module")

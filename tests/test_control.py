@@ -194,3 +194,44 @@ def test_job_run_report_agrees_with_parts(tables, spark):
         assert r["review_rows"] == counts[b["job_id"]]
         assert r["crawl_accepted"] == (b["job_id"] in accepted)
         assert r["has_document"] == (b["job_id"] in stored)
+
+
+def test_quarantine_and_any_message_match_rules(tables):
+    t, _, msgs = tables
+    expected = {}
+    for m in msgs:
+        if m["text"] is None:
+            reason = "null_value"
+        elif not m["is_json"]:
+            reason = "invalid_json"
+        elif not m["is_object"]:
+            reason = "not_object"
+        elif m["job_id"] is None:
+            reason = "bad_job_id"
+        elif m["step"] is None:
+            reason = "bad_step"
+        else:
+            continue
+        expected[(m["partition"], m["offset"])] = (reason, None if m["text"] is None else m["text"][:1000])
+    got = {(r["partition"], r["offset"]): (r["reason"], r["preview"])
+           for r in rows(control.control_quarantine(t.control_messages))}
+    assert got == expected
+    anym = rows(control.control_any_message(t.control_messages))
+    assert len(anym) == len(msgs) and all(r["accepted"] for r in anym)
+
+
+def test_job_done_matches_rules(tables):
+    t, runs, msgs = tables
+    jobs = set(runs.job_id)
+    expected = set()
+    for m in msgs:
+        v = m["v"]
+        if v is None or not isinstance(v.get("job_id"), str) or v["job_id"] not in jobs:
+            continue
+        status = v.get("status")
+        text = None if status is None else (status if isinstance(status, str) else json.dumps(status))
+        if text is not None and text.lower() == "done":
+            expected.add((v["job_id"], m["partition"], m["offset"]))
+    got = {(r["job_id"], r["partition"], r["offset"]) for r in rows(control.control_job_done(t.job_runs,
+                                                                                              t.control_messages))}
+    assert got == expected

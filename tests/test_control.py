@@ -235,3 +235,87 @@ def test_job_done_matches_rules(tables):
     got = {(r["job_id"], r["partition"], r["offset"]) for r in rows(control.control_job_done(t.job_runs,
                                                                                               t.control_messages))}
     assert got == expected
+
+
+def _matched(runs, msgs):
+    out = []
+    for r in runs.itertuples(index=False):
+        for m in msgs:
+            if m["job_id"] == r.job_id and m["step"] in rules.STAGE_LIMITS:
+                out.append((r, m))
+    return out
+
+
+def test_match_freshness_and_lists(tables):
+    t, runs, msgs = tables
+    pairs = _matched(runs, msgs)
+    got = {(r["job_id"], r["run_id"], r["step"], r["partition"], r["offset"])
+           for r in rows(control.control_match_expected(t.job_runs, t.control_messages))}
+    assert got == {(r.job_id, r.run_id, m["step"], m["partition"], m["offset"]) for r, m in pairs}
+
+    fresh = {(r["job_id"], r["run_id"], r["step"], r["partition"], r["offset"]): (r["kept"], r["reason"])
+             for r in rows(control.control_freshness(t.job_runs, t.control_messages))}
+    want = {}
+    for r, m in pairs:
+        if m["status"] != "done":
+            continue
+        start, et = rules.micros(r.started_at), m["event_time"]
+        if et is None:
+            reason = "no_time"
+        elif et >= start:
+            reason = "on_time"
+        elif max(m["received_at"], start) - et <= 300_000_000:
+            reason = "grace"
+        else:
+            reason = "stale"
+        want[(r.job_id, r.run_id, m["step"], m["partition"], m["offset"])] = (reason != "stale", reason)
+    assert fresh == want
+
+    done = {(r["job_id"], r["run_id"], r["step"], r["partition"], r["offset"])
+            for r in rows(control.control_step_done(t.job_runs, t.control_messages))}
+    assert done == {k for k, (kept, _) in want.items() if kept}
+    failed = {(r["job_id"], r["run_id"], r["step"], r["partition"], r["offset"]): r["detail"]
+              for r in rows(control.control_step_failed(t.job_runs, t.control_messages))}
+    assert failed == {(r.job_id, r.run_id, m["step"], m["partition"], m["offset"]):
+                      (m["error_message"] if m["error_message"] else m["text"])
+                      for r, m in pairs if m["status"] in rules.FAILS}
+
+
+def test_first_outcome_and_generic_wait(tables):
+    t, runs, msgs = tables
+    got = {(r["job_id"], r["run_id"], r["step"]): (r["kind"], r["received_at"], r["offset"])
+           for r in rows(control.stage_first_outcome(t.job_runs, t.control_messages))}
+    want = {}
+    for r in runs.itertuples(index=False):
+        for step in rules.STAGE_LIMITS:
+            b = rules.first_accepted(msgs, r.job_id, step, rules.micros(r.started_at))
+            if b:
+                want[(r.job_id, r.run_id, step)] = (b[1], b[0][0], b[0][2])
+    assert got == want
+    waits = {(r["job_id"], r["run_id"], r["step"]): r["offset"]
+             for r in rows(control.await_first_match(t.job_runs, t.control_messages))}
+    want_w = {}
+    for r, m in _matched(runs, msgs):
+        if m["is_object"] and m["status"] == "done":
+            k = (r.job_id, r.run_id, m["step"])
+            cand = (m["received_at"], m["partition"], m["offset"])
+            if k not in want_w or cand < want_w[k]:
+                want_w[k] = cand
+    assert waits == {k: v[2] for k, v in want_w.items()}
+
+
+def test_latency_quantiles_within_rank_tolerance(tables):
+    import math
+    t, runs, msgs = tables
+    oc = rules.stage_outcomes(runs, msgs)
+    starts = {(r.job_id, r.run_id): rules.micros(r.started_at) for r in runs.itertuples(index=False)}
+    got = {r["step"]: r for r in rows(control.stage_latency_quantiles_approx(t.job_runs, t.control_messages))}
+    for step in rules.STAGE_LIMITS:
+        lat = sorted((v[2] - starts[(j, run)]) / 1e6 for (j, run, s), v in oc.items()
+                     if s == step and v[0] in ("done", "failed"))
+        g = got[step]
+        assert g["n"] == len(lat)
+        for q, col in ((0.5, "p50"), (0.95, "p95")):
+            exact = math.ceil(q * len(lat))
+            ranks = [i + 1 for i, x in enumerate(lat) if abs(x - g[col]) < 1e-9]
+            assert ranks and min(abs(rk - exact) for rk in ranks) <= 0.01 * len(lat) + 1e-9

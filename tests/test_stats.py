@@ -108,3 +108,50 @@ def test_category_stats_sum_to_monthly(spark, root):
     monthly = stats.review_stats_monthly(reviews).select("job_id", "yyyymm", F.col("total_reviews").alias("t"),
                                                          F.col("positive_reviews").alias("p"))
     assert cat.exceptAll(monthly).count() == 0 and monthly.exceptAll(cat).count() == 0
+
+
+def test_approximate_queries_within_tolerance(spark, root):
+    import math
+
+    from revlens.operators import analytics
+    pdf = pd.read_parquet(f"{root}/reviews.parquet")
+    pdf = pdf[pdf.job_id.notna()].assign(job=lambda d: d.job_id.str.strip(" "))
+    q = {r["job_id"]: r for r in rows(analytics.review_rating_quantiles_approx(Tables(spark, root).reviews))}
+    d = {r["job_id"]: r for r in rows(analytics.job_distinct_products_approx(Tables(spark, root).reviews))}
+    for job, grp in pdf.groupby("job"):
+        ratings = sorted(grp.rating.dropna())
+        assert q[job]["n_rated"] == len(ratings)
+        for p, col in ((0.5, "p50"), (0.9, "p90")):
+            if not ratings:
+                assert q[job][col] is None
+                continue
+            exact = math.ceil(p * len(ratings))
+            ranks = [i + 1 for i, x in enumerate(ratings) if x == q[job][col]]
+            assert ranks and min(abs(rk - exact) for rk in ranks) <= 0.01 * len(ratings) + 1e-9
+        n_prod = grp.product_id.dropna().nunique()
+        assert d[job]["n_rows"] == len(grp)
+        assert abs(d[job]["approx_products"] - n_prod) <= 0.05 * n_prod + 1e-9
+
+
+def test_keyword_counts_match_python(spark, root):
+    import json
+
+    from revlens.operators import analytics
+    pdf = pd.read_parquet(f"{root}/reviews.parquet")
+    want = {}
+    for r in pdf.itertuples(index=False):
+        if r.job_id is None or r.keywords is None:
+            continue
+        try:
+            v = json.loads(r.keywords)
+        except ValueError:
+            continue
+        if not isinstance(v, list):
+            continue
+        for kw in {x for x in v if isinstance(x, str)}:
+            k = (r.job_id.strip(" "), kw)
+            n, p = want.get(k, (0, 0))
+            want[k] = (n + 1, p + (r.sentiment == "긍정"))
+    got = {(r["job_id"], r["keyword"]): (r["n_rows"], r["n_positive"])
+           for r in rows(analytics.review_keyword_counts(Tables(spark, root).reviews))}
+    assert got == want

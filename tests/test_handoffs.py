@@ -86,3 +86,47 @@ def test_blank_to_null_and_reconcile(spark, root):
         assert r["n_accepted"] == sum(1 for p in parsed if p is not None and p[1] is None)
         assert r["n_table"] == int((pdf.load_date == day).sum())
         assert r["diff"] == r["n_table"] - r["n_accepted"]
+
+
+def _normalize(conf, logical_date):
+    """Python statement of trigger normalisation."""
+    v = rules.loads(conf)
+    if not isinstance(v, dict):
+        v = {}
+    ld = pd.Timestamp(logical_date).to_pydatetime()
+
+    def text(x):
+        return x if isinstance(x, str) or x is None else json.dumps(x)
+
+    job = text(v["job_id"]) if "job_id" in v else "unknown"
+    src = text(v["source_dag"]) if "source_dag" in v else "unknown"
+    et_str = text(v["execution_time"]) if "execution_time" in v else ld.isoformat()
+    et = v.get("execution_time")
+    parsed = rules.parse_iso(et) if isinstance(et, str) else None
+    return job, src, et_str, parsed if parsed is not None else rules.micros(ld)
+
+
+def test_trigger_normalize_matches_python(spark, root):
+    t = Tables(spark, root)
+    src = pd.read_parquet(f"{root}/run_triggers.parquet")
+    got = {r["run_id"]: (r["job_id"], r["source_dag"], r["execution_time_str"], r["execution_time"])
+           for r in rows(handoffs.trigger_normalize(t.run_triggers))}
+    assert got == {r.run_id: _normalize(r.conf, r.logical_date) for r in src.itertuples(index=False)}
+
+
+def test_failure_alerts_follow_retry_outcomes(spark, root):
+    t = Tables(spark, root)
+    runs = pd.read_parquet(f"{root}/job_runs.parquet")
+    msgs = rules.decoded_messages(pd.read_parquet(f"{root}/control_messages.parquet"))
+    final = rules.stage_with_retry(runs, msgs)
+    alerts = {(r["job_id"], r["run_id"], r["step"]): r for r in rows(handoffs.failure_alerts(t.job_runs,
+                                                                                              t.control_messages))}
+    want = {k: v for k, v in final.items() if v[0] in ("failed", "timed_out")}
+    assert set(alerts) == set(want)
+    for k, a in alerts.items():
+        outcome, deadline, decided, _, attempts = want[k]
+        assert a["task_id"] == "wait_" + k[2] and a["try_number"] == attempts
+        assert a["failed_at"] == (decided if outcome == "failed" else deadline)
+        lines = a["content"].split("\n")
+        assert len(lines) == 9 and lines[3] == f"• Step: {k[2]}" and lines[4] == f"• Job ID: {k[0]}"
+        assert json.loads(a["payload"]) == {"content": a["content"]}

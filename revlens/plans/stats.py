@@ -55,16 +55,13 @@ def job_stats_validate(spark: SparkSession, root: str) -> DataFrame:
     from revlens.plans.snapshots import write_snapshot
 
     t = Tables(spark, root)
-    out = read_back(write_snapshot(stats.job_stats_validate(t.job_runs, t.reviews), "job-validation"), spark)
+    path = write_snapshot(stats.job_stats_validate(t.job_runs, t.reviews), "job-validation")
+    out = spark.read.parquet(path)
     n_refused = out.where(~F.col("accepted")).count()
-    log.info("statistics documents refused (no review rows): %d, listed in the validation table", n_refused)
+    log.info("statistics documents refused (no review rows): %d, listed in %s", n_refused, path)
     return out
 
 
-def read_back(path: str, spark: SparkSession) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def job_stats_lookup(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return stats.job_stats_lookup(t.job_runs, t.job_stats_docs)

@@ -63,3 +63,44 @@ def test_repeated_writes_change_nothing(spark, data, new):
     one = ingest.replace_day(table, batch, "20240320", key_column="load_date")
     two = ingest.replace_day(one, batch, "20240320", key_column="load_date")
     assert sorted(map(str, rows(one))) == sorted(map(str, rows(two)))
+
+
+# Messages made up for the test: random statuses, payload times and arrival
+# times around one job's start and deadline.
+STATUS = st.sampled_from(["done", "DONE", " done", "running", "fail", "FAILED", "error", "Done"])
+MESSAGE = st.tuples(
+    st.sampled_from(["j1", "j2", "J1"]), st.sampled_from(["analysis", "aggregation", "Analysis"]), STATUS,
+    st.integers(-900, 700), st.one_of(st.none(), st.integers(-1200, 700)), st.booleans(),
+)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+@given(msgs=st.lists(MESSAGE, min_size=0, max_size=12))
+def test_stage_outcomes_match_rules_on_generated_messages(spark, msgs):
+    import datetime as dt
+    import json
+
+    import pandas as pd
+
+    from revlens.operators import control
+    from tests import rules
+
+    start = dt.datetime(2024, 1, 15, 12, 0, tzinfo=dt.timezone.utc)
+    runs_pd = pd.DataFrame({"job_id": ["j1"], "run_id": ["r1"], "started_at": [start], "interval_start": [start]})
+    runs = spark.createDataFrame(runs_pd)
+    data = []
+    for i, (job, step, status, recv_s, event_s, with_error) in enumerate(msgs):
+        payload = {"job_id": job, "step": step, "status": status}
+        if event_s is not None:
+            payload["timestamp"] = (start + dt.timedelta(seconds=event_s)).isoformat()
+        if with_error:
+            payload["error_message"] = "boom"
+        data.append((b"k", json.dumps(payload).encode(), "control", i % 2, i,
+                     start + dt.timedelta(seconds=recv_s)))
+    schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+    messages = spark.createDataFrame(data, schema)
+    pdm = pd.DataFrame(data, columns=["key", "value", "topic", "partition", "offset", "timestamp"])
+    expected = rules.stage_outcomes(runs_pd, rules.decoded_messages(pdm))
+    got = rows(control.stage_outcomes(runs, messages))
+    assert {(g["job_id"], g["run_id"], g["step"]): (g["outcome"], g["deadline"], g["decided_at"], g["detail"])
+            for g in got} == expected

@@ -104,3 +104,44 @@ def test_stage_outcomes_match_rules_on_generated_messages(spark, msgs):
     got = rows(control.stage_outcomes(runs, messages))
     assert {(g["job_id"], g["run_id"], g["step"]): (g["outcome"], g["deadline"], g["decided_at"], g["detail"])
             for g in got} == expected
+
+
+# Raw lines made up for the test: values of every kind in numeric, boolean,
+# text and date fields, invalid bytes and broken shapes.
+VALUE = st.one_of(
+    st.none(), st.booleans(), st.integers(-5, 300000), st.floats(-10, 10, allow_nan=False).map(lambda x: round(x, 2)),
+    st.sampled_from(["4", " 5 ", "4.0", "2.5", "다섯", "278,400", "", "  ", "true", "FALSE", "1e2", "abc",
+                     "2024-03-01", "2024.03.01", "20240301 10:00", "2024-02-30", "2024-03-01T10:00:00+09:00"]),
+    st.lists(st.sampled_from(["a", 1]), max_size=2),
+)
+FIELDS = st.sampled_from(["review_id", "rating", "year", "final_price", "has_content", "title", "review_date",
+                          "crawled_at", "keywords", "day", "is_trial", "job_id"])
+
+
+@st.composite
+def raw_line(draw):
+    import json
+    obj = draw(st.dictionaries(FIELDS, VALUE, max_size=6))
+    text = json.dumps(obj, ensure_ascii=False).encode()
+    shape = draw(st.sampled_from(["ok", "ok", "ok", "bad_byte", "two", "array", "cut", "blank"]))
+    if shape == "bad_byte":
+        text = text[:-1] + b"\xff" + text[-1:]
+    elif shape == "two":
+        text = text + text
+    elif shape == "array":
+        text = b"[" + text + b"]"
+    elif shape == "cut":
+        text = text[: max(1, len(text) // 2)]
+    elif shape == "blank":
+        text = b"  "
+    return text
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(lines=st.lists(raw_line(), min_size=1, max_size=15))
+def test_line_parse_matches_rules_on_generated_lines(spark, lines):
+    import pandas as pd
+
+    from tests.test_ingest import P, _compare, _lines
+    pdf = pd.DataFrame({"path": P, "line_no": range(1, len(lines) + 1), "value": lines})
+    _compare(spark, pdf, _lines(spark, lines))

@@ -125,8 +125,10 @@ class MonitorStream:
         )
 
     # ------------------------------------------------------------- clock
-    def _clock_us(self, upto: int | None = None, before: int | None = None) -> int | None:
-        c = self.t.clock.read(upto=upto, before=before).agg(F.max(F.unix_micros("max_received_at"))).first()[0]
+    def _clock_us(self, before: int) -> int | None:
+        """The stream clock as of the batches below ``before`` (a running max
+        kept as a one-row snapshot)."""
+        c = self.t.clock.latest(before=before).agg(F.max(F.unix_micros("max_received_at"))).first()[0]
         return None if c is None else c - self.lateness_s * _US
 
     # ------------------------------------------------------------ ingest
@@ -140,7 +142,9 @@ class MonitorStream:
 
     def _ingest(self, decoded: DataFrame, batch_id: int) -> None:
         self.t.quarantine.write(control.quarantine_from_decoded(decoded), batch_id)
-        self.t.clock.write(decoded.agg(F.max("received_at").alias("max_received_at")), batch_id)
+        seen = self.t.clock.latest(before=batch_id).unionByName(
+            decoded.agg(F.max("received_at").alias("max_received_at")))
+        self.t.clock.write(seen.agg(F.max("max_received_at").alias("max_received_at")), batch_id)
         routed = control.route_reports(control.decisive(decoded), self.job_runs)
         new_reports = self._stage_reports(routed)
         summary_reports = control.readable_reports(decoded).where(
@@ -154,7 +158,7 @@ class MonitorStream:
         )
         cols = REPORTS.fieldNames()
         fresh = new_reports.select(*cols).unionByName(summary_reports.select(*cols))
-        clock_us = self._clock_us(upto=batch_id)
+        clock_us = self._clock_us(before=batch_id + 1)
         as_of = F.lit(None).cast("timestamp") if clock_us is None else F.timestamp_micros(F.lit(clock_us))
         self.decide(batch_id, as_of, fresh)
 

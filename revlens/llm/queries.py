@@ -7,13 +7,22 @@ spans themselves, so that reports of two runs are easy to compare.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.llm.personal_data import PLAIN_KINDS, find_personal_data
+from revlens.llm.repetition import judge_repetition
 from revlens.llm.secret_scan import SHAPES, find_secrets
 from revlens.llm.spans import count_kind, spans_text
 from revlens.llm.texts import read_documents
+from revlens.llm.token_count import count_tokens
+from revlens.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
+from revlens.llm.word_bpe import encode_words
+
+#: Tokens that a model reads at once; longer texts have to be cut.
+CONTEXT_TOKENS = 512
 
 
 def personal_data(spark: SparkSession, root: str) -> DataFrame:
@@ -31,3 +40,37 @@ def secrets(spark: SparkSession, root: str) -> DataFrame:
     return found.select(
         "doc_id", *(count_kind(F.col("known"), k).alias(f"n_{k}") for k in SHAPES),
         F.sha2(spans_text(F.col("known")), 256).alias("base_sha256"), spans_text(F.col("spans")).alias("spans"))
+
+
+def _held_out(doc_id: str) -> Column:
+    """A quarter of all ids, by checksum, whose labels no model learns from."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2
+
+
+def toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score and verdict per document; ``held_out`` marks those that can test the model."""
+    docs = read_documents(spark, root)
+    labels = spark.read.parquet(f"{root}/labels.parquet").where(~_held_out("doc_id"))
+    scored = score_toxicity(docs, fit_toxicity(docs, labels))
+    return scored.select("doc_id", _held_out("doc_id").alias("held_out"), "score",
+                         (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
+
+
+def word_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Token count per document, with digests of the token ids and of the text decoded from them."""
+    encoded = encode_words(read_documents(spark, root), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes and tokens per document, and whether it exceeds a model's context."""
+    counted = count_tokens(read_documents(spark, root), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def repetition(spark: SparkSession, root: str) -> DataFrame:
+    """Repetition counts and the quality verdict per document."""
+    return judge_repetition(read_documents(spark, root))

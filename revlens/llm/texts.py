@@ -7,6 +7,9 @@ clash with its own; a null text counts as an empty one.
 
 from __future__ import annotations
 
+import os
+import shutil
+import tempfile
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -17,6 +20,24 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let Python workers import this package, once for each application.
+
+    Workers can then keep what is slow to load (a tokenizer, a model's tables)
+    in module-level caches from one task to the next.
+    """
+    context = spark.sparkContext
+    if context.applicationId not in _shipped:
+        package = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+        folder = tempfile.mkdtemp(prefix="revlens-package-")
+        context.addPyFile(shutil.make_archive(os.path.join(folder, "revlens"), "zip", os.path.dirname(package),
+                                              os.path.basename(package)))
+        _shipped.add(context.applicationId)
+
+
 def read_documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/documents.parquet")
 
@@ -34,6 +55,7 @@ def map_texts(docs: DataFrame, schema: str, work: Callable[[list[str]], dict[str
     memory follows its longest text, not the number of rows in a batch.
     ``schema`` lists the columns that ``work`` returns.
     """
+    ship_package(docs.sparkSession)
     id_type = docs.schema["doc_id"].dataType.simpleString()
     names = [part.split()[0] for part in schema.split(", ")]
 
@@ -47,7 +69,8 @@ def map_texts(docs: DataFrame, schema: str, work: Callable[[list[str]], dict[str
                 part = batch.slice(first, row + 1 - first)
                 columns = work(part.column(1).to_pylist())
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), *(pa.array(columns[n]) for n in names)], ["doc_id", *names])
+                    [part.column(0), *(c if isinstance(c := columns[n], pa.Array) else pa.array(c) for n in names)],
+                    ["doc_id", *names])
                 first = row + 1
 
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, {schema}")

@@ -12,9 +12,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revlens.llm.line_dedup import repeated_lines
+from revlens.llm.mixing import mix_sources
 from revlens.llm.personal_data import PLAIN_KINDS, find_personal_data
 from revlens.llm.repetition import judge_repetition
 from revlens.llm.secret_scan import SHAPES, find_secrets
+from revlens.llm.simhash import near_duplicates
 from revlens.llm.spans import count_kind, spans_text
 from revlens.llm.texts import read_documents
 from revlens.llm.token_count import count_tokens
@@ -47,11 +50,15 @@ def _held_out(doc_id: str) -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2
 
 
+def training_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Labels of the documents that are not held out."""
+    return spark.read.parquet(f"{root}/labels.parquet").where(~_held_out("doc_id"))
+
+
 def toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity score and verdict per document; ``held_out`` marks those that can test the model."""
     docs = read_documents(spark, root)
-    labels = spark.read.parquet(f"{root}/labels.parquet").where(~_held_out("doc_id"))
-    scored = score_toxicity(docs, fit_toxicity(docs, labels))
+    scored = score_toxicity(docs, fit_toxicity(docs, training_labels(spark, root)))
     return scored.select("doc_id", _held_out("doc_id").alias("held_out"), "score",
                          (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
 
@@ -74,3 +81,29 @@ def token_counts(spark: SparkSession, root: str) -> DataFrame:
 def repetition(spark: SparkSession, root: str) -> DataFrame:
     """Repetition counts and the quality verdict per document."""
     return judge_repetition(read_documents(spark, root))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Words that the mix takes from each document, beside its source's size and target."""
+    mix = mix_sources(read_documents(spark, root))
+    return mix.select("doc_id", "size", "source_size", "target", "taken", "copies")
+
+
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """SimHash fingerprint per document and the smallest id among its near copies."""
+    found = near_duplicates(read_documents(spark, root))
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def line_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Lines per document that repeat an earlier line, exactly or nearly, and the documents that keep it.
+
+    ``links`` adds up how many different lines are near the repeated ones.
+    """
+    docs = read_documents(spark, root).select("doc_id")
+    found = repeated_lines(read_documents(spark, root)).groupBy("doc_id").agg(
+        F.count("*").alias("n_repeated"), F.sum("links").alias("links"),
+        F.sort_array(F.collect_set("line_no")).alias("repeated_lines"), F.sort_array(F.collect_set("first_doc")).alias("kept_in"))
+    nothing = {"n_repeated": F.lit(0), "links": F.lit(0), "repeated_lines": F.array().cast("array<int>"),
+               "kept_in": F.array().cast("array<bigint>")}
+    return docs.join(found, "doc_id", "left").select("doc_id", *(F.coalesce(c, v).alias(c) for c, v in nothing.items()))

@@ -19,13 +19,15 @@ that the workers receive is bounded too; the shared counts cover every text.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revlens.llm.texts import documents_of, map_texts
+from revlens.llm.texts import documents_of, map_texts, ship_package
 
 DISCOUNT, STEM = 0.75, 4
 #: Labelled documents that each class's counts, and the curve, are fitted to at most.
@@ -137,3 +139,18 @@ def score_toxicity(df: DataFrame, model: ToxicityModel, id_col: str = "doc_id",
     """
     sent = df.sparkSession.sparkContext.broadcast(model)
     return map_texts(documents_of(df, id_col, text_col), "score double", lambda texts: {"score": sent.value.scores(texts)})
+
+
+def drop_toxic(df: DataFrame, model: ToxicityModel, text_col: str = "text", threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``df`` that score below ``threshold``, with all their columns."""
+    ship_package(df.sparkSession)
+    sent, place = df.sparkSession.sparkContext.broadcast(model), df.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, batch.num_rows, 256):
+                part = batch.slice(first, 256)
+                scores = sent.value.scores([t or "" for t in part.column(place).to_pylist()])
+                yield part.filter(pa.array([s < threshold for s in scores]))
+
+    return df.mapInArrow(run, df.schema)

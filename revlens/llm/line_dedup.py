@@ -5,9 +5,8 @@ find exact copies.  Near copies are found by an edit join: of two lines that
 differ in at most ``max_edits`` characters, one cut into ``max_edits + 1``
 segments has a segment that the other holds unchanged, at most so many places
 away.  Each line is indexed by its segments and probes the segments of lines of
-its own length and slightly shorter ones.  What meets there is first compared
-by letter counts, which one edit changes little, and then by a bit-parallel
-edit distance over the band that the limit leaves.
+its own length and slightly shorter ones.  What meets there is verified by a
+bit-parallel edit distance over the band that the limit leaves.
 
 Linked lines form classes; the first line of a class stays and the others are
 repeats.  Everything is built-in functions and joins.
@@ -18,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revlens.functions.plan import computed
 from revlens.llm.components import components
 from revlens.llm.texts import documents_of
 from revlens.plans.snapshots import publish
@@ -26,8 +24,6 @@ from revlens.plans.snapshots import publish
 MAX_EDITS = 1
 #: Shorter lines say too little to be called copies, or near copies.
 MIN_CHARS, MIN_NEAR_CHARS = 16, 32
-#: Letters whose counts are compared, two bits each.
-COUNTED = "etaoinshrdlucmfwypvbgk0123456789"
 
 
 def probes(max_edits: int) -> list[tuple[int, int, int]]:
@@ -41,16 +37,6 @@ def probes(max_edits: int) -> list[tuple[int, int, int]]:
             if abs(shift) <= segment and abs(shift - shorter) <= max_edits - segment]
 
 
-def letter_counts(line: Column) -> Column:
-    """Counts modulo 4 of ``COUNTED`` in Gray code: one letter more or less changes one bit."""
-    total = F.lit(0).cast("long")
-    for i, letter in enumerate(COUNTED):
-        n = F.length(line) - F.length(F.replace(line, F.lit(letter)))
-        gray = n.bitwiseXOR(F.shiftright(n, 1)).bitwiseAND(F.lit(3)).cast("long")
-        total = total.bitwiseOR(F.shiftleft(gray, 2 * i))
-    return total
-
-
 def within_edits(one: Column, other: Column, max_edits: int) -> Column:
     """Whether the edit distance of two strings is at most ``max_edits``.
 
@@ -100,12 +86,20 @@ def near_links(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
         of = length - shorter
         begin, end = (F.floor(of * n / (max_edits + 1)).cast("int") for n in (segment, segment + 1))
         key = F.xxhash64(F.lit(segment), of, F.substring(line, begin + 1 + shift, end - begin))
-        own.append(F.struct(key.alias("key"), F.lit(shorter == 0 and shift == 0).alias("indexed")))
-    rows = computed(lines, "counts", letter_counts(line)).select("id", "counts", F.explode(F.array(*own)).alias("at"))
-    rows = rows.select("at.key", "at.indexed", "id", "counts")
+        head = tail = F.lit(0)
+        if max_edits == 1:  # the one edit is in the other segment, and leaves its head or its tail as it was
+            start, size = (end, of - end) if segment == 0 else (F.lit(0), begin)
+            half = F.floor(size / 2).cast("int")
+            rest = size - half - 1
+            head = F.hash(F.substring(line, start + 1, half))
+            tail = F.hash(F.substring(line, start + size + shorter - rest + 1, rest))
+        own.append(F.struct(key.alias("key"), F.lit(shorter == 0 and shift == 0).alias("indexed"), head.alias("head"),
+                            tail.alias("tail")))
+    # A line that stands in very many documents takes part once.
+    rows = publish(lines.select("id", F.explode(F.array(*own)).alias("at")).select("at.*", "id").distinct(), "segments")
     index, probe = rows.where("indexed").alias("i"), rows.alias("p")
     met = index.join(probe, (F.col("i.key") == F.col("p.key")) & (F.col("i.id") != F.col("p.id")) & (
-        F.bit_count(F.col("i.counts").bitwiseXOR(F.col("p.counts"))) <= 2 * max_edits))
+        (F.col("i.head") == F.col("p.head")) | (F.col("i.tail") == F.col("p.tail"))))
     pairs = publish(met.select(F.least("i.id", "p.id").alias("a"), F.greatest("i.id", "p.id").alias("b")).distinct(), "pairs")
     named = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     texts = publish(lines.join(named, "id").dropDuplicates(["id"]), "paired-lines")

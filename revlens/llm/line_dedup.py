@@ -5,8 +5,8 @@ find exact copies.  Near copies are found by an edit join: of two lines that
 differ in at most ``max_edits`` characters, one cut into ``max_edits + 1``
 segments has a segment that the other holds unchanged, at most so many places
 away.  Each line is indexed by its segments and probes the segments of lines of
-its own length and slightly shorter ones.  What meets there is verified by a
-bit-parallel edit distance over the band that the limit leaves.
+its own length and slightly shorter ones.  What meets there and has alike pieces
+and letter counts, which one edit hardly changes, is verified by a bit-parallel edit distance over the band that the limit leaves.
 
 Linked lines form classes; the first line of a class stays and the others are
 repeats.  Everything is built-in functions and joins.
@@ -24,6 +24,10 @@ from revlens.plans.snapshots import publish
 MAX_EDITS = 1
 #: Shorter lines say too little to be called copies, or near copies.
 MIN_CHARS, MIN_NEAR_CHARS = 16, 32
+#: Pieces of a line whose hashes tell where two lines differ.
+PIECES = 8
+#: Letters whose counts are compared, two bits each.
+COUNTED = "etaoinshrdlucmfwypvbgk0123456789"
 
 
 def probes(max_edits: int) -> list[tuple[int, int, int]]:
@@ -37,6 +41,16 @@ def probes(max_edits: int) -> list[tuple[int, int, int]]:
             if abs(shift) <= segment and abs(shift - shorter) <= max_edits - segment]
 
 
+def letter_counts(line: Column) -> Column:
+    """Counts modulo 4 of ``COUNTED`` in Gray code: one letter more or less changes one bit."""
+    total = F.lit(0).cast("long")
+    for i, letter in enumerate(COUNTED):
+        n = F.length(line) - F.length(F.replace(line, F.lit(letter)))
+        gray = n.bitwiseXOR(F.shiftright(n, 1)).bitwiseAND(F.lit(3)).cast("long")
+        total = total.bitwiseOR(F.shiftleft(gray, 2 * i))
+    return total
+
+
 def within_edits(one: Column, other: Column, max_edits: int) -> Column:
     """Whether the edit distance of two strings is at most ``max_edits``.
 
@@ -45,8 +59,13 @@ def within_edits(one: Column, other: Column, max_edits: int) -> Column:
     diagonal, and adds up the distance along the diagonal that ends in the last cell.
     """
     long_first = F.length(one) >= F.length(other)
-    a = F.split(F.when(long_first, one).otherwise(other), "")
-    b = F.split(F.when(long_first, other).otherwise(one), "")
+    letters = F.struct(F.split(F.when(long_first, one).otherwise(other), "").alias("long"),
+                       F.split(F.when(long_first, other).otherwise(one), "").alias("short"))
+    # A one-element transform names a value, so that it is computed once and not at every use.
+    return F.transform(F.array(letters), lambda both: _within(both["long"], both["short"], max_edits))[0]
+
+
+def _within(a: Column, b: Column, max_edits: int) -> Column:
     width = 2 * max_edits + 1
     full = (1 << width) - 1
     flip = lambda x: x.bitwiseXOR(F.lit(full))
@@ -82,30 +101,39 @@ def near_links(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """Links (``a``, ``b``) between different lines (``id``, ``line``) within ``max_edits`` edits."""
     length, line = F.length("line"), F.col("line")
     own = []
-    for shorter, segment, shift in probes(max_edits):
+    for shorter in range(max_edits + 1):
         of = length - shorter
-        begin, end = (F.floor(of * n / (max_edits + 1)).cast("int") for n in (segment, segment + 1))
-        key = F.xxhash64(F.lit(segment), of, F.substring(line, begin + 1 + shift, end - begin))
-        head = tail = F.lit(0)
-        if max_edits == 1:  # the one edit is in the other segment, and leaves its head or its tail as it was
-            start, size = (end, of - end) if segment == 0 else (F.lit(0), begin)
-            half = F.floor(size / 2).cast("int")
-            rest = size - half - 1
-            head = F.hash(F.substring(line, start + 1, half))
-            tail = F.hash(F.substring(line, start + size + shorter - rest + 1, rest))
-        own.append(F.struct(key.alias("key"), F.lit(shorter == 0 and shift == 0).alias("indexed"), head.alias("head"),
-                            tail.alias("tail")))
+        cut = lambda n, parts: F.floor(of * n / parts).cast("int")
+        left = right = F.lit(0).cast("long")
+        if max_edits == 1:
+            for n in range(PIECES):
+                piece = lambda shift: F.hash(F.substring(line, cut(n, PIECES) + 1 + shift, cut(n + 1, PIECES) - cut(n, PIECES)))
+                left = left.bitwiseOR(F.shiftleft(piece(0).cast("long").bitwiseAND(F.lit(255)), 8 * n))
+                right = right.bitwiseOR(F.shiftleft(piece(shorter).cast("long").bitwiseAND(F.lit(255)), 8 * n))
+        keys = [F.struct(F.xxhash64(F.lit(segment), of, F.substring(
+            line, cut(segment, max_edits + 1) + 1 + shift, cut(segment + 1, max_edits + 1) - cut(segment, max_edits + 1))).alias("key"),
+            F.lit(shorter == 0 and shift == 0).alias("indexed")) for less, segment, shift in probes(max_edits) if less == shorter]
+        own.append(F.struct(F.array(*keys).alias("keys"), left.alias("left"), right.alias("right")))
     # A line that stands in very many documents takes part once.
-    rows = publish(lines.select("id", F.explode(F.array(*own)).alias("at")).select("at.*", "id").distinct(), "segments")
+    rows = lines.select("id", F.explode(F.array(*own)).alias("at")).select("id", "at.left", "at.right", F.explode("at.keys").alias("k"))
+    rows = publish(rows.select("k.*", "id", "left", "right").distinct(), "segments")
     index, probe = rows.where("indexed").alias("i"), rows.alias("p")
-    met = index.join(probe, (F.col("i.key") == F.col("p.key")) & (F.col("i.id") != F.col("p.id")) & (
-        (F.col("i.head") == F.col("p.head")) | (F.col("i.tail") == F.col("p.tail"))))
+    # One edit leaves all pieces but one as they were: those before it from the left, those behind it from the right.
+    lefts, rights = (F.col(f"i.{side}").bitwiseXOR(F.col(f"p.{side}")) for side in ("left", "right"))
+    alike = F.lit(False)
+    for n in range(PIECES):
+        before, behind = (1 << 8 * n) - 1, -(1 << 8 * (n + 1)) if n + 1 < PIECES else 0
+        alike = alike | ((lefts.bitwiseAND(F.lit(before)) == 0) & (rights.bitwiseAND(F.lit(behind)) == 0))
+    met = index.join(probe, (F.col("i.key") == F.col("p.key")) & (F.col("i.id") != F.col("p.id")) & alike)
     pairs = publish(met.select(F.least("i.id", "p.id").alias("a"), F.greatest("i.id", "p.id").alias("b")).distinct(), "pairs")
     named = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    texts = publish(lines.join(named, "id").dropDuplicates(["id"]), "paired-lines")
-    both = pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("one")), "a").join(
-        texts.select(F.col("id").alias("b"), F.col("line").alias("other")), "b")
-    return both.where(within_edits(F.col("one"), F.col("other"), max_edits)).select("a", "b")
+    texts = publish(lines.join(named, "id").dropDuplicates(["id"]).withColumn("counts", letter_counts(F.col("line"))), "paired-lines")
+    one, other = (texts.select(F.col("id").alias(side), F.col("counts").alias(f"{side}_counts")) for side in ("a", "b"))
+    likely = pairs.join(one, "a").join(other, "b").where(
+        F.bit_count(F.col("a_counts").bitwiseXOR(F.col("b_counts"))) <= 2 * max_edits).select("a", "b")
+    one, other = (texts.select(F.col("id").alias(side), F.col("line").alias(f"{side}_line")) for side in ("a", "b"))
+    both = likely.join(one, "a").join(other, "b").repartition("a", "b")
+    return both.where(within_edits(F.col("a_line"), F.col("b_line"), max_edits)).select("a", "b")
 
 
 def repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_edits: int = MAX_EDITS) -> DataFrame:

@@ -77,23 +77,24 @@ def _read_value(raw: Column, shape_ok: Column, dtype: T.DataType) -> tuple[Colum
         value = F.when(low == "true", F.lit(True)).when(low == "false", F.lit(False))
     elif isinstance(dtype, (T.IntegerType, T.LongType)):
         num = F.when(s.rlike(_NUMBER), s.try_cast("decimal(38,9)"))
-        value = F.when(num == F.floor(num), num.try_cast(dtype.simpleString()))
+        whole = (num == F.floor(num)) & (s.try_cast("double") == F.floor(s.try_cast("double")))
+        value = F.when(whole, num.try_cast(dtype.simpleString()))
     else:
-        value = F.when(s.rlike(_NUMBER), s.try_cast(dtype.simpleString()))
+        value = F.when(s.rlike(_NUMBER) & (F.abs(s.try_cast("double")) < float("inf")), s.try_cast(dtype.simpleString()))
     bad = ~shape_ok | (~blank & value.isNull())
     return F.when(~blank, value), bad
 
 
+def _crawl_time(text: Column) -> Column:
+    """An instant; a date without a time of day is none."""
+    return F.when(F.length(F.trim(text)) > 10, parse_iso_instant(text))
+
+
 def _review_date(text: Column) -> Column:
     iso = F.regexp_replace(text, _DATE, "$1-$3-$4")
     return F.when(text.rlike(_DATE), F.try_to_date(iso, "yyyy-MM-dd"))
 
 
-def _variant_text(c: Column) -> Column:
-    """A JSON string as is, another non-null JSON value as its JSON text."""
-    return F.coalesce(F.try_variant_get(c, "$", "string"), F.when(~F.is_variant_null(c), F.to_json(c)))
-
-
 def _variant_string(c: Column) -> Column:
     return F.when(F.schema_of_variant(c) == "STRING", c.cast("string"))
 
@@ -117,15 +118,19 @@ def parse_review_lines(lines: DataFrame) -> DataFrame:
     df = df.where(has_text(F.col("text")))
     df = computed(df, "_v", jsonx.parse_json_exact(F.col("text")))
     v = F.col("_v")
-    fields = df.select("path", "line_no", F.inline(F.array(F.struct(
+    # Read with an all-string schema, numbers keep the digits that the line has (0.0, 50-digit ids).
+    spelled = T.StructType([T.StructField(n, T.StringType()) for n in LOADED_COLUMNS])
+    df = computed(df, "_s", F.from_json(F.col("text"), spelled))
+    fields = df.select("path", "line_no", "_s", F.inline(F.array(F.struct(
         jsonx.text_is_object(F.col("text"), v).alias("_obj"),
-        *[F.try_variant_get(v, f"$.{name}", "variant").alias(name) for name in LOADED_COLUMNS],
+        *[F.try_variant_get(v, f"$.{name}", "variant").alias(name) for name, t in REVIEW_FIELDS
+          if not isinstance(t, T.StringType)],
     ))))
     numeric = [n for n, t in REVIEW_FIELDS if not isinstance(t, (T.StringType, T.DateType, T.TimestampType))]
     texts = fields.select("path", "line_no", F.inline(F.array(F.struct(
         F.col("_obj"),
-        *[(_variant_string(F.col(n)) if isinstance(t, (T.DateType, T.TimestampType)) else _variant_text(F.col(n)))
-          .alias(n) for n, t in REVIEW_FIELDS],
+        *[(_variant_string(F.col(n)) if isinstance(t, (T.DateType, T.TimestampType))
+           else F.when(F.col("_obj"), F.col(f"_s.{n}"))).alias(n) for n, t in REVIEW_FIELDS],
         *[_scalar(F.col(n)).alias(f"_ok_{n}") for n in numeric],
     ))))
     cols: list[Column] = []
@@ -137,7 +142,7 @@ def parse_review_lines(lines: DataFrame) -> DataFrame:
         elif isinstance(dtype, T.DateType):
             cols.append(_review_date(c).alias(name))
         elif isinstance(dtype, T.TimestampType):
-            cols.append(parse_iso_instant(c).alias(name))
+            cols.append(_crawl_time(c).alias(name))
         else:
             value, bad = _read_value(c, F.col(f"_ok_{name}"), dtype)
             cols.append(value.alias(name))
@@ -178,7 +183,7 @@ def review_parse_dates(lines: DataFrame) -> DataFrame:
     ca = jsonx.get_string(v, "$.crawled_at")
     return df.select(
         "path", "line_no", rd.alias("review_date_text"), _review_date(rd).alias("review_date"),
-        ca.alias("crawled_at_text"), parse_iso_instant(ca).alias("crawled_at"),
+        ca.alias("crawled_at_text"), _crawl_time(ca).alias("crawled_at"),
     )
 
 

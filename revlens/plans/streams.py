@@ -15,21 +15,21 @@ from revlens.streaming.reviews import run_daily_stats_stream, run_document_strea
 
 
 def stage_outcomes_stream(spark: SparkSession, root: str) -> DataFrame:
-    return run_monitor(spark, root, Tables(spark, root).job_runs, outputs=frozenset()).outcomes()
+    return run_monitor(spark, root, Tables(spark, root).job_runs, finalize=True, outputs=frozenset()).outcomes()
 
 
 def job_status_stream(spark: SparkSession, root: str) -> DataFrame:
-    return run_monitor(spark, root, Tables(spark, root).job_runs, outputs=frozenset({"board"})).board()
+    return run_monitor(spark, root, Tables(spark, root).job_runs, finalize=True, outputs=frozenset({"board"})).board()
 
 
 def summary_await_stream(spark: SparkSession, root: str) -> DataFrame:
     runs = Tables(spark, root).job_runs
-    return run_monitor(spark, root, runs, outputs=frozenset({"summary"})).summary_outcomes()
+    return run_monitor(spark, root, runs, finalize=True, outputs=frozenset({"summary"})).summary_outcomes()
 
 
 def monitor_to_handoffs_stream(spark: SparkSession, root: str) -> DataFrame:
     runs = Tables(spark, root).job_runs
-    return run_monitor(spark, root, runs, outputs=frozenset({"handoffs"})).handoff_rows()
+    return run_monitor(spark, root, runs, finalize=True, outputs=frozenset({"handoffs"})).handoff_rows()
 
 
 def crawl_request_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -31,8 +31,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revlens.operators import control, handoffs
+from revlens.schemas import TABLE_SCHEMAS
 from revlens.session import scratch_path
-from revlens.streaming.sources import run_available, stream_table
+from revlens.streaming.sources import run_available, stream_table, table_files
 from revlens.streaming.versioned import FINAL_BATCH, BatchTable
 
 REPORTS = T.StructType([
@@ -42,7 +43,7 @@ REPORTS = T.StructType([
     T.StructField("offset", T.LongType()), T.StructField("text", T.StringType()),
     T.StructField("detail", T.StringType()), T.StructField("deadline", T.TimestampType()),
 ])
-CLOCK = T.StructType([T.StructField("max_received_at", T.TimestampType())])
+CLOCK = T.StructType([T.StructField("partition", T.IntegerType()), T.StructField("max_received_at", T.TimestampType())])
 QUARANTINE = T.StructType([
     T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
     T.StructField("received_at", T.TimestampType()), T.StructField("reason", T.StringType()),
@@ -106,8 +107,9 @@ class MonitorStream:
     """foreachBatch handler that keeps the monitor's state in ``work_dir``."""
 
     def __init__(self, spark: SparkSession, job_runs: DataFrame, work_dir: str,
-                 lateness_s: int = DEFAULT_LATENESS_S, outputs: frozenset[str] = ALL_OUTPUTS):
+                 lateness_s: int = DEFAULT_LATENESS_S, outputs: frozenset[str] = ALL_OUTPUTS, partitions: int = 1):
         self.outputs = outputs
+        self.partitions = partitions
         self.spark = spark
         self.job_runs = job_runs.select("job_id", "run_id", "started_at", "interval_start")
         self.work_dir = work_dir.rstrip("/")
@@ -126,10 +128,14 @@ class MonitorStream:
 
     # ------------------------------------------------------------- clock
     def _clock_us(self, before: int) -> int | None:
-        """The stream clock as of the batches below ``before`` (a running max
-        kept as a one-row snapshot)."""
-        c = self.t.clock.latest(before=before).agg(F.max(F.unix_micros("max_received_at"))).first()[0]
-        return None if c is None else c - self.lateness_s * _US
+        """The stream clock as of the batches below ``before``.
+
+        Each partition has its own newest time (kept as a snapshot of one row
+        each); the slowest sets the clock, and none is set before all
+        ``partitions`` have been seen, so a lagging one loses no reports.
+        """
+        c = self.t.clock.latest(before=before).agg(F.count("*"), F.min(F.unix_micros("max_received_at"))).first()
+        return None if c[0] < self.partitions or c[1] is None else c[1] - self.lateness_s * _US
 
     # ------------------------------------------------------------ ingest
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -143,8 +149,8 @@ class MonitorStream:
     def _ingest(self, decoded: DataFrame, batch_id: int) -> None:
         self.t.quarantine.write(control.quarantine_from_decoded(decoded), batch_id)
         seen = self.t.clock.latest(before=batch_id).unionByName(
-            decoded.agg(F.max("received_at").alias("max_received_at")))
-        self.t.clock.write(seen.agg(F.max("max_received_at").alias("max_received_at")), batch_id)
+            decoded.groupBy("partition").agg(F.max("received_at").alias("max_received_at")))
+        self.t.clock.write(seen.groupBy("partition").agg(F.max("max_received_at").alias("max_received_at")), batch_id)
         routed = control.route_reports(control.decisive(decoded), self.job_runs)
         new_reports = self._stage_reports(routed)
         summary_reports = control.readable_reports(decoded).where(
@@ -311,17 +317,26 @@ def _handoff_rows(runs: DataFrame) -> DataFrame:
 
 def run_monitor(spark: SparkSession, source_folder: str | None, job_runs: DataFrame, work_dir: str | None = None,
                 max_files: int | None = None, lateness_s: int = DEFAULT_LATENESS_S,
-                finalize: bool = True, stream: DataFrame | None = None,
-                outputs: frozenset[str] = ALL_OUTPUTS) -> MonitorStream:
+                finalize: bool = False, stream: DataFrame | None = None,
+                outputs: frozenset[str] = ALL_OUTPUTS, partitions: int | None = None) -> MonitorStream:
     """Run the monitor over everything available now.
 
     The source is the control table's files in ``source_folder``, or any
     streaming DataFrame with the Kafka columns (``stream``, e.g. from
     ``revlens.sources.kafka.control_topic_stream``).  Calling it again with
     the same ``work_dir`` resumes from the checkpoint.
+
+    ``partitions`` is the topic's number of partitions; by default those that
+    the table's files hold now, or 1 for a ``stream``.  ``finalize`` judges
+    what is still open as if every deadline had passed; ask for it only when
+    no more messages will come, since what it emits is final.
     """
+    if partitions is None and stream is None:
+        path, names = table_files(spark, source_folder, "control_messages")
+        partitions = (spark.read.schema(TABLE_SCHEMAS["control_messages"]).option("pathGlobFilter", names).parquet(path)
+                      .select("partition").distinct().count())
     work_dir = work_dir or scratch_path(spark, "monitor")
-    handler = MonitorStream(spark, job_runs, work_dir, lateness_s, outputs)
+    handler = MonitorStream(spark, job_runs, work_dir, lateness_s, outputs, partitions or 1)
     if stream is None:
         stream = stream_table(spark, source_folder, "control_messages", max_files)
     run_available(stream, handler, f"{work_dir}/checkpoint")

@@ -5,18 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from revlens.schemas import TABLE_SCHEMAS
+from revlens.sources.tables import table_path
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` as they appear in ``folder``.
+def table_files(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
+    """Where the files of table ``name`` lie, and the pattern of their names.
 
-    Files named ``<name>.parquet`` (or ``<name>*.parquet`` parts) are picked
-    up in arrival order; ``max_files`` bounds each micro-batch.
+    ``<folder>/<name>.parquet`` may be a folder of part files or one file.  If
+    there is neither, the files ``<name>-*.parquet`` that arrive in ``folder``
+    are the table.
     """
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        return folder, f"{name}-*.parquet"
+    return (table_path(folder, name), "*") if files.getFileStatus(path).isDirectory() else (folder, f"{name}.parquet")
+
+
+def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
+    """Stream the Parquet files of table ``name`` in arrival order; ``max_files`` bounds each micro-batch."""
+    path, names = table_files(spark, folder, name)
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("pathGlobFilter", names)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def run_available(stream: DataFrame, fn, checkpoint: str) -> None:

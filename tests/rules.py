@@ -20,17 +20,6 @@ POS, NEG, NEU = "긍정", "부정", "중립"
 ISO = re.compile(r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?)?(Z|[+-]\d{2}:?\d{2})?$")
 
 
-class _Dup(ValueError):
-    pass
-
-
-def _no_dups(pairs):
-    keys = [k for k, _ in pairs]
-    if len(keys) != len(set(keys)):
-        raise _Dup("duplicate key")
-    return dict(pairs)
-
-
 def _no_const(name):
     raise ValueError(name)
 
@@ -39,11 +28,11 @@ _MISSING = object()
 
 
 def loads(text):
-    """Exactly one JSON value, or _MISSING (duplicate keys and NaN refused)."""
+    """Exactly one JSON value, or _MISSING (NaN refused)."""
     if text is None:
         return _MISSING
     try:
-        return json.loads(text, object_pairs_hook=_no_dups, parse_constant=_no_const)
+        return json.loads(text, parse_constant=_no_const)
     except (ValueError, RecursionError):
         return _MISSING
 
@@ -339,7 +328,7 @@ def parse_line(value: bytes):
         elif name == "review_date":
             out[name] = review_date(x)
         elif name == "crawled_at":
-            out[name] = parse_iso(x) if isinstance(x, str) else None
+            out[name] = parse_iso(x) if isinstance(x, str) and len(x.strip()) > 10 else None
         else:
             t = _json_text(x)
             out[name] = t if t is not None and t.strip(BLANK) else None

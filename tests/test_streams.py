@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from revlens.operators import control, ingest, stats
 from revlens.operators import requests as rq
 from revlens.sources.tables import Tables
+from revlens.schemas import TABLE_SCHEMAS
 from revlens.streaming.monitor import run_monitor
 from revlens.streaming.requests import run_request_stream
 from revlens.streaming.reviews import run_daily_stats_stream, run_document_stream, run_review_ingest
@@ -125,3 +126,33 @@ def test_review_streams_equal_batch(spark, root):
                                                           m["positive_reviews"].alias("pos"))))).alias("e"))
     assert docs.count() == expect.count()
     assert _same(flat(docs), flat(expect), ["job_id", "e"])
+
+
+def test_stream_reads_a_folder_of_part_files_and_no_sibling(spark, data_dir, tmp_path):
+    from revlens.streaming.requests import run_request_stream
+
+    table = spark.read.parquet(f"{data_dir}/sf0.01/crawl_requests.parquet")
+    table.repartition(3).write.parquet(f"{tmp_path}/crawl_requests.parquet")
+    table.write.parquet(f"{tmp_path}/crawl_requests_old.parquet")
+    assert run_request_stream(spark, str(tmp_path)).result().count() == \
+        run_request_stream(spark, f"{data_dir}/sf0.01").result().count() > 0
+
+
+def test_monitor_waits_for_a_lagging_partition(spark, data_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from revlens.operators import control
+
+    messages = spark.read.parquet(f"{data_dir}/sf0.01/control_messages.parquet").withColumn(
+        "partition", (F.col("offset") % 2).cast("int")).toPandas()
+    messages["timestamp"] = messages["timestamp"].astype("datetime64[us]")
+    for n in (0, 1):  # the second partition arrives after the whole of the first
+        path = f"{tmp_path}/control_messages-{n}.parquet"
+        messages[messages.partition == n].to_parquet(path, index=False)
+        os.utime(path, (1_700_000_000 + n, 1_700_000_000 + n))
+    runs = spark.read.parquet(f"{data_dir}/sf0.01/job_runs.parquet")
+    got = run_monitor(spark, str(tmp_path), runs, max_files=1, finalize=True, outputs=frozenset()).outcomes()
+    table = spark.read.schema(TABLE_SCHEMAS["control_messages"]).parquet(str(tmp_path))
+    want = control.stage_outcomes(runs, table)
+    key = lambda df: sorted((r.job_id, r.run_id, r.step, r.outcome) for r in df.collect())
+    assert key(got) == key(want)

@@ -109,7 +109,9 @@ def near_links(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
             for n in range(PIECES):
                 piece = lambda shift: F.hash(F.substring(line, cut(n, PIECES) + 1 + shift, cut(n + 1, PIECES) - cut(n, PIECES)))
                 left = left.bitwiseOR(F.shiftleft(piece(0).cast("long").bitwiseAND(F.lit(255)), 8 * n))
-                right = right.bitwiseOR(F.shiftleft(piece(shorter).cast("long").bitwiseAND(F.lit(255)), 8 * n))
+                if shorter:
+                    right = right.bitwiseOR(F.shiftleft(piece(shorter).cast("long").bitwiseAND(F.lit(255)), 8 * n))
+            right = right if shorter else left
         keys = [F.struct(F.xxhash64(F.lit(segment), of, F.substring(
             line, cut(segment, max_edits + 1) + 1 + shift, cut(segment + 1, max_edits + 1) - cut(segment, max_edits + 1))).alias("key"),
             F.lit(shorter == 0 and shift == 0).alias("indexed")) for less, segment, shift in probes(max_edits) if less == shorter]

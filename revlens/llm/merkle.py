@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from itertools import chain
 from zlib import crc32
 
 import pyarrow as pa
@@ -92,10 +93,11 @@ def fingerprint_versions(df: DataFrame, id_col: str = "doc_id", text_col: str =
         for batch in batches:
             for first in range(0, batch.num_rows, 256):
                 part = batch.slice(first, 256)
-                own = [fingerprint(t.as_py()) for t in part.column(1)]
+                sides = [column.to_pylist() for column in part.columns[1:]]
+                known = {text: fingerprint(text) for text in set(chain.from_iterable(sides))}
+                own, *rest = [[known[text] for text in side] for side in sides]
                 columns = [part.column(0), pa.array(own, pa.string())]
-                for i in range(len(others)):
-                    other = [fingerprint(t.as_py()) for t in part.column(i + 2)]
+                for other in rest:
                     columns += [pa.array(other, pa.string()), pa.array(map(likeness, own, other), pa.float64())]
                 yield pa.RecordBatch.from_arrays(columns, names)
 

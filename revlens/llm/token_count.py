@@ -5,6 +5,9 @@ encoded in chunks that overlap.  Two chunks are joined at a place inside the
 overlap where both have a token starting and which no token can span whatever
 surrounds it: white space behind a character that is none.  If an overlap has
 no such place it is widened, up to the whole text.
+
+Other texts are cut into the pieces that no token spans, mostly words; a worker
+has each distinct piece encoded once and adds up the counts.
 """
 
 from __future__ import annotations
@@ -14,13 +17,20 @@ from bisect import bisect_left
 from collections.abc import Callable
 from functools import lru_cache
 
+import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from revlens.llm.texts import documents_of, map_texts
+from revlens.llm.word_bpe import LATIN_END
 
 CHUNK_CHARS = 50_000
 OVERLAP_CHARS = 400
+#: How byte-level vocabularies cut a text before they merge.
+PIECES = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
+          r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
+#: Pieces whose counts a worker keeps for later texts.
+KEPT_PIECES = 800_000
 
 
 def count_in_chunks(text: str, starts_of: Callable[[str], list[int]], chunk: int = CHUNK_CHARS,
@@ -45,13 +55,40 @@ def count_in_chunks(text: str, starts_of: Callable[[str], list[int]], chunk: int
     return total + len(starts) - bisect_left(starts, counted)
 
 
+class TokenCounter(dict):
+    """Counts the tokens of texts; as a dictionary, holds those of the pieces seen so far."""
+
+    def __init__(self, definition: str):
+        super().__init__()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker per core already
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.pieces = regex.compile(PIECES)
+
+    def __missing__(self, piece: str) -> int:
+        n = self[piece] = len(self.starts(piece))
+        return n
+
+    def starts(self, text: str) -> list[int]:
+        return [start for start, _ in self.tokenizer.encode(text, add_special_tokens=False).offsets]
+
+    def count(self, text: str) -> int:
+        if len(text) > CHUNK_CHARS:
+            return count_in_chunks(text, self.starts)
+        # What counts as a letter elsewhere depends on the Unicode tables that the library has.
+        if any(s in text for s in self.special) or not (text.isascii() or max(text) < LATIN_END):
+            return len(self.starts(text))
+        if len(self) > KEPT_PIECES:
+            self.clear()
+        return sum(map(self.__getitem__, self.pieces.findall(text)))
+
+
 @lru_cache(maxsize=1)
-def tokenizer_of(definition: str) -> Tokenizer:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker per core already
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
+def counter_of(definition: str) -> TokenCounter:
+    """A worker's counter, kept with all that it has seen."""
+    return TokenCounter(definition)
 
 
 def count_tokens(df: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -65,11 +102,7 @@ def count_tokens(df: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col
         definition = df.sparkSession.sparkContext.broadcast(file.read())
 
     def work(texts: list[str]) -> dict[str, list]:
-        encoder = tokenizer_of(definition.value)
-        starts_of = lambda part: [a for a, _ in encoder.encode(part, add_special_tokens=False).offsets]
-        short = [t for t in texts if len(t) <= CHUNK_CHARS]
-        counts = iter([len(e) for e in encoder.encode_batch_fast(short, add_special_tokens=False)])
-        return {"n_bytes": [len(t.encode()) for t in texts],
-                "n_tokens": [next(counts) if len(t) <= CHUNK_CHARS else count_in_chunks(t, starts_of) for t in texts]}
+        count = counter_of(definition.value).count
+        return {"n_bytes": [len(t.encode()) for t in texts], "n_tokens": [count(t) for t in texts]}
 
     return map_texts(documents_of(df, id_col, text_col), "n_bytes long, n_tokens long", work, 300_000)

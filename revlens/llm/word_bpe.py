@@ -4,9 +4,9 @@ Each distinct word is encoded once per group of texts.  Sorted, those words
 are a trie in depth-first order: a word starts where the prefix that it
 shares with the word before it ends.  For every prefix the encoder knows its
 tokens; a longer prefix ends in the one token that fits behind the tokens of
-what precedes it.  A token fits if merging the characters of the two
-neighbours by rank gives exactly these two again, which is looked up once per
-pair.  So no word repeats the work of a prefix that another one had.
+what precedes it.  A token fits if no merge crosses the border between the two
+neighbours, which is found by undoing their merges from the last to the first.
+So no word repeats the work of a prefix that another one had.
 """
 
 from __future__ import annotations
@@ -14,11 +14,14 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
+from array import array
 from functools import lru_cache
 from itertools import chain
 from os.path import commonprefix
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
@@ -31,7 +34,9 @@ PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+"
 #: Below this letter all versions of Unicode cut and lower-case alike.
 LATIN_END = "\u0250"
 #: Words whose encodings a worker keeps for later texts.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 800_000
+#: Stands for the merge of a single character, which has none.
+LETTER = (-1, "", "")
 
 
 def _byte_letters() -> dict[int, str]:
@@ -54,8 +59,10 @@ class WordEncoder:
         self.longest = max(len(t.removesuffix(WORD_END)) for t in self.ids)
         self.letters = _byte_letters()
         self.pieces = regex.compile(PIECES)
-        self.fitting: dict[tuple[str, str], bool] = {}
-        self.known: dict[str, tuple[tuple[int, ...], str]] = {}
+        self.made = {left + right: (rank, left, right) for (left, right), rank in self.ranks.items()}
+        self.whole: dict[str, bool] = {}
+        self.tokens = pa.array([t for t, _ in sorted((self.ids | self.special).items(), key=lambda entry: entry[1])])
+        self.forget()
         self.splitter = Tokenizer.from_str(definition)
         self.bytes = {letter: b for b, letter in self.letters.items()}
 
@@ -82,26 +89,56 @@ class WordEncoder:
             symbols = [*symbols[:at], symbols[at] + symbols[at + 1], *symbols[at + 2:]]
         return symbols
 
-    def fits(self, before: str, token: str) -> bool:
-        """Whether ``token`` stays a token behind ``before`` (empty: at the start of a word)."""
-        key = (before, token)
-        if key not in self.fitting:
-            if len(self.fitting) > 2_000_000:
-                self.fitting.clear()
+    def is_whole(self, token: str) -> bool:
+        """Whether the characters of ``token``, alone, merge into it."""
+        if token not in self.whole:
             own = [*token.removesuffix(WORD_END)]
             if token.endswith(WORD_END):
                 own[-1] += WORD_END
-            self.fitting[key] = self.merged([*before, *own]) == ([before] if before else []) + [token]
-        return self.fitting[key]
+            self.whole[token] = self.merged(own) == [token]
+        return self.whole[token]
+
+    def fits(self, before: str, token: str) -> bool:
+        """Whether ``before`` and ``token`` stay two tokens side by side.
+
+        Goes back from both to their characters, last merge first (of equal
+        ones the right, as the left was first).  What meets at the border must
+        not merge by a rank below that of the merge just undone.
+        """
+        made, left, right, until = self.made, before, token, len(self.ranks)
+        left_made, right_made = made.get(left, LETTER), made.get(right, LETTER)
+        while self.ranks.get((left, right), until) >= until:
+            if left_made[0] > right_made[0]:
+                until, _, left = left_made
+                left_made = made.get(left, LETTER)
+            elif right_made[0] >= 0:
+                until, right = right_made[0] + 1, right_made[1]
+                right_made = made.get(right, LETTER)
+            else:
+                return True
+        return False
 
     def last_token(self, word: str, end: int, prefixes: list[tuple[str, ...]], mark: str = "") -> tuple[str, ...]:
         """Tokens of ``word[:end]`` from those of its shorter prefixes."""
         for start in range(max(0, end - self.longest), end):
             token = word[start:end] + mark
-            if token in self.ids and self.fits(prefixes[start][-1] if start else "", token):
+            if token in self.ids and self.is_whole(token) and (not start or self.fits(prefixes[start][-1], token)):
                 return (*prefixes[start], token)
         raise ValueError(f"no encoding for {word[:end]!r}")
 
+    def forget(self) -> None:
+        """Start with the special tokens alone."""
+        self.known: dict[str, int] = {}  # the place of each word in the lists below
+        self.flat = array("i")  # the token ids of all known words, one after the other
+        self.ends = array("q", [0])
+        for token, n in self.special.items():
+            self.keep(token, [n])
+
+    def keep(self, word: str, ids: list[int]) -> None:
+        self.known[word] = len(self.known)
+        self.flat.extend(ids)
+        self.ends.append(len(self.flat))
+
     def learn(self, words: set[str]) -> None:
         """Encode ``words`` in depth-first order of their trie."""
         spelled = sorted((("".join(map(self.letters.__getitem__, w.encode())) if not (w.isascii() and w.isprintable()) else w), w)
@@ -113,21 +150,23 @@ class WordEncoder:
             for end in range(shared + 1, len(letters)):
                 prefixes.append(self.last_token(letters, end, prefixes))
             tokens = self.last_token(letters, len(letters), prefixes, WORD_END)
-            self.known[word] = tuple(self.ids[t] for t in tokens), " ".join(tokens)
+            self.keep(word, [self.ids[t] for t in tokens])
             before = letters
 
-    def encode(self, texts: list[str]) -> list[tuple[list[int], str]]:
+    def encode(self, texts: list[str]) -> tuple[pa.ListArray, pa.Array]:
         """Token ids and decoded text of each text."""
         split = [self.words(t) for t in texts]
         if len(self.known) > KEPT_WORDS:
-            self.known.clear()
-        self.known |= {t: ((n,), t) for t, n in self.special.items()}
+            self.forget()
         self.learn(set(chain.from_iterable(split)) - self.known.keys())
-        out = []
-        for words in split:
-            entries = [self.known[w] for w in words]
-            out.append(([*chain.from_iterable(e[0] for e in entries)], " ".join(e[1] for e in entries)))
-        return out
+        flat, ends = np.array(self.flat), np.array(self.ends)
+        places = np.fromiter(map(self.known.__getitem__, chain.from_iterable(split)), np.int64, sum(map(len, split)))
+        sizes = (ends[1:] - ends[:-1])[places]
+        done = np.concatenate([[0], np.cumsum(sizes)])  # tokens before each word
+        ids = pa.array(flat[np.repeat(ends[places] - done[:-1], sizes) + np.arange(done[-1])])
+        borders = pa.array(done[np.cumsum([0, *map(len, split)])].astype(np.int32))
+        return (pa.ListArray.from_arrays(borders, ids),
+                pc.binary_join(pa.ListArray.from_arrays(borders, self.tokens.take(ids)), " "))
 
 
 @lru_cache(maxsize=1)
@@ -148,11 +187,6 @@ def encode_words(df: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col
         definition = df.sparkSession.sparkContext.broadcast(file.read())
 
     def work(texts: list[str]) -> dict[str, list]:
-        encoded = encoder_of(definition.value).encode(texts)
-        ends = [0]
-        for ids, _ in encoded:
-            ends.append(ends[-1] + len(ids))
-        flat = pa.array(chain.from_iterable(ids for ids, _ in encoded), pa.int32())
-        return {"ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat), "decoded": [d for _, d in encoded]}
+        return dict(zip(("ids", "decoded"), encoder_of(definition.value).encode(texts)))
 
     return map_texts(documents_of(df, id_col, text_col), "ids array<int>, decoded string", work, 2_000_000)

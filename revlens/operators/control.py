@@ -5,12 +5,11 @@ aggregation, and later summary) as JSON messages on a control topic.  These
 operators decide, for every started job run and stage at once, whether the
 stage finished, failed or timed out.
 
-Plan shape: the topic is decoded once, routed to job runs by an equi-join on
-``job_id`` (job runs are small; adaptive execution broadcasts them when the
-runtime size allows), and the winning message per job stage is picked with a
-``min(struct(...))`` aggregate.  That aggregate combines map-side, so a job
-that owns a third of all messages still ships only one row per partition
-into the shuffle.
+Plan shape: the topic is decoded once and routed to job runs by an equi-join on
+``job_id`` and a share of the topic, so that the reports of one busy job are
+joined in many tasks.  The winning message per job stage is picked with a
+``min(struct(...))`` aggregate, first within each share and then over all, so a
+job that owns a third of all messages ships only one row per share.
 """
 
 from __future__ import annotations
@@ -43,6 +42,8 @@ DONE = "done"
 GRACE_S = 300
 RETRY_DELAY_S = 300
 PREVIEW_CHARS = 1000
+# Shares that the reports of every job are split into when they meet its runs.
+JOB_SHARES = 16
 
 _MICROS = 1_000_000
 
@@ -162,10 +163,15 @@ def expected_stages(job_runs: DataFrame, limits: dict[str, int] | None = None) -
 
 
 def route_reports(decoded: DataFrame, job_runs: DataFrame, steps: tuple[str, ...] = STAGES) -> DataFrame:
-    """Stage reports joined to the job runs they address (exact job_id and step)."""
-    reports = readable_reports(decoded).where(F.col("step").isin(*steps))
-    runs = job_runs.select("job_id", "run_id", "started_at", "interval_start")
-    return reports.join(runs, "job_id")
+    """Stage reports joined to the job runs they address (exact job_id and step).
+
+    Each report belongs to one share of its job, and each run meets all shares.
+    """
+    share = F.pmod(F.xxhash64("partition", "offset"), F.lit(JOB_SHARES)).cast("int")
+    reports = readable_reports(decoded).where(F.col("step").isin(*steps)).withColumn("_share", share)
+    runs = job_runs.select("job_id", "run_id", "started_at", "interval_start",
+                           F.explode(F.sequence(F.lit(0), F.lit(JOB_SHARES - 1))).alias("_share"))
+    return reports.join(runs, ["job_id", "_share"]).drop("_share")
 
 
 def control_match_expected(job_runs: DataFrame, messages: DataFrame) -> DataFrame:
@@ -329,14 +335,15 @@ def stage_outcome_summary(job_runs: DataFrame, messages: DataFrame) -> DataFrame
 
 
 def stage_latency_quantiles_approx(job_runs: DataFrame, messages: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Approximate median and p95 of seconds from job start to a decided outcome."""
-    o = stage_outcomes_full(job_runs, messages).where(F.col("outcome").isin("done", "failed"))
-    lat = seconds_between(F.col("decided_at"), F.col("started_at"))
-    return o.groupBy("step").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(lat, 0.5, accuracy).alias("p50"),
-        F.percentile_approx(lat, 0.95, accuracy).alias("p95"),
-    )
+    """Approximate median and p95 of seconds from job start to a decided outcome.
+
+    A step that no run has decided has ``n`` 0 and null quantiles.
+    """
+    decided = F.col("outcome").isin("done", "failed")
+    lat = F.when(decided, seconds_between(F.col("decided_at"), F.col("started_at")))
+    per_step = stage_outcomes_full(job_runs, messages).groupBy("step").agg(
+        F.count(F.when(decided, 1)).alias("n"), F.percentile_approx(lat, [0.5, 0.95], accuracy).alias("_q"))
+    return per_step.select("step", "n", F.get("_q", F.lit(0)).alias("p50"), F.get("_q", F.lit(1)).alias("p95"))
 
 
 def stage_timing(job_runs: DataFrame, messages: DataFrame) -> DataFrame:

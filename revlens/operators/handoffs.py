@@ -17,6 +17,7 @@ from revlens.functions.plan import computed
 from revlens.functions.timefmt import date_key, iso_text, iso_wall_date_key, parse_iso_instant, seoul_iso, \
     utc_iso_naive
 from revlens.operators import control
+from revlens.operators.ingest import LANDING_PREFIX
 from revlens.operators.landing import load_guard_for
 
 # Names and markers carried in hand-off records, as the workflows expect them.
@@ -137,11 +138,11 @@ def load_run_resolve(triggers: DataFrame) -> DataFrame:
     )
 
 
-def load_guard(triggers: DataFrame, files: DataFrame) -> DataFrame:
+def load_guard(triggers: DataFrame, files: DataFrame, prefix: str = LANDING_PREFIX) -> DataFrame:
     """Whether each load run's delete-and-load may run: a non-empty data file
     exists directly in its day folder."""
     runs = run_date_key(triggers)
-    return load_guard_for(runs, files).select("run_id", "run_date", "load", "n_files")
+    return load_guard_for(runs, files, prefix).select("run_id", "run_date", "load", "n_files")
 
 
 # -------------------------------------------------------- summary workflow

@@ -13,6 +13,8 @@ the number of executors, and the parse runs once per line.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,7 +46,7 @@ def folder_of(path: Column) -> Column:
 
 def in_day_folder(path: Column, prefix: str = LANDING_PREFIX, day: Column | str | None = None) -> Column:
     """True when ``path`` lies directly in ``<prefix>/<YYYYMMDD>/`` (or that day)."""
-    direct = path.rlike("^" + prefix.rstrip("/") + r"/\d{8}/[^/]+$")
+    direct = path.rlike("^" + re.escape(prefix.rstrip("/")) + r"/\d{8}/[^/]+$")
     if day is None:
         return direct
     day_col = F.lit(day) if isinstance(day, str) else day
@@ -190,7 +192,10 @@ def review_parse_dates(lines: DataFrame) -> DataFrame:
 def raw_file_job_id(lines: DataFrame) -> DataFrame:
     """Each file labelled with the job_id of its first line ('unknown' when the
     line is not a JSON object or lacks the key)."""
-    first = lines.groupBy("path").agg(F.min_by("value", "line_no").alias("value"))
+    # Line numbers alone are compared first, so only one line of each file is shuffled.
+    at = lines.groupBy("path").agg(F.min("line_no").alias("first_no")).withColumnRenamed("path", "of_path")
+    first = lines.join(at, F.col("path").eqNullSafe(F.col("of_path")) & F.col("line_no").eqNullSafe(F.col("first_no")))
+    first = first.groupBy("path").agg(F.min("value").alias("value"))
     first = computed(first, "text", decode_utf8(F.col("value")))
     first = computed(first, "_v", jsonx.parse_json_exact(F.col("text")))
     vv = F.col("_v")

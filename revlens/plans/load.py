@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,9 +53,9 @@ def landing_day_report(spark: SparkSession, root: str) -> DataFrame:
     return landing.landing_day_report(Tables(spark, root).landing_files)
 
 
-def load_guard(spark: SparkSession, root: str) -> DataFrame:
+def load_guard(spark: SparkSession, root: str, prefix: str = ingest.LANDING_PREFIX) -> DataFrame:
     t = Tables(spark, root)
-    return handoffs.load_guard(t.run_triggers, t.landing_files)
+    return handoffs.load_guard(t.run_triggers, t.landing_files, prefix)
 
 
 def run_date_key(spark: SparkSession, root: str) -> DataFrame:
@@ -127,9 +129,11 @@ class LoadReport:
 
 def load_days(spark: SparkSession, reviews: DataFrame, files: DataFrame, lines: DataFrame,
               run_dates: list[str], key_column: str = "yyyymmdd",
-              max_errors: int = ingest.MAX_ERRORS) -> tuple[DataFrame, LoadReport]:
+              max_errors: int = ingest.MAX_ERRORS, prefix: str = ingest.LANDING_PREFIX) -> tuple[DataFrame, LoadReport]:
     """Load landing days into the review table; returns the new table snapshot.
 
+    ``prefix`` is the folder or bucket path that holds the day folders.
+
     Per day: the day's ``.json.gz`` files are selected; without a non-empty
     one nothing happens.  The selected lines are parsed once into a staging
     snapshot; rejected lines go to a quarantine snapshot; a day with
@@ -141,7 +145,7 @@ def load_days(spark: SparkSession, reviews: DataFrame, files: DataFrame, lines:
     """
     report = LoadReport(run_dates=list(dict.fromkeys(run_dates)))
     days = spark.createDataFrame([(d,) for d in report.run_dates], "run_date string")
-    guard = landing.load_guard_for(days, files).where("load").select("run_date").collect()
+    guard = landing.load_guard_for(days, files, prefix).where("load").select("run_date").collect()
     loadable_set = {r.run_date for r in guard}
     loadable = [d for d in report.run_dates if d in loadable_set]
     report.skipped_empty = [d for d in report.run_dates if d not in loadable]
@@ -149,9 +153,11 @@ def load_days(spark: SparkSession, reviews: DataFrame, files: DataFrame, lines:
         return reviews, report
 
     p = F.col("path")
-    selected = files.where(ingest.in_day_folder(p) & ingest.is_data_file(p)
+    selected = files.where(ingest.in_day_folder(p, prefix) & ingest.is_data_file(p)
                            & ingest.folder_of(p).isin(*loadable)).select("path")
-    day_lines = lines.join(selected, "path", "left_semi")
+    # The beginnings of the paths reach the scan, which then skips the other days.
+    in_days = reduce(or_, (p.startswith(f"{prefix.rstrip('/')}/{d}/") for d in loadable))
+    day_lines = lines.where(in_days).join(selected, "path", "left_semi")
     staged_path = write_snapshot(ingest.parse_review_lines(day_lines), "staged-lines")
     staged = spark.read.parquet(staged_path)
 
@@ -181,10 +187,11 @@ def load_days(spark: SparkSession, reviews: DataFrame, files: DataFrame, lines:
     return read_snapshot(spark, report.table_path, REVIEW), report
 
 
-def review_day_load(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
+def review_day_load(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE,
+                    prefix: str = ingest.LANDING_PREFIX) -> DataFrame:
     """Load one run date's landing folder, replacing that day (by yyyymmdd)."""
     t = Tables(spark, root)
-    df, report = load_days(spark, t.reviews, t.landing_files, t.review_lines, [run_date])
+    df, report = load_days(spark, t.reviews, t.landing_files, t.review_lines, [run_date], prefix=prefix)
     log.info("day load report: %s", report)
     return df
 
@@ -221,14 +228,14 @@ def refresh_documents(stored: DataFrame, reviews: DataFrame, as_of: Column | Non
     return read_snapshot(spark, path, JOB_STATS_DOC), report
 
 
-def job_stats_refresh(spark: SparkSession, root: str) -> DataFrame:
+def job_stats_refresh(spark: SparkSession, root: str, as_of: Column | None = None) -> DataFrame:
+    """Refresh every job's document; ``as_of`` is the time they carry (default: now)."""
     t = Tables(spark, root)
-    return refresh_documents(t.job_stats_docs, t.reviews)[0]
+    return refresh_documents(t.job_stats_docs, t.reviews, as_of)[0]
 
 
 def job_stats_upsert(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return refresh_documents(t.job_stats_docs, t.reviews)[0]
+    return job_stats_refresh(spark, root)
 
 
 def load_and_refresh(spark: SparkSession, root: str) -> DataFrame:

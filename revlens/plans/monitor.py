@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
@@ -113,9 +113,9 @@ def job_release_handoffs(spark: SparkSession, root: str) -> DataFrame:
     return load.unionByName(summary)
 
 
-def summary_request_outbox(spark: SparkSession, root: str) -> DataFrame:
+def summary_request_outbox(spark: SparkSession, root: str, as_of: Column | None = None) -> DataFrame:
     """Append one request per released run to the summary request outbox."""
-    return publish(handoffs.summary_request_outbox(*_runs_and_messages(spark, root)), "summary-requests")
+    return publish(handoffs.summary_request_outbox(*_runs_and_messages(spark, root), as_of), "summary-requests")
 
 
 def failure_alerts(spark: SparkSession, root: str) -> DataFrame:
@@ -141,5 +141,5 @@ def summary_trigger_build(spark: SparkSession, root: str) -> DataFrame:
     return handoffs.summary_trigger_build(_t(spark, root).job_runs)
 
 
-def summary_request_build(spark: SparkSession, root: str) -> DataFrame:
-    return handoffs.summary_requests_for_runs(_t(spark, root).job_runs)
+def summary_request_build(spark: SparkSession, root: str, as_of: Column | None = None) -> DataFrame:
+    return handoffs.summary_requests_for_runs(_t(spark, root).job_runs, as_of)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators import analytics, ingest, stats, tableread
@@ -36,8 +36,8 @@ def review_stats_ordered(spark: SparkSession, root: str) -> DataFrame:
     return stats.review_stats_ordered(_reviews(spark, root))
 
 
-def job_stats_document(spark: SparkSession, root: str) -> DataFrame:
-    return stats.job_stats_document(_reviews(spark, root))
+def job_stats_document(spark: SparkSession, root: str, as_of: Column | None = None) -> DataFrame:
+    return stats.job_stats_document(_reviews(spark, root), as_of)
 
 
 def review_count_by_job(spark: SparkSession, root: str) -> DataFrame:

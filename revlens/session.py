@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,17 +35,16 @@ def build_session(master: str | None = None, app_name: str = "revlens",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, or else the session's checkpoint folder.
 
-    On a cluster this must be a shared file system (HDFS, S3, ...); the
-    library never picks a machine-local folder on its own.  Only when the
-    setting is absent (local runs, tests) is a fresh folder under the
-    system temporary directory created and recorded in the session.
+    On a cluster this must be a shared file system (HDFS, S3, ...), so a
+    session there without either is refused.  Only a local session gets a
+    fresh temporary folder, recorded in its settings.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        import tempfile
-
+        if spark.sparkContext.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="revlens-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():

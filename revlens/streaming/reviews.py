@@ -36,10 +36,6 @@ GRAIN_STATS = T.StructType([
 ])
 
 
-def _day_lines(lines: DataFrame) -> DataFrame:
-    return ingest.day_lines(lines)
-
-
 # ------------------------------------------------------------ ingestion
 
 class IngestHandler:
@@ -58,10 +54,10 @@ class IngestHandler:
 
 
 def run_review_ingest(spark: SparkSession, source_folder: str, work_dir: str | None = None,
-                      max_files: int | None = None) -> IngestHandler:
+                      max_files: int | None = None, prefix: str = ingest.LANDING_PREFIX) -> IngestHandler:
     work_dir = work_dir or scratch_path(spark, "review-ingest")
     handler = IngestHandler(spark, work_dir)
-    stream = _day_lines(stream_table(spark, source_folder, "review_lines", max_files))
+    stream = ingest.day_lines(stream_table(spark, source_folder, "review_lines", max_files), prefix)
     run_available(stream, handler, f"{work_dir}/checkpoint")
     return handler
 
@@ -139,10 +135,11 @@ class DocumentUpsert:
 
 
 def run_document_stream(spark: SparkSession, source_folder: str, stored_docs: DataFrame,
-                        work_dir: str | None = None, max_files: int | None = None) -> DocumentUpsert:
+                        work_dir: str | None = None, max_files: int | None = None,
+                        prefix: str = ingest.LANDING_PREFIX) -> DocumentUpsert:
     """Job documents kept current while landing lines stream in."""
     work_dir = work_dir or scratch_path(spark, "doc-stream")
-    lines = _day_lines(stream_table(spark, source_folder, "review_lines", max_files))
+    lines = ingest.day_lines(stream_table(spark, source_folder, "review_lines", max_files), prefix)
     accepted = ingest.parse_review_lines(lines).where(F.col("reason").isNull()).select(*REVIEW_COLUMNS)
     grain_stats = stats.both_grain_stats(accepted)
     handler = DocumentUpsert(spark, work_dir, stored_docs)

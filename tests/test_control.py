@@ -319,3 +319,15 @@ def test_latency_quantiles_within_rank_tolerance(tables):
             exact = math.ceil(q * len(lat))
             ranks = [i + 1 for i, x in enumerate(lat) if abs(x - g[col]) < 1e-9]
             assert ranks and min(abs(rk - exact) for rk in ranks) <= 0.01 * len(lat) + 1e-9
+
+
+def test_busy_job_is_combined_before_its_shuffle(spark, data_dir):
+    t = Tables(spark, table_dirs(data_dir)[-1])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = control.stage_first_outcome(t.job_runs, t.control_messages)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    final, between, partial = plan.partition("partial_min")[0], "Exchange hashpartitioning(job_id", "partial_min"
+    assert partial in plan and between in final

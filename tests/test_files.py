@@ -8,7 +8,9 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from revlens.operators import ingest, landing
+from revlens.plans import load
 from revlens.sources.landing import list_objects, read_lines
+from revlens.sources.tables import Tables
 from tests.conftest import table_dirs
 from tests.helpers import rows
 
@@ -51,3 +53,16 @@ def test_listing(spark, data_dir):
     inv = landing.raw_file_inventory(listed.select(
         F.regexp_replace("path", "^" + base, "").alias("path"), "size", "last_modified", "load_date"))
     assert inv.where("is_data").count() == sum(1 for n in names if n.endswith(".json.gz"))
+
+
+def test_day_loads_from_any_landing_root(spark, data_dir):
+    root = table_dirs(data_dir)[-1]
+    t = Tables(spark, root)
+    base, _ = _write_folder(root)
+    prefix = f"{base}/landing/review-rows"
+    day = t.landing_files.where("path like '%.json.gz' and size > 0 and load_date is not null").agg(F.min("load_date")).first()[0]
+    files, lines = list_objects(spark, base), read_lines(spark, f"{prefix}/*/*")
+    got, report = load.load_days(spark, t.reviews, files, lines, [day], prefix=prefix)
+    want, _ = load.load_days(spark, t.reviews, t.landing_files, t.review_lines, [day])
+    assert report.loaded == [day]
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

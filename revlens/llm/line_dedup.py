@@ -6,7 +6,8 @@ differ in at most ``max_edits`` characters, one cut into ``max_edits + 1``
 segments has a segment that the other holds unchanged, at most so many places
 away.  Each line is indexed by its segments and probes the segments of lines of
 its own length and slightly shorter ones.  What meets there and has alike pieces
-and letter counts, which one edit hardly changes, is verified by a bit-parallel edit distance over the band that the limit leaves.
+and letter counts, which one edit hardly changes, is verified by a bit-parallel
+edit distance over the band that the limit leaves.
 
 Linked lines form classes; the first line of a class stays and the others are
 repeats.  Everything is built-in functions and joins.
@@ -17,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revlens.functions.plan import computed
 from revlens.llm.components import components
 from revlens.llm.texts import documents_of
 from revlens.plans.snapshots import publish
@@ -97,29 +99,42 @@ def _within(a: Column, b: Column, max_edits: int) -> Column:
     return F.when(extra <= max_edits, F.aggregate(b, start, column, lambda seen: seen["missed"] + extra <= max_edits)).otherwise(False)
 
 
+def _pieces(line: Column, length: Column, shift: int) -> Column:
+    """Eight bits of hash for each of ``PIECES`` pieces of ``length`` characters from ``shift`` on, the first lowest."""
+    cut = lambda n: F.floor(length * n / PIECES).cast("int")
+    piece = lambda n: F.hash(F.substring(line, cut(n) + 1 + shift, cut(n + 1) - cut(n))).bitwiseAND(F.lit(255))
+    return F.aggregate(F.lit(list(reversed(range(PIECES)))), F.lit(0).cast("long"),
+                       lambda packed, n: F.shiftleft(packed, 8).bitwiseOR(piece(n).cast("long")))
+
+
 def near_links(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """Links (``a``, ``b``) between different lines (``id``, ``line``) within ``max_edits`` edits."""
-    length, line = F.length("line"), F.col("line")
-    own = []
+    length, line = F.col("chars"), F.col("line")
+    own, places = {}, []  # columns of numbers, and (key, left, right, indexed) among them
     for shorter in range(max_edits + 1):
-        of = length - shorter
-        cut = lambda n, parts: F.floor(of * n / parts).cast("int")
-        left = right = F.lit(0).cast("long")
-        if max_edits == 1:
-            for n in range(PIECES):
-                piece = lambda shift: F.hash(F.substring(line, cut(n, PIECES) + 1 + shift, cut(n + 1, PIECES) - cut(n, PIECES)))
-                left = left.bitwiseOR(F.shiftleft(piece(0).cast("long").bitwiseAND(F.lit(255)), 8 * n))
-                if shorter:
-                    right = right.bitwiseOR(F.shiftleft(piece(shorter).cast("long").bitwiseAND(F.lit(255)), 8 * n))
-            right = right if shorter else left
-        keys = [F.struct(F.xxhash64(F.lit(segment), of, F.substring(
-            line, cut(segment, max_edits + 1) + 1 + shift, cut(segment + 1, max_edits + 1) - cut(segment, max_edits + 1))).alias("key"),
-            F.lit(shorter == 0 and shift == 0).alias("indexed")) for less, segment, shift in probes(max_edits) if less == shorter]
-        own.append(F.struct(F.array(*keys).alias("keys"), left.alias("left"), right.alias("right")))
+        of, left, right = length - shorter, f"left{shorter}", f"right{shorter}"
+        own[left] = _pieces(line, of, 0) if max_edits == 1 else F.lit(0).cast("long")
+        if shorter and max_edits == 1:
+            own[right] = _pieces(line, of, shorter)
+        else:
+            right = left
+        cut = lambda n: F.floor(of * n / (max_edits + 1)).cast("int")
+        for less, segment, shift in probes(max_edits):
+            if less == shorter:
+                key = f"key{len(places)}"
+                own[key] = F.xxhash64(F.lit(segment), of, F.substring(line, cut(segment) + 1 + shift, cut(segment + 1) - cut(segment)))
+                places.append((key, left, right, shorter == 0 and shift == 0))
     # A line that stands in very many documents takes part once.
-    rows = lines.select("id", F.explode(F.array(*own)).alias("at")).select("id", "at.left", "at.right", F.explode("at.keys").alias("k"))
-    rows = publish(rows.select("k.*", "id", "left", "right").distinct(), "segments")
-    index, probe = rows.where("indexed").alias("i"), rows.alias("p")
+    sized = computed(lines, "chars", F.length("line"))  # counting characters walks through the whole line
+    once = publish(sized.select("id", *(c.alias(name) for name, c in own.items())).groupBy("id").agg(
+        *(F.first(name).alias(name) for name in own)), "segments")
+
+    def rows(indexed_only: bool) -> DataFrame:
+        at = [F.struct(F.col(key).alias("key"), F.col(left).alias("left"), F.col(right).alias("right"))
+              for key, left, right, indexed in places if indexed or not indexed_only]
+        return once.select("id", F.explode(F.array(*at)).alias("at")).select("id", "at.*")
+
+    index, probe = rows(True).alias("i"), rows(False).alias("p")
     # One edit leaves all pieces but one as they were: those before it from the left, those behind it from the right.
     lefts, rights = (F.col(f"i.{side}").bitwiseXOR(F.col(f"p.{side}")) for side in ("left", "right"))
     alike = F.lit(False)
@@ -155,6 +170,10 @@ def repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                                max_edits), "line-links")
     counted = links.union(links.select("b", "a")).groupBy(F.col("a").alias("id")).agg(F.count("*").alias("links"))
     classes = components(links).join(counted, F.col("node") == F.col("id")).select("id", "component", "links")
+    # Most lines stand alone: they are left out before the costlier search for the first of each.
+    often = hashes.groupBy("id", "id2").count().where("count > 1").select("id", "id2")
+    linked = hashes.join(classes, "id", "left_semi").select("id", "id2")
+    hashes = hashes.join(often.union(linked).distinct(), ["id", "id2"], "left_semi")
     distinct = hashes.groupBy("id", "id2").agg(F.min(F.struct("doc_id", "line_no", "key")).alias("first"))
     member = distinct.join(classes, "id", "left").select(
         "id", "id2", "first", F.coalesce("links", F.lit(0)).alias("links"), F.coalesce("component", "id").alias("class"),

@@ -29,7 +29,7 @@ MIN_CHARS, MIN_NEAR_CHARS = 16, 32
 #: Pieces of a line whose hashes tell where two lines differ.
 PIECES = 8
 #: Letters whose counts are compared, two bits each.
-COUNTED = "etaoinshrdlucmfwypvbgk0123456789"
+COUNTED = "etaoin0123456789"
 
 
 def probes(max_edits: int) -> list[tuple[int, int, int]]:
@@ -47,7 +47,7 @@ def letter_counts(line: Column) -> Column:
     """Counts modulo 4 of ``COUNTED`` in Gray code: one letter more or less changes one bit."""
     total = F.lit(0).cast("long")
     for i, letter in enumerate(COUNTED):
-        n = F.length(line) - F.length(F.replace(line, F.lit(letter)))
+        n = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(letter)))
         gray = n.bitwiseXOR(F.shiftright(n, 1)).bitwiseAND(F.lit(3)).cast("long")
         total = total.bitwiseOR(F.shiftleft(gray, 2 * i))
     return total
@@ -110,7 +110,7 @@ def _pieces(line: Column, length: Column, shift: int) -> Column:
 def near_links(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """Links (``a``, ``b``) between different lines (``id``, ``line``) within ``max_edits`` edits."""
     length, line = F.col("chars"), F.col("line")
-    own, places = {}, []  # columns of numbers, and (key, left, right, indexed) among them
+    own, places = {"counts": letter_counts(line)}, []  # columns of numbers, and (key, left, right, indexed) among them
     for shorter in range(max_edits + 1):
         of, left, right = length - shorter, f"left{shorter}", f"right{shorter}"
         own[left] = _pieces(line, of, 0) if max_edits == 1 else F.lit(0).cast("long")
@@ -132,7 +132,7 @@ def near_links(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     def rows(indexed_only: bool) -> DataFrame:
         at = [F.struct(F.col(key).alias("key"), F.col(left).alias("left"), F.col(right).alias("right"))
               for key, left, right, indexed in places if indexed or not indexed_only]
-        return once.select("id", F.explode(F.array(*at)).alias("at")).select("id", "at.*")
+        return once.select("id", "counts", F.explode(F.array(*at)).alias("at")).select("id", "counts", "at.*")
 
     index, probe = rows(True).alias("i"), rows(False).alias("p")
     # One edit leaves all pieces but one as they were: those before it from the left, those behind it from the right.
@@ -141,15 +141,14 @@ def near_links(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     for n in range(PIECES):
         before, behind = (1 << 8 * n) - 1, -(1 << 8 * (n + 1)) if n + 1 < PIECES else 0
         alike = alike | ((lefts.bitwiseAND(F.lit(before)) == 0) & (rights.bitwiseAND(F.lit(behind)) == 0))
-    met = index.join(probe, (F.col("i.key") == F.col("p.key")) & (F.col("i.id") != F.col("p.id")) & alike)
+    same_letters = F.bit_count(F.col("i.counts").bitwiseXOR(F.col("p.counts"))) <= 2 * max_edits
+    met = index.join(probe, (F.col("i.key") == F.col("p.key")) & (F.col("i.id") != F.col("p.id")) & alike & same_letters)
     pairs = publish(met.select(F.least("i.id", "p.id").alias("a"), F.greatest("i.id", "p.id").alias("b")).distinct(), "pairs")
-    named = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    texts = publish(lines.join(named, "id").dropDuplicates(["id"]).withColumn("counts", letter_counts(F.col("line"))), "paired-lines")
-    one, other = (texts.select(F.col("id").alias(side), F.col("counts").alias(f"{side}_counts")) for side in ("a", "b"))
-    likely = pairs.join(one, "a").join(other, "b").where(
-        F.bit_count(F.col("a_counts").bitwiseXOR(F.col("b_counts"))) <= 2 * max_edits).select("a", "b")
+    # Few lines are left, so Spark as a rule sends their ids to the texts and not the texts to them.
+    named = publish(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "paired-ids")
+    texts = publish(lines.join(named, "id").dropDuplicates(["id"]), "paired-lines")
     one, other = (texts.select(F.col("id").alias(side), F.col("line").alias(f"{side}_line")) for side in ("a", "b"))
-    both = likely.join(one, "a").join(other, "b").repartition("a", "b")
+    both = pairs.join(one, "a").join(other, "b").repartition("a", "b")
     return both.where(within_edits(F.col("a_line"), F.col("b_line"), max_edits)).select("a", "b")
 
 

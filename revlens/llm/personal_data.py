@@ -3,7 +3,7 @@
 Runs on built-in functions alone, one text at a time, so it needs no
 shuffle.  Every span carries a score from 0 to 1: what its pattern is worth
 by itself, plus what a passed checksum adds, plus what a telling word among
-the 40 characters before it adds.
+the 40 characters before it, other matches left out, adds.
 
 The plain kinds ``email``, ``ip``, ``card`` and ``phone`` are always reported
 once their own checks pass (an address part is at most 255, a card number

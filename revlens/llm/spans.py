@@ -17,8 +17,8 @@ def find_spans(text: Column, kind: str, pattern: str, score: Callable[[Column, C
     """Leftmost non-overlapping matches of ``pattern`` as an array of spans.
 
     ``score(value, before)`` rates a match from its text and the 40
-    characters before it (back to the previous match at most); null drops
-    the match.  ``start`` and ``end`` count code points, ``end`` exclusive.
+    characters before it, earlier matches left out, so that what introduces a
+    list counts for all of its items; null drops the match.  ``start`` and ``end`` count code points, ``end`` exclusive.
 
     Spark has no function that returns the positions of all matches, so the
     matches are framed, the text is split at the frames, and one pass over
@@ -31,11 +31,13 @@ def find_spans(text: Column, kind: str, pattern: str, score: Callable[[Column, C
 
     def step(seen: Column, piece: Column) -> Column:
         end = seen["at"] + F.length(piece)
-        rated = score(piece, F.right(seen["before"], F.lit(CONTEXT_CHARS)))
+        rated = score(piece, seen["before"])
         span = F.struct(F.lit(kind).alias("kind"), seen["at"].alias("start"), end.alias("end"),
                         piece.alias("value"), rated.cast("double").alias("score"))
         kept = F.filter(F.array(span), lambda s: s["score"].isNotNull())
-        return F.struct(end.alias("at"), (~seen["matched"]).alias("matched"), piece.alias("before"),
+        before = F.when(seen["matched"], seen["before"]).otherwise(
+            F.substring(F.concat(seen["before"], piece), -CONTEXT_CHARS, CONTEXT_CHARS))
+        return F.struct(end.alias("at"), (~seen["matched"]).alias("matched"), before.alias("before"),
                         F.when(seen["matched"], F.concat(seen["found"], kept)).otherwise(seen["found"]).alias("found"))
 
     return F.aggregate(F.split(framed, FRAME), start, step, lambda seen: seen["found"])

@@ -2,16 +2,18 @@
 
 Known shapes are assignments to telling names (``assign``), cloud access keys
 (``access``) and long hexadecimal strings (``hex``).  Beyond them every string
-of 20 or more letters, digits and ``+/_-`` that holds a digit is put through a
+of 20 or more letters, digits and ``+/_-`` that holds a letter is put through a
 battery of randomness tests over the alphabet it seems to be written in
-(hexadecimal, base 32, lower-case or upper-case base 36, base 64):
+(hexadecimal, letters alone, base 32, lower-case or upper-case base 36, base 64):
 
 * chi-squared: are all parts of the alphabet used alike?
 * runs: does it cross the alphabet's middle as often as chance would?
 * serial correlation: does a character tell anything about the next one?
+* letters, for strings without a digit: are those frequent that are in writing?
+  Long words pass the other tests too often.
 
 Each test gives a p-value for "this is random"; the smallest, corrected for
-three tests, stands for the string.  Strings for which that holds no longer
+the number of tests, stands for the string.  Strings for which that holds no longer
 are ordinary text.  Which ones those are is decided for all strings of a text
 together at a false-discovery rate of 5 %, longer strings weighing more since
 their tests are sharper.  What survives is reported as ``random``.
@@ -21,6 +23,8 @@ All of it is built-in functions on one text at a time, without a shuffle.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,18 +44,37 @@ DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKL
 ENCODINGS = (
     ("^[0-9a-f]+$", DIGITS + LOWER[:6]),
     ("^[0-9A-F]+$", DIGITS + UPPER[:6]),
+    ("^[a-z]+$", LOWER),
+    ("^[A-Z]+$", UPPER),
+    ("^[A-Za-z]+$", UPPER + LOWER),
     ("^[A-Z2-7]+$", UPPER + "234567"),
     ("^[0-9a-z]+$", DIGITS + LOWER),
     ("^[0-9A-Z]+$", DIGITS + UPPER),
 )
 BASE_64 = UPPER + LOWER + DIGITS + "+/"
 
+#: Per cent of a to z in writing, roughly averaged over English, German, Spanish and French.
+LETTER_SHARES = (8.5, 1.6, 3.2, 4.5, 14.0, 1.4, 1.9, 3.0, 6.8, 0.4, 0.6, 4.5, 2.8, 7.6, 6.1, 1.9, 0.6, 6.6, 7.4, 6.8, 4.0, 1.2,
+                 1.1, 0.2, 0.8, 0.5)
+_LOGS = [math.log(share) for share in LETTER_SHARES]
+_MEAN = sum(_LOGS) / 26
+_SPREAD = math.sqrt(sum((x - _MEAN) ** 2 for x in _LOGS) / 26)
+#: How much each letter speaks for writing: mean 0 and variance 1 if all letters are equally likely.
+WRITTEN = [(x - _MEAN) / _SPREAD for x in _LOGS]
+
 
 def _upper_tail(z: Column) -> Column:
     """Chance that a standard normal value exceeds ``z`` (logistic approximation)."""
     return 1 / (1 + F.exp(1.5976 * z + 0.07056 * z * z * z))
 
 
+def _unlike_writing(value: Column) -> Column:
+    """p-value for the claim that the letters of ``value`` are not more frequent in writing than random ones."""
+    letters = F.split(F.regexp_replace(F.lower(value), "[^a-z]", ""), "")
+    total = F.aggregate(letters, F.lit(0.0), lambda s, c: s + F.get(F.lit(WRITTEN), F.instr(F.lit(LOWER), c) - 1))
+    return _upper_tail(total / F.sqrt(F.size(letters)))
+
+
 def randomness(value: Column) -> Column:
     """p-value from 0 to 1 for the claim that the characters of ``value`` were drawn at random."""
     alphabet = F.lit(BASE_64)
@@ -73,7 +96,8 @@ def randomness(value: Column) -> Column:
         runs = 2 * _upper_tail(F.abs(crossings - (n - 1) / 2) / (F.sqrt(n - 1) / 2))
         serial = F.aggregate(pairs, F.lit(0.0), lambda s, p: s + (p["a"] - 0.5) * (p["b"] - 0.5))
         linked = 2 * _upper_tail(F.abs(serial) * 12 / F.sqrt(n - 1))
-        return F.least(F.lit(1.0), 3 * F.least(uniform, runs, linked))
+        least = F.least(uniform, runs, linked)
+        return F.least(F.lit(1.0), F.when(value.rlike("[0-9]"), 3 * least).otherwise(4 * F.least(least, _unlike_writing(value))))
 
     return F.element_at(F.transform(F.array(places), tested), 1)
 
@@ -110,7 +134,7 @@ def find_secrets(df: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     """
     docs = documents_of(df, id_col, text_col)
     candidates = find_spans(F.col("text"), "random", CANDIDATE,
-                            lambda v, _: F.when(v.rlike("[0-9]") & v.rlike("[A-Za-z]"), randomness(v)))
+                            lambda v, _: F.when(v.rlike("[A-Za-z]"), randomness(v)))
     docs = computed(docs, "known", shape_spans(F.col("text"))).select("doc_id", "known", candidates.alias("tested"))
     docs = computed(docs, "tested_once", F.col("tested")).select("doc_id", "known", F.col("tested_once").alias("tested"))
     random = F.when(F.size("tested") > 0, _still_random(F.col("tested"))).otherwise(F.col("tested"))

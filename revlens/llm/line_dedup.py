@@ -1,13 +1,13 @@
 """Lines that repeat others, exactly or but for an edit, within and across documents.
 
 Lines are identified by 128 bits of hash, so their texts are not shuffled to
-find exact copies.  Near copies are found by an edit join: of two lines that
-differ in at most ``max_edits`` characters, one cut into ``max_edits + 1``
-segments has a segment that the other holds unchanged, at most so many places
-away.  Each line is indexed by its segments and probes the segments of lines of
-its own length and slightly shorter ones.  What meets there and has alike pieces
-and letter counts, which one edit hardly changes, is verified by a bit-parallel
-edit distance over the band that the limit leaves.
+find exact copies.  Near copies are found by an edit join, whose limit follows
+the length of the shorter line: of two lines that differ in at most ``k``
+characters, one cut into ``k + 1`` segments has a segment that the other holds
+unchanged, at most so many places away.  Each line is indexed by its segments
+and probes the segments of lines of its own length and slightly shorter ones.
+What meets there and has alike letter counts, which few edits hardly change, is
+verified by a bit-parallel edit distance over the band that the limit leaves.
 
 Linked lines form classes; the first line of a class stays and the others are
 repeats.  Everything is built-in functions and joins.
@@ -15,6 +15,8 @@ repeats.  Everything is built-in functions and joins.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,11 +25,12 @@ from revlens.llm.components import components
 from revlens.llm.texts import documents_of
 from revlens.plans.snapshots import publish
 
-MAX_EDITS = 1
+#: Lines of this many characters may differ in two edits; every ``LONGER`` times the length allows one more.
+TWO_EDITS_FROM, LONGER = 100, 3
+#: Edits allowed in a line of 5.9 million characters.
+MOST_EDITS = 12
 #: Shorter lines say too little to be called copies, or near copies.
 MIN_CHARS, MIN_NEAR_CHARS = 16, 32
-#: Pieces of a line whose hashes tell where two lines differ.
-PIECES = 8
 #: Letters whose counts are compared, two bits each.
 COUNTED = "etaoin0123456789"
 
@@ -43,6 +46,14 @@ def probes(max_edits: int) -> list[tuple[int, int, int]]:
             if abs(shift) <= segment and abs(shift - shorter) <= max_edits - segment]
 
 
+def edit_limit(chars: Column) -> Column:
+    """Edits in which a line of ``chars`` characters may differ from a longer one and still be its copy."""
+    limit = F.lit(1)
+    for more in range(MOST_EDITS - 1):
+        limit = limit + (chars >= TWO_EDITS_FROM * LONGER ** more).cast("int")
+    return limit
+
+
 def letter_counts(line: Column) -> Column:
     """Counts modulo 4 of ``COUNTED`` in Gray code: one letter more or less changes one bit."""
     total = F.lit(0).cast("long")
@@ -99,65 +110,57 @@ def _within(a: Column, b: Column, max_edits: int) -> Column:
     return F.when(extra <= max_edits, F.aggregate(b, start, column, lambda seen: seen["missed"] + extra <= max_edits)).otherwise(False)
 
 
-def _pieces(line: Column, length: Column, shift: int) -> Column:
-    """Eight bits of hash for each of ``PIECES`` pieces of ``length`` characters from ``shift`` on, the first lowest."""
-    cut = lambda n: F.floor(length * n / PIECES).cast("int")
-    piece = lambda n: F.hash(F.substring(line, cut(n) + 1 + shift, cut(n + 1) - cut(n))).bitwiseAND(F.lit(255))
-    return F.aggregate(F.lit(list(reversed(range(PIECES)))), F.lit(0).cast("long"),
-                       lambda packed, n: F.shiftleft(packed, 8).bitwiseOR(piece(n).cast("long")))
-
-
-def near_links(lines: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
-    """Links (``a``, ``b``) between different lines (``id``, ``line``) within ``max_edits`` edits."""
-    length, line = F.col("chars"), F.col("line")
-    own, places = {"counts": letter_counts(line)}, []  # columns of numbers, and (key, left, right, indexed) among them
-    for shorter in range(max_edits + 1):
-        of, left, right = length - shorter, f"left{shorter}", f"right{shorter}"
-        own[left] = _pieces(line, of, 0) if max_edits == 1 else F.lit(0).cast("long")
-        if shorter and max_edits == 1:
-            own[right] = _pieces(line, of, shorter)
-        else:
-            right = left
-        cut = lambda n: F.floor(of * n / (max_edits + 1)).cast("int")
-        for less, segment, shift in probes(max_edits):
-            if less == shorter:
-                key = f"key{len(places)}"
-                own[key] = F.xxhash64(F.lit(segment), of, F.substring(line, cut(segment) + 1 + shift, cut(segment + 1) - cut(segment)))
-                places.append((key, left, right, shorter == 0 and shift == 0))
-    # A line that stands in very many documents takes part once.
+def _keys(line: Column, chars: Column, limit: Callable[[Column], Column], most: int) -> Column:
+    """Hashes of all segments that ``line`` looks for, its own unmoved ones first."""
+    # For each limit and number of characters shorter: segment * 100 + shift + 50.
+    table = F.array(*(F.array(*(F.lit([
+        segment * 100 + shift + 50 for less, segment, shift in sorted(probes(k), key=lambda p: p[2] != 0) if less == shorter])
+        for shorter in range(k + 1))) for k in range(1, most + 1)))
+
+    def looked_for(shorter: Column) -> Column:
+        target = F.struct((chars - shorter).alias("chars"), limit(chars - shorter).alias("edits"))
+        return F.flatten(F.transform(F.array(target), lambda of: F.transform(
+            F.coalesce(F.get(F.get(table, of["edits"] - 1), shorter), F.array().cast("array<int>")), lambda place: key(of, place))))
+
+    def key(of: Column, place: Column) -> Column:
+        segment, shift = F.floor(place / 100).cast("int"), place % 100 - 50
+        cut = lambda n: F.floor(of["chars"] * n / (of["edits"] + 1)).cast("int")
+        return F.xxhash64(segment, of["chars"], F.substring(line, cut(segment) + 1 + shift, cut(segment + 1) - cut(segment)))
+
+    return F.flatten(F.transform(F.sequence(F.lit(0), limit(chars)), looked_for))
+
+
+def near_links(lines: DataFrame, max_edits: int | None = None) -> DataFrame:
+    """Links (``a``, ``b``) between different lines (``id``, ``line``) within ``max_edits`` edits, or ``edit_limit`` if None."""
+    limit = edit_limit if max_edits is None else lambda chars: F.lit(max_edits)
+    most = max_edits or MOST_EDITS
     sized = computed(lines, "chars", F.length("line"))  # counting characters walks through the whole line
-    once = publish(sized.select("id", *(c.alias(name) for name, c in own.items())).groupBy("id").agg(
-        *(F.first(name).alias(name) for name in own)), "segments")
-
-    def rows(indexed_only: bool) -> DataFrame:
-        at = [F.struct(F.col(key).alias("key"), F.col(left).alias("left"), F.col(right).alias("right"))
-              for key, left, right, indexed in places if indexed or not indexed_only]
-        return once.select("id", "counts", F.explode(F.array(*at)).alias("at")).select("id", "counts", "at.*")
-
-    index, probe = rows(True).alias("i"), rows(False).alias("p")
-    # One edit leaves all pieces but one as they were: those before it from the left, those behind it from the right.
-    lefts, rights = (F.col(f"i.{side}").bitwiseXOR(F.col(f"p.{side}")) for side in ("left", "right"))
-    alike = F.lit(False)
-    for n in range(PIECES):
-        before, behind = (1 << 8 * n) - 1, -(1 << 8 * (n + 1)) if n + 1 < PIECES else 0
-        alike = alike | ((lefts.bitwiseAND(F.lit(before)) == 0) & (rights.bitwiseAND(F.lit(behind)) == 0))
-    same_letters = F.bit_count(F.col("i.counts").bitwiseXOR(F.col("p.counts"))) <= 2 * max_edits
-    met = index.join(probe, (F.col("i.key") == F.col("p.key")) & (F.col("i.id") != F.col("p.id")) & alike & same_letters)
+    # A line that stands in very many documents takes part once.
+    once = publish(sized.select("id", limit(F.col("chars")).alias("edits"), letter_counts(F.col("line")).alias("counts"),
+                                _keys(F.col("line"), F.col("chars"), limit, most).alias("keys")).dropDuplicates(["id"]), "segments")
+    index = once.select("id", "counts", "edits", F.explode(F.slice("keys", F.lit(1), F.col("edits") + 1)).alias("key")).alias("i")
+    probe = once.select("id", "counts", F.explode("keys").alias("key")).alias("p")
+    same_letters = F.bit_count(F.col("i.counts").bitwiseXOR(F.col("p.counts"))) <= 2 * F.col("i.edits")
+    met = index.join(probe, (F.col("i.key") == F.col("p.key")) & (F.col("i.id") != F.col("p.id")) & same_letters)
     pairs = publish(met.select(F.least("i.id", "p.id").alias("a"), F.greatest("i.id", "p.id").alias("b")).distinct(), "pairs")
     # Few lines are left, so Spark as a rule sends their ids to the texts and not the texts to them.
     named = publish(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "paired-ids")
     texts = publish(lines.join(named, "id").dropDuplicates(["id"]), "paired-lines")
     one, other = (texts.select(F.col("id").alias(side), F.col("line").alias(f"{side}_line")) for side in ("a", "b"))
     both = pairs.join(one, "a").join(other, "b").repartition("a", "b")
-    return both.where(within_edits(F.col("a_line"), F.col("b_line"), max_edits)).select("a", "b")
+    both = computed(both, "edits", limit(F.least(F.length("a_line"), F.length("b_line"))))
+    near = F.lit(False)
+    for k in range(1, most + 1) if max_edits is None else [max_edits]:
+        near = F.when(F.col("edits") == k, within_edits(F.col("a_line"), F.col("b_line"), k)).otherwise(near)
+    return both.where(near).select("a", "b")
 
 
-def repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_edits: int = MAX_EDITS) -> DataFrame:
+def repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_edits: int | None = None) -> DataFrame:
     """Every line that repeats an earlier one: ``key``, ``doc_id``, ``line_no`` (from 0), ``first_doc`` and ``links``.
 
     ``key`` is a hash of id and text; rows equal in both are one document.
     Earlier means a smaller id (null first), then a smaller line number.
-    ``links`` is the number of different lines within ``max_edits`` edits of this one.
+    ``links`` is the number of different lines within ``max_edits`` edits of this one, or ``edit_limit`` if None.
     Blank and short lines never count as repeats.
     """
     docs = documents_of(df, id_col, text_col)
@@ -184,7 +187,7 @@ def repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         "key", "doc_id", "line_no", F.col("kept.doc_id").alias("first_doc"), "links")
 
 
-def drop_repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_edits: int = MAX_EDITS) -> DataFrame:
+def drop_repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_edits: int | None = None) -> DataFrame:
     """``df`` with repeated lines taken out of its texts; documents stay even if nothing is left of them."""
     dropped = repeated_lines(df, id_col, text_col, max_edits).groupBy(F.col("key").alias("_key")).agg(
         F.collect_set("line_no").alias("_dropped"))

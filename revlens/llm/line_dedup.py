@@ -29,8 +29,8 @@ from revlens.plans.snapshots import publish
 TWO_EDITS_FROM, LONGER = 100, 3
 #: Edits allowed in a line of 5.9 million characters.
 MOST_EDITS = 12
-#: Shorter lines say too little to be called copies, or near copies.
-MIN_CHARS, MIN_NEAR_CHARS = 16, 32
+#: Shorter lines, such as brackets, rules and numbers of lists, say too little to be called copies.
+MIN_CHARS = 8
 #: Letters whose counts are compared, two bits each.
 COUNTED = "etaoin0123456789"
 
@@ -168,8 +168,7 @@ def repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     lines = lines.where((F.length("line") >= MIN_CHARS) & (F.length(F.trim("line")) > 0))
     hashes = publish(lines.select("doc_id", "key", "line_no", F.xxhash64("line").alias("id"),
                                   F.xxhash64(F.lit("second"), "line").alias("id2")), "lines")
-    links = publish(near_links(lines.where(F.length("line") >= MIN_NEAR_CHARS).select(F.xxhash64("line").alias("id"), "line"),
-                               max_edits), "line-links")
+    links = publish(near_links(lines.select(F.xxhash64("line").alias("id"), "line"), max_edits), "line-links")
     counted = links.union(links.select("b", "a")).groupBy(F.col("a").alias("id")).agg(F.count("*").alias("links"))
     classes = components(links).join(counted, F.col("node") == F.col("id")).select("id", "component", "links")
     # Most lines stand alone: they are left out before the costlier search for the first of each.

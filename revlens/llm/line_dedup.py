@@ -155,8 +155,10 @@ def near_links(lines: DataFrame, max_edits: int | None = None) -> DataFrame:
     return both.where(near).select("a", "b")
 
 
-def repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_edits: int | None = None) -> DataFrame:
-    """Every line that repeats an earlier one: ``key``, ``doc_id``, ``line_no`` (from 0), ``first_doc`` and ``links``.
+def line_classes(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_edits: int | None = None) -> DataFrame:
+    """Every line with copies: ``key``, ``doc_id``, ``line_no`` (from 0), ``first_doc``, ``links`` and ``repeated``.
+
+    ``repeated`` is false for the first line of a class, which stays.
 
     ``key`` is a hash of id and text; rows equal in both are one document.
     Earlier means a smaller id (null first), then a smaller line number.
@@ -182,13 +184,13 @@ def repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     firsts = member.groupBy("class", "class2").agg(F.min("first").alias("kept"))
     named = member.join(firsts, ["class", "class2"]).select("id", "id2", "links", "kept")
     found = hashes.join(named, ["id", "id2"])
-    return found.where((F.col("kept.key") != F.col("key")) | (F.col("kept.line_no") != F.col("line_no"))).select(
-        "key", "doc_id", "line_no", F.col("kept.doc_id").alias("first_doc"), "links")
+    return found.select("key", "doc_id", "line_no", F.col("kept.doc_id").alias("first_doc"), "links",
+                        ((F.col("kept.key") != F.col("key")) | (F.col("kept.line_no") != F.col("line_no"))).alias("repeated"))
 
 
 def drop_repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_edits: int | None = None) -> DataFrame:
     """``df`` with repeated lines taken out of its texts; documents stay even if nothing is left of them."""
-    dropped = repeated_lines(df, id_col, text_col, max_edits).groupBy(F.col("key").alias("_key")).agg(
+    dropped = line_classes(df, id_col, text_col, max_edits).where("repeated").groupBy(F.col("key").alias("_key")).agg(
         F.collect_set("line_no").alias("_dropped"))
     joined = df.join(dropped, F.xxhash64(df[id_col], F.coalesce(df[text_col], F.lit(""))) == F.col("_key"), "left")
     kept = F.array_join(F.filter(F.split(df[text_col], "\n"), lambda line, n: ~F.array_contains("_dropped", n)), "\n")

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm.line_dedup import repeated_lines
+from revlens.llm.line_dedup import line_classes
 from revlens.llm.mixing import mix_sources
 from revlens.llm.personal_data import PLAIN_KINDS, find_personal_data
 from revlens.llm.repetition import judge_repetition
@@ -98,12 +98,13 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
 def line_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Lines per document that repeat an earlier line, exactly or nearly, and the documents that keep it.
 
-    ``links`` adds up how many different lines are near the repeated ones.
+    ``links`` adds up how many different lines are near the document's lines, and ``kept_in`` names
+    the document itself where it keeps the first line of a class.
     """
     docs = read_documents(spark, root).select("doc_id")
-    found = repeated_lines(read_documents(spark, root)).groupBy("doc_id").agg(
-        F.count("*").alias("n_repeated"), F.sum("links").alias("links"),
-        F.sort_array(F.collect_set("line_no")).alias("repeated_lines"), F.sort_array(F.collect_set("first_doc")).alias("kept_in"))
+    found = line_classes(read_documents(spark, root)).groupBy("doc_id").agg(
+        F.count_if("repeated").alias("n_repeated"), F.sum("links").alias("links"),
+        F.sort_array(F.collect_set(F.when(F.col("repeated"), F.col("line_no")))).alias("repeated_lines"), F.sort_array(F.collect_set("first_doc")).alias("kept_in"))
     nothing = {"n_repeated": F.lit(0), "links": F.lit(0), "repeated_lines": F.array().cast("array<int>"),
                "kept_in": F.array().cast("array<bigint>")}
     return docs.join(found, "doc_id", "left").select("doc_id", *(F.coalesce(c, v).alias(c) for c, v in nothing.items()))

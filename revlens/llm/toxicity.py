@@ -1,16 +1,18 @@
 """Toxicity scores from class-conditional Kneser-Ney models.
 
-Toxic and ordinary documents each get a model of their words.  As in
-Kneser-Ney smoothing, a word counts by the number of different words it
-follows, less a discount; what the discount frees goes to the word's stem (its
+Toxic and ordinary documents each get a model of their word pairs.  As in
+Kneser-Ney smoothing, a pair counts by how often it occurs, less a discount;
+what the discount frees goes to the second word, which counts by the number of
+different words it follows, less a discount; and from there to its stem (its
 first four letters), and from there to counts that both classes share, taken
 over all documents.  So a rare word is judged by its stem, and one that neither
 class knows says nothing.
 
 The difference of a text's two log-likelihoods is normalised by length twice:
 over the whole text, and over its most telling expression, since a long text
-may be toxic in one line only.  A logistic curve, fitted to labelled documents
-that the counts did not use, turns the three measures into a score.
+may be toxic in one line only.  Both are taken with and without the pairs, as
+words may be harmless singly and toxic together.  A logistic curve, fitted to labelled documents
+that the counts did not use, turns these measures into a score.
 
 Counts per class come from a bounded sample of labelled documents, so the model
 that the workers receive is bounded too; the shared counts cover every text.
@@ -18,6 +20,7 @@ that the workers receive is bounded too; the shared counts cover every text.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from itertools import pairwise
@@ -30,6 +33,7 @@ from pyspark.sql import functions as F
 from revlens.llm.texts import documents_of, map_texts, ship_package
 
 DISCOUNT, STEM = 0.75, 4
+MEASURES = ("mean", "top", "neighbours", "pair_mean", "pair_top")
 #: Labelled documents that each class's counts, and the curve, are fitted to at most.
 SAMPLE = 1500
 THRESHOLD = 0.3
@@ -41,10 +45,19 @@ def _words(text: Column) -> Column:
 
 
 class ToxicityModel:
-    """Log-likelihood ratios of words and stems, and the curve that turns a text's ratios into a score."""
-
-    def __init__(self, followed: dict[str, tuple[int, int]], shared: dict[str, int]):
-        """``followed``: for each word, how many different words it follows in toxic and in ordinary documents."""
+    """Log-likelihood ratios of word pairs, words and stems, and the curve that turns a text's ratios into a score."""
+
+    def __init__(self, pairs: dict[str, tuple[int, int]], shared: dict[str, int]):
+        """``pairs``: for two words with a blank between, how often they occur in toxic and in ordinary documents."""
+        followed: dict[str, list[int]] = {}
+        contexts: dict[str, list[int]] = {}  # for each first word: pairs and different pairs of both classes
+        for pair, counts in pairs.items():
+            before, word = pair.split(" ")
+            follows, context = followed.setdefault(word, [0, 0]), contexts.setdefault(before, [0, 0, 0, 0])
+            for side in (0, 1):
+                follows[side] += counts[side] > 0
+                context[side] += counts[side]
+                context[2 + side] += counts[side] > 0
         stems: dict[str, list[int]] = {}
         stem_shared: dict[str, int] = {}
         for word, counts in followed.items():
@@ -64,16 +77,28 @@ class ToxicityModel:
             chance.append((of_stem, of_word))
         ratios = [{k: float(np.log(p / chance[1][level][k])) for k, p in chance[0][level].items()} for level in (0, 1)]
         self.stems, self.words = ratios
-        self.center, self.scale, self.weights = np.zeros(3), np.ones(3), np.array([0.0, 0.0, 1.0, 0.0])
-
-    def measures(self, text: str) -> tuple[float, float, float]:
-        """Mean ratio of a text, the largest ratio of a word, and the largest mean ratio of two neighbours."""
-        ratios = [r if (r := self.words.get(w)) is not None else self.stems.get(w[:STEM], 0.0)
-                  for w in words_of(text.lower())]
+        left = {v: [DISCOUNT * c[2 + side] / c[side] if c[side] else 1.0 for side in (0, 1)] for v, c in contexts.items()}
+        self.contexts = {v: math.log(toxic / ordinary) for v, (toxic, ordinary) in left.items()}
+        self.pairs = {}
+        for pair, counts in pairs.items():
+            before, word = pair.split(" ")
+            toxic, ordinary = (max(counts[side] - DISCOUNT, 0) / (contexts[before][side] or 1)
+                               + left[before][side] * chance[side][1][word] for side in (0, 1))
+            self.pairs[pair] = math.log(toxic / ordinary)
+        self.center, self.scale = np.zeros(len(MEASURES)), np.ones(len(MEASURES))
+        self.weights = np.array([0.0, 0.0, 1.0, 0.0, 0.0, 0.0])
+
+    def measures(self, text: str) -> tuple[float, ...]:
+        """Mean ratio of a text's words, the largest of a word and of two neighbours; mean and largest ratio of its pairs."""
+        words = words_of(text.lower())
+        ratios = [r if (r := self.words.get(w)) is not None else self.stems.get(w[:STEM], 0.0) for w in words]
         if not ratios:
-            return 0.0, 0.0, 0.0
+            return (0.0,) * len(MEASURES)
         top = max(ratios)
-        return sum(ratios) / len(ratios), top, max((a + b for a, b in pairwise(ratios)), default=top) / 2
+        after = [r if (r := self.pairs.get(f"{v} {w}")) is not None else self.contexts.get(v, 0.0) + alone
+                 for (v, w), alone in zip(pairwise(words), ratios[1:])]
+        return (sum(ratios) / len(ratios), top, max((a + b for a, b in pairwise(ratios)), default=top) / 2,
+                (ratios[0] + sum(after)) / len(ratios), max((a + b for a, b in zip(ratios, after)), default=top) / 2)
 
     def fit_curve(self, measures: np.ndarray, toxic: np.ndarray) -> None:
         """Logistic regression by Newton's method, slightly held back so that clean splits stay finite."""
@@ -86,7 +111,7 @@ class ToxicityModel:
             self.weights += np.linalg.solve(slope, x.T @ (toxic - p) - 0.1 * self.weights)
 
     def scores(self, texts: list[str]) -> list[float]:
-        x = (np.array([self.measures(t) for t in texts]).reshape(-1, 3) - self.center) / self.scale
+        x = (np.array([self.measures(t) for t in texts]).reshape(-1, len(MEASURES)) - self.center) / self.scale
         return (1 / (1 + np.exp(-np.clip(np.c_[x, np.ones(len(x))] @ self.weights, -30, 30)))).tolist()
 
 
@@ -112,19 +137,20 @@ def fit_toxicity(df: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_
 
     words = _words(F.col("text"))
     lagged = F.concat(F.array(F.lit("")), words)
-    pairs = F.array_distinct(F.arrays_zip(F.slice(lagged, F.lit(1), F.size(words)).alias("before"), words.alias("word")))
-    followed = (read.where("part = 'counts'").select("toxic", F.explode(pairs).alias("pair")).distinct()
-                .groupBy(F.col("pair.word").alias("word"))
-                .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary")))
+    pairs = F.zip_with(F.slice(lagged, F.lit(1), F.size(words)), words, lambda before, word: F.concat_ws(" ", before, word))
+    counted = (read.where("part = 'counts'").select("toxic", F.explode(pairs).alias("pair")).groupBy("pair")
+               .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary")).toArrow())
+    pair_counts = dict(zip(counted["pair"].to_pylist(), zip(counted["toxic"].to_pylist(), counted["ordinary"].to_pylist())))
+    known_words = df.sparkSession.createDataFrame(
+        pa.table({"word": pa.array(sorted({pair.split(" ")[1] for pair in pair_counts}), pa.string())}))
     shared = docs.select(F.explode(_words(F.col("text"))).alias("word")).groupBy("word").count()
-    rows = followed.join(shared, "word").collect()
-    model = ToxicityModel({r["word"]: (r["toxic"], r["ordinary"]) for r in rows}, {r["word"]: r["count"] for r in rows})
+    model = ToxicityModel(pair_counts, {r["word"]: r["count"] for r in shared.join(known_words, "word").collect()})
 
     sent = df.sparkSession.sparkContext.broadcast(model)
     measured = map_texts(read.where("part = 'curve'").select(F.struct("doc_id", "toxic").alias("doc_id"), "text"),
-                         "mean double, top double, pair double",
-                         lambda texts: dict(zip(("mean", "top", "pair"), map(list, zip(*map(sent.value.measures, texts))))))
-    curve = measured.select("doc_id.toxic", "mean", "top", "pair").collect()
+                         ", ".join(f"{name} double" for name in MEASURES),
+                         lambda texts: dict(zip(MEASURES, map(list, zip(*map(sent.value.measures, texts))))))
+    curve = measured.select("doc_id.toxic", *MEASURES).collect()
     read.unpersist()
     if len({r["toxic"] for r in curve}) == 2:
         model.fit_curve(np.array([r[1:] for r in curve]), np.array([r[0] for r in curve]))

@@ -21,8 +21,10 @@ from revlens.llm.simhash import near_duplicates
 from revlens.llm.spans import count_kind, spans_text
 from revlens.llm.texts import read_documents
 from revlens.llm.token_count import count_tokens
+from revlens.llm.token_files import read_token_files, write_token_files
 from revlens.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
 from revlens.llm.word_bpe import encode_words
+from revlens.session import scratch_path
 
 #: Tokens that a model reads at once; longer texts have to be cut.
 CONTEXT_TOKENS = 512
@@ -108,3 +110,10 @@ def line_repeats(spark: SparkSession, root: str) -> DataFrame:
     nothing = {"n_repeated": F.lit(0), "links": F.lit(0), "repeated_lines": F.array().cast("array<int>"),
                "kept_in": F.array().cast("array<bigint>")}
     return docs.join(found, "doc_id", "left").select("doc_id", *(F.coalesce(c, v).alias(c) for c, v in nothing.items()))
+
+
+def token_files(spark: SparkSession, root: str) -> DataFrame:
+    """Write all texts as compressed token files and read them back: place, length and checksum of each document's ids."""
+    path = scratch_path(spark, "token-files")
+    write_token_files(read_documents(spark, root), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), path)
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -34,7 +34,7 @@ END = 0
 SHARD_IDS = 1_000_000
 #: Passes over a shard at most, and how often a pair must be replaced for a rule to pay.
 PASSES, LEAST_USES = 10, 4
-PLACE_BITS = 20
+PLACE_BITS = 16
 #: How the vocabulary cuts a text before it merges bytes.
 PIECES = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
@@ -65,36 +65,38 @@ def encoder_of(definition: str) -> Encoder:
 
 def compress(ids: np.ndarray, n_ids: int) -> tuple[np.ndarray, np.ndarray]:
     """Symbols and rules (rows of two symbols) of ``ids``; rule i is written as symbol ``n_ids + i``."""
-    symbols, rules = ids.astype(np.int64), [np.zeros(0, np.int64)]
-    size = 1 << PLACE_BITS
+    symbols, rules = ids.astype(np.uint32), [np.zeros((0, 2), np.uint32)]
+    size, shift = 1 << PLACE_BITS, np.uint32(32 - PLACE_BITS)
     for turn in range(PASSES):
         before = len(symbols)
         left, right = symbols[:-1], symbols[1:]
-        pairs = left << 32 | right
-        inner = (left != END) & (right != END)
         # Each pair has a place in a table; of pairs with the same place one is counted, in the next pass maybe another.
-        place = pairs * np.int64(0x1E3779B97F4A7C15 + 2 * turn) >> (64 - PLACE_BITS) & (size - 1)
-        held = np.full(size, -1)
-        held[place[inner]] = pairs[inner]
-        same = held[place] == pairs
-        uses = np.where(same, np.bincount(place[same], minlength=size)[place], 0)
-        uses[uses < max(LEAST_USES, uses.max(initial=0) >> 3)] = 0
+        place = ((left * np.uint32(0x9E3779B1 + 2 * turn)) ^ right) * np.uint32(0x85EBCA6B) >> shift
+        held = np.zeros((2, size), np.uint32)
+        held[0][place], held[1][place] = left, right
+        same = (held[0][place] == left) & (held[1][place] == right) & (left != END) & (right != END)
+        uses = np.bincount(place[same], minlength=size)
+        uses[uses < max(LEAST_USES, uses.max(initial=0) >> 8)] = 0
+        ranks = np.where(uses, np.minimum(uses, size - 1) << PLACE_BITS | np.arange(size), 0).astype(np.uint32)
         # Strictly above the pair before and no lower than the pair after: two such pairs never overlap.
-        picked, rank = uses > 0, uses << PLACE_BITS | place
+        rank = ranks[place] * same
+        picked = rank > 0
         picked[1:] &= rank[1:] > rank[:-1]
         picked[:-1] &= rank[:-1] >= rank[1:]
-        paying = np.flatnonzero(np.bincount(place[picked], minlength=size) >= LEAST_USES)
-        names = np.zeros(size, np.int64)
-        names[paying] = n_ids + sum(map(len, rules)) + np.arange(len(paying))
         at = np.flatnonzero(picked)
-        at = at[names[place[at]] > 0]
-        symbols[at] = names[place[at]]
-        symbols = np.delete(symbols, at + 1)
-        rules.append(held[paying])
-        if before - len(symbols) < before // 200 + 1:
+        paying = np.flatnonzero(np.bincount(place[at], minlength=size) >= LEAST_USES)
+        names = np.zeros(size, np.uint32)
+        names[paying] = n_ids + sum(map(len, rules)) + np.arange(len(paying))
+        named = names[place[at]]
+        at = at[named > 0]
+        symbols[at] = named[named > 0]
+        left_over = np.ones(before, bool)
+        left_over[at + 1] = False
+        symbols = symbols[left_over]
+        rules.append(held[:, paying].T)
+        if before - len(symbols) <= before // 50:
             break
-    found = np.concatenate(rules)
-    return symbols.astype(np.uint32), np.stack([found >> 32, found & 0xFFFFFFFF], 1).astype(np.uint32)
+    return symbols, np.concatenate(rules)
 
 
 class Grammar:
@@ -198,7 +200,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     # One row for each part of the id range, however many documents it holds.
     before = files.groupBy("part").agg(F.sum("n_ids").alias("n_part")).select(
         "part", (F.sum("n_part").over(Window.orderBy("part")) - F.col("n_part")).alias("before"))
-    shards = files.join(before, "part").select(
+    shards = files.join(F.broadcast(before), "part").select(
         "doc_ids", (F.col("before") + F.col("start")).alias("start"), "vocabulary", "sizes", "rules", "lengths", "symbols")
     id_type = files.schema["doc_ids"].dataType.elementType.simpleString()
 

@@ -7,6 +7,7 @@ clash with its own; a null text counts as an empty one.
 
 from __future__ import annotations
 
+import math
 import os
 import shutil
 import tempfile
@@ -47,6 +48,14 @@ def documents_of(df: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     return df.select(df[id_col].alias("doc_id"), F.coalesce(df[text_col], F.lit("")).alias("text"))
 
 
+def in_blocks(df: DataFrame, id_col: str, size: int) -> Iterator[pa.Table]:
+    """All rows of ``df`` on the driver, about ``size`` of them at a time; rows with the same id come together."""
+    count = df.count()
+    n_blocks = math.ceil(1.1 * count / size) if count > size else 1  # hashing fills blocks unevenly
+    for number in range(n_blocks):
+        yield df.where(F.pmod(F.xxhash64(id_col), F.lit(n_blocks)) == number).toArrow()
+
+
 def map_texts(docs: DataFrame, schema: str, work: Callable[[list[str]], dict[str, list]],
               chars_at_once: int = 4_000_000) -> DataFrame:
     """Run ``work`` on groups of whole texts and put its columns beside the ids.

@@ -14,8 +14,6 @@ job that owns a third of all messages ships only one row per share.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -450,23 +448,8 @@ def summary_await(job_runs: DataFrame, messages: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ generic wait
 
-def default_predicate() -> Column:
-    return F.col("is_object") & (F.col("status") == DONE)
-
-
-def await_first_match(job_runs: DataFrame, messages: DataFrame,
-                      predicate: Callable[[], Column] = default_predicate,
-                      steps: tuple[str, ...] = STAGES) -> DataFrame:
-    """First message per expected job stage satisfying ``predicate``.
-
-    Messages are routed to the stage they address (exact ``job_id`` and
-    ``step``); the predicate is any boolean Column over the decoded message
-    (text, is_object, job_id, step, status, event_time, received_at) and the
-    expected run (run_id, started_at, interval_start).  Non-matching
-    messages are skipped, never errors.
-    """
-    routed = route_reports(decode_control(messages), job_runs, steps)
-    hits = routed.where(F.coalesce(predicate(), F.lit(False)))
-    first = first_by_arrival(hits, ["job_id", "run_id", "step"], ["text"])
+def await_addressed(job_runs: DataFrame, decoded: DataFrame, steps: tuple[str, ...] = STAGES) -> DataFrame:
+    """First of the ``decoded`` messages addressed to each expected job stage (exact ``job_id`` and ``step``)."""
+    first = first_by_arrival(route_reports(decoded, job_runs, steps), ["job_id", "run_id", "step"], ["text"])
     return first.select("job_id", "run_id", "step", "partition", "offset", "received_at",
                         F.col("text").alias("payload"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from revlens.operators import control, handoffs
+from revlens.operators import control, handoffs, waits
 from revlens.plans.snapshots import publish
 from revlens.sources.tables import Tables
 
@@ -60,8 +60,13 @@ def stage_first_outcome(spark: SparkSession, root: str) -> DataFrame:
     return control.stage_first_outcome(*_runs_and_messages(spark, root))
 
 
-def await_first_match(spark: SparkSession, root: str) -> DataFrame:
-    return control.await_first_match(*_runs_and_messages(spark, root))
+def await_first_match(spark: SparkSession, root: str, predicate: Column | None = None) -> DataFrame:
+    return waits.await_first_match(*_runs_and_messages(spark, root), predicate)
+
+
+def first_message_after_start(spark: SparkSession, root: str, accept: Column | None = None) -> DataFrame:
+    """Is the control topic alive?  The first message after every job start, or the first that ``accept`` takes."""
+    return waits.first_message_after_start(*_runs_and_messages(spark, root), accept)
 
 
 def stage_outcomes(spark: SparkSession, root: str) -> DataFrame:

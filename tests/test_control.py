@@ -4,6 +4,7 @@ import pandas as pd
 import pytest
 
 from revlens.operators import control
+from revlens.operators.waits import await_first_match
 from revlens.sources.tables import Tables
 from tests import rules
 from tests.conftest import table_dirs
@@ -293,7 +294,7 @@ def test_first_outcome_and_generic_wait(tables):
                 want[(r.job_id, r.run_id, step)] = (b[1], b[0][0], b[0][2])
     assert got == want
     waits = {(r["job_id"], r["run_id"], r["step"]): r["offset"]
-             for r in rows(control.await_first_match(t.job_runs, t.control_messages))}
+             for r in rows(await_first_match(t.job_runs, t.control_messages))}
     want_w = {}
     for r, m in _matched(runs, msgs):
         if m["is_object"] and m["status"] == "done":

@@ -426,26 +426,33 @@ def stage_await_with_retry(job_runs: DataFrame, messages: DataFrame) -> DataFram
 
 # ------------------------------------------------------------------ summary
 
-def summary_await(job_runs: DataFrame, messages: DataFrame) -> DataFrame:
-    """Per released run: did the summary step finish within 30 minutes of the
-    request (the aggregation's done)?  No freshness rule applies."""
-    released = jobs_released(job_runs, messages).select(
-        "job_id", "run_id", F.col("released_at").alias("requested_at"))
-    reports = readable_reports(decode_control(messages)).where(
-        (F.col("step") == SUMMARY_STEP) & ((F.col("status") == DONE) | F.col("status").isin(*FAILURE_STATUSES))
-    ).withColumn("kind", F.when(F.col("status") == DONE, "done").otherwise("failed"))
-    cand = reports.join(released, "job_id").where(F.col("received_at") >= F.col("requested_at"))
-    first = first_by_arrival(cand, ["job_id", "run_id"], ["kind"])
-    j = released.join(first, ["job_id", "run_id"], "left")
+def summary_answers(requests: DataFrame, messages: DataFrame, keys: list[str]) -> DataFrame:
+    """``outcome`` and ``decided_at`` of each of ``requests`` (``keys``, among them ``job_id``, and ``requested_at``).
+
+    The first summary report of the job from the request on decides, if it
+    comes within 30 minutes.  No freshness rule applies.
+    """
+    reports = readable_reports(decisive(decode_control(messages))).where(F.col("step") == SUMMARY_STEP).withColumn(
+        "kind", F.when(F.col("status") == DONE, "done").otherwise("failed"))
+    cand = reports.join(requests, "job_id").where(F.col("received_at") >= F.col("requested_at"))
+    j = requests.join(first_by_arrival(cand, keys, ["kind"]), keys, "left")
     in_time = F.col("received_at").isNotNull() & (
         F.col("received_at") <= plus_seconds(F.col("requested_at"), SUMMARY_LIMIT_S))
     return j.select(
-        "job_id", "run_id", "requested_at",
+        *keys, "requested_at",
         F.when(in_time, F.col("kind")).otherwise("timed_out").alias("outcome"),
         F.when(in_time, F.col("received_at")).alias("decided_at"),
     )
 
 
+def summary_await(job_runs: DataFrame, messages: DataFrame) -> DataFrame:
+    """Per released run: did the summary step finish within 30 minutes of the
+    request (the aggregation's done)?"""
+    released = jobs_released(job_runs, messages).select(
+        "job_id", "run_id", F.col("released_at").alias("requested_at"))
+    return summary_answers(released, messages, ["job_id", "run_id"])
+
+
 # ------------------------------------------------------------ generic wait
 
 def await_addressed(job_runs: DataFrame, decoded: DataFrame, steps: tuple[str, ...] = STAGES) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from revlens.functions import jsonx
 from revlens.functions.plan import computed
+from revlens.functions.text import decode_utf8
 from revlens.functions.timefmt import date_key, iso_text, iso_wall_date_key, parse_iso_instant, seoul_iso, \
     utc_iso_naive
 from revlens.operators import control
@@ -246,3 +247,38 @@ def failure_alerts(job_runs: DataFrame, messages: DataFrame, dag_id: str = MONIT
     )
     return df.withColumn("content", content).withColumn(
         "payload", F.to_json(F.struct(F.col("content")), _JSON_OPTS))
+
+
+# ----------------------------------------------------------- request audit
+
+def read_summary_requests(topic: DataFrame) -> DataFrame:
+    """Messages of the request topic with ``job_id`` and ``reason``, null for an overall-summary request.
+
+    Redelivered messages, equal in key and value, are one, received when the first was.
+    """
+    once = topic.groupBy("key", "value").agg(F.min("timestamp").alias("received_at"))
+    df = computed(once, "text", decode_utf8(F.col("value")))
+    df = computed(df, "_v", jsonx.parse_json_exact(F.col("text")))
+    v = F.col("_v")
+    job_id = jsonx.get_string(v, "$.job_id")
+    reason = (F.when(F.col("value").isNull(), "null_value").when(v.isNull(), "invalid_json")
+              .when(~jsonx.text_is_object(F.col("text"), v), "not_object").when(job_id.isNull(), "bad_job_id")
+              .when(~jsonx.get_string(v, "$.request_type").eqNullSafe(F.lit(SUMMARY_REQUEST_TYPE)), "other_type"))
+    return df.select("key", "text", "received_at", job_id.alias("job_id"), reason.alias("reason"))
+
+
+def summary_request_audit(job_runs: DataFrame, messages: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per job: released runs against summary requests, and how the first request was answered.
+
+    ``requests`` comes from ``read_summary_requests``.  ``verdict`` is 'missing'
+    if runs lack a request, 'extra' if there are more requests than runs.
+    """
+    released = control.jobs_released(job_runs, messages).groupBy("job_id").agg(F.count(F.lit(1)).alias("released"))
+    asked = requests.where(F.col("reason").isNull()).groupBy("job_id").agg(
+        F.count(F.lit(1)).alias("requested"), F.min("received_at").alias("requested_at"))
+    answers = control.summary_answers(asked.select("job_id", "requested_at"), messages, ["job_id"]).drop("requested_at")
+    both = released.join(asked, "job_id", "full").join(answers, "job_id", "left").fillna(0, ["released", "requested"])
+    verdict = (F.when(F.col("requested") < F.col("released"), "missing")
+               .when(F.col("requested") > F.col("released"), "extra").otherwise("ok"))
+    return both.select("job_id", "released", "requested", F.col("requested_at").alias("first_requested_at"),
+                       verdict.alias("verdict"), F.col("outcome").alias("answer"))

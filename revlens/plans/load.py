@@ -3,23 +3,24 @@
 The load replaces one landing day in the review table.  Decisions that gate
 a write (is there a non-empty file, is the day under its error budget) are
 taken from tiny aggregates; only day keys and counts reach the driver.
-Every write is a new snapshot under the shared checkpoint root.
+Every write goes to new folders under the shared checkpoint root.
 """
 
 from __future__ import annotations
 
 import logging
 from dataclasses import dataclass, field
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators import handoffs, ingest, landing, stats
 from revlens.plans.snapshots import publish, read_snapshot, write_snapshot
-from revlens.schemas import JOB_STATS_DOC, REVIEW, REVIEW_COLUMNS
-from revlens.sources.tables import Tables
+from revlens.schemas import JOB_STATS_DOC, REVIEW_COLUMNS
+from revlens.session import scratch_path
+from revlens.sources.daytable import DayTable
+from revlens.sources.landing import list_objects, read_lines
+from revlens.sources.tables import Tables, table_path
 
 log = logging.getLogger(__name__)
 
@@ -106,12 +107,16 @@ def load_reconcile(spark: SparkSession, root: str) -> DataFrame:
     return ingest.load_reconcile(t.review_lines, t.reviews)
 
 
+def review_table(spark: SparkSession, root: str, key_column: str = "yyyymmdd") -> DayTable:
+    """The stored review table, ready to have days replaced; the stored files stay as they are."""
+    return DayTable.create(spark, scratch_path(spark, "reviews"), table_path(root, "reviews"), key_column)
+
+
 def review_replace_day(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE,
                        key_column: str = "yyyymmdd") -> DataFrame:
-    """Replace one day and write the table as a new snapshot."""
-    t = Tables(spark, root)
-    out = ingest.review_replace_day(t.reviews, t.review_lines, run_date, key_column)
-    return read_snapshot(spark, write_snapshot(out, "reviews"), REVIEW)
+    """Replace one day and return the new version of the table."""
+    batch = ingest.day_batch(Tables(spark, root).review_lines, run_date).where(F.col("reason").isNull())
+    return review_table(spark, root, key_column).replace([run_date], batch).rows()
 
 
 # --------------------------------------------------------------- day load
@@ -126,23 +131,31 @@ class LoadReport:
     table_path: str | None = None
     quarantine_path: str | None = None
 
+    def days(self) -> list[tuple[str, str, int]]:
+        """Each day with 'loaded', 'skipped' (nothing to load) or 'failed' (too many errors), and its rejected lines."""
+        how = dict.fromkeys(self.loaded, "loaded") | dict.fromkeys(self.over_budget, "failed")
+        return [(d, how.get(d, "skipped"), self.rejected.get(d, 0)) for d in self.run_dates]
+
 
-def load_days(spark: SparkSession, reviews: DataFrame, files: DataFrame, lines: DataFrame,
+def load_days(spark: SparkSession, reviews: DataFrame | DayTable, files: DataFrame, lines: DataFrame,
               run_dates: list[str], key_column: str = "yyyymmdd",
               max_errors: int = ingest.MAX_ERRORS, prefix: str = ingest.LANDING_PREFIX) -> tuple[DataFrame, LoadReport]:
-    """Load landing days into the review table; returns the new table snapshot.
+    """Load landing days into the review table; returns the rows of its new version.
 
     ``prefix`` is the folder or bucket path that holds the day folders.
+    ``reviews`` is a table of days, whose own key column then counts; any other
+    DataFrame is written once to begin one.
 
     Per day: the day's ``.json.gz`` files are selected; without a non-empty
     one nothing happens.  The selected lines are parsed once into a staging
     snapshot; rejected lines go to a quarantine snapshot; a day with
     ``max_errors`` or more rejects is refused whole.  Accepted days replace
-    their rows (by ``key_column``) in one pass over the table, with the same
-    result as loading them one after another in the given order: with
+    their rows in one pass, which writes only their own rows, with the same
+    result as loading them one after another in the given order: by
     ``yyyymmdd`` a later day's delete also removes earlier batches' rows
     dated that day.
     """
+    current = reviews.rows() if isinstance(reviews, DayTable) else reviews
     report = LoadReport(run_dates=list(dict.fromkeys(run_dates)))
     days = spark.createDataFrame([(d,) for d in report.run_dates], "run_date string")
     guard = landing.load_guard_for(days, files, prefix).where("load").select("run_date").collect()
@@ -150,14 +163,14 @@ def load_days(spark: SparkSession, reviews: DataFrame, files: DataFrame, lines:
     loadable = [d for d in report.run_dates if d in loadable_set]
     report.skipped_empty = [d for d in report.run_dates if d not in loadable]
     if not loadable:
-        return reviews, report
+        return current, report
 
     p = F.col("path")
     selected = files.where(ingest.in_day_folder(p, prefix) & ingest.is_data_file(p)
                            & ingest.folder_of(p).isin(*loadable)).select("path")
-    # The beginnings of the paths reach the scan, which then skips the other days.
-    in_days = reduce(or_, (p.startswith(f"{prefix.rstrip('/')}/{d}/") for d in loadable))
-    day_lines = lines.where(in_days).join(selected, "path", "left_semi")
+    # The range of the paths reaches the scan, which then skips what lies before and after these days.
+    folders = f"{prefix.rstrip('/')}/{min(loadable)}/", f"{prefix.rstrip('/')}/{max(loadable)}0"
+    day_lines = lines.where((p >= folders[0]) & (p < folders[1])).join(selected, "path", "left_semi")
     staged_path = write_snapshot(ingest.parse_review_lines(day_lines), "staged-lines")
     staged = spark.read.parquet(staged_path)
 
@@ -173,29 +186,61 @@ def load_days(spark: SparkSession, reviews: DataFrame, files: DataFrame, lines:
     ok_days = [d for d in loadable if d not in report.over_budget]
     report.loaded = ok_days
     if not ok_days:
-        return reviews, report
-
-    batch = staged.where(F.col("reason").isNull() & F.col("load_date").isin(*ok_days))
-    k = F.col(key_column)
-    kept = reviews.where(k.isNull() | ~k.isin(*ok_days)).select(*REVIEW_COLUMNS)
-    # Position of each loaded day in load order; a batch row survives unless
-    # a later day's delete matches its key.
-    order = F.create_map(*[x for i, d in enumerate(ok_days) for x in (F.lit(d), F.lit(i))])
-    survives = F.coalesce(F.element_at(order, k) <= F.element_at(order, F.col("load_date")), F.lit(True))
-    out = kept.unionByName(batch.where(survives).select(*REVIEW_COLUMNS))
-    report.table_path = write_snapshot(out, "reviews")
-    return read_snapshot(spark, report.table_path, REVIEW), report
+        return current, report
+
+    if not isinstance(reviews, DayTable):
+        base = write_snapshot(reviews.select(*REVIEW_COLUMNS), "reviews-base")
+        reviews = DayTable.create(spark, scratch_path(spark, "reviews"), base, key_column)
+    # A batch row survives unless a later day's delete matches its key.
+    order = F.broadcast(spark.createDataFrame(list(zip(ok_days, range(len(ok_days)))), "replaced_by string, place int"))
+    batch = (staged.where(F.col("reason").isNull())
+             .join(order.select(F.col("replaced_by").alias("load_date"), F.col("place").alias("loaded")), "load_date")
+             .join(order, F.col(reviews.key_column) == F.col("replaced_by"), "left")
+             .where(F.col("place").isNull() | (F.col("place") <= F.col("loaded"))))
+    table = reviews.replace(ok_days, batch)
+    report.table_path = table.path
+    return table.rows(), report
 
 
 def review_day_load(spark: SparkSession, root: str, run_date: str = DEFAULT_RUN_DATE,
                     prefix: str = ingest.LANDING_PREFIX) -> DataFrame:
     """Load one run date's landing folder, replacing that day (by yyyymmdd)."""
     t = Tables(spark, root)
-    df, report = load_days(spark, t.reviews, t.landing_files, t.review_lines, [run_date], prefix=prefix)
+    df, report = load_days(spark, review_table(spark, root), t.landing_files, t.review_lines, [run_date], prefix=prefix)
     log.info("day load report: %s", report)
     return df
 
 
+def load_every_day(spark: SparkSession, reviews: DataFrame | DayTable, files: DataFrame, lines: DataFrame,
+                   prefix: str = ingest.LANDING_PREFIX, max_errors: int = ingest.MAX_ERRORS) -> tuple[DataFrame, LoadReport]:
+    """Load all days found under ``prefix``, in their order, each with its own guard and error limit.
+
+    Returns the table and a report, whose ``days()`` tells how each day went.
+    """
+    folder = ingest.folder_of(F.col("path"))
+    found = files.where(ingest.in_day_folder(F.col("path"), prefix) & F.try_to_date(folder, "yyyyMMdd").isNotNull())
+    run_dates = [r.day for r in found.select(folder.alias("day")).distinct().orderBy("day").collect()]
+    return load_days(spark, reviews, files, lines, run_dates, max_errors=max_errors, prefix=prefix)
+
+
+def landing_backfill(spark: SparkSession, root: str, prefix: str | None = None) -> DataFrame:
+    """Load the whole landing area into the review table, day after day.
+
+    Without ``prefix`` the stored listing and lines are loaded, else the real
+    ``.json.gz`` files under that folder or bucket.  Writes the rejected lines
+    and a report with one row for each day beside the table.
+    """
+    t = Tables(spark, root)
+    if prefix is None:
+        table, report = load_every_day(spark, review_table(spark, root), t.landing_files, t.review_lines)
+    else:
+        files = list_objects(spark, prefix)
+        lines = read_lines(spark, prefix, names="*.json.gz")
+        table, report = load_every_day(spark, review_table(spark, root), files, lines, prefix)
+    write_snapshot(spark.createDataFrame(report.days(), "run_date string, status string, n_rejected long"), "backfill-report")
+    return table
+
+
 # ----------------------------------------------------------- refresh docs
 
 @dataclass
@@ -249,7 +294,7 @@ def load_and_refresh(spark: SparkSession, root: str) -> DataFrame:
         F.min("logical_date").alias("first_at"))
     run_dates = [r.run_date for r in firsts.orderBy("first_at", "run_date").collect()]
     # Replacing by landing folder makes a day triggered twice load once.
-    table, report = load_days(spark, t.reviews, t.landing_files, t.review_lines, run_dates, key_column="load_date")
+    table, report = load_days(spark, review_table(spark, root, "load_date"), t.landing_files, t.review_lines, run_dates)
     log.info("load report: %s", report)
     jobs = runs.select("job_id").where(F.col("job_id").isNotNull())
     docs, _ = refresh_documents(t.job_stats_docs, table, jobs=jobs)

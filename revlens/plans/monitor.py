@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from revlens.operators import control, handoffs, waits
+from revlens.operators import control, handoffs, reports, waits
 from revlens.plans.snapshots import publish
 from revlens.sources.tables import Tables
 
@@ -92,8 +92,6 @@ def stage_timing(spark: SparkSession, root: str) -> DataFrame:
 def job_run_report(spark: SparkSession, root: str) -> DataFrame:
     """Per job run: crawler verdict, stage outcomes, release, loaded review
     rows and whether a statistics document is stored."""
-    from revlens.operators import reports
-
     t = _t(spark, root)
     return reports.job_run_report(t.job_runs, t.control_messages, t.crawl_responses, t.reviews, t.job_stats_docs)
 
@@ -148,3 +146,16 @@ def summary_trigger_build(spark: SparkSession, root: str) -> DataFrame:
 
 def summary_request_build(spark: SparkSession, root: str, as_of: Column | None = None) -> DataFrame:
     return handoffs.summary_requests_for_runs(_t(spark, root).job_runs, as_of)
+
+
+def summary_request_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Check the summary hand-over; messages that are no valid request are set aside with a reason."""
+    t = _t(spark, root)
+    found = publish(handoffs.read_summary_requests(t.summary_requests), "summary-requests-read")
+    publish(found.where(F.col("reason").isNotNull()), "summary-requests-set-aside")
+    return handoffs.summary_request_audit(t.job_runs, t.control_messages, found)
+
+
+def monitoring_daily(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return reports.monitoring_daily(t.crawl_requests, t.crawl_responses, t.job_runs, t.control_messages, t.review_lines, t.reviews)

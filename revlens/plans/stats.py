@@ -7,13 +7,18 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.operators import analytics, ingest, stats, tableread
+from revlens.operators import analytics, current, ingest, overview, stats, tableread
+from revlens.plans.snapshots import publish
+from revlens.session import scratch_path
+from revlens.sources.history import DocumentHistory
 from revlens.sources.tables import Tables, table_path
 
 log = logging.getLogger(__name__)
 
 # Job selected when the single-job filter runs without one.
 DEFAULT_JOB = "job-20240215-xl-0001"
+# Run time of a kept refresh that is started without one: 2024-04-01, 00:00 UTC.
+DEFAULT_REFRESH = 1711929600
 
 
 def _reviews(spark, root):
@@ -129,3 +134,25 @@ def review_sentiment_model(spark: SparkSession, root: str) -> DataFrame:
     log.warning("sentiment model held-out accuracy %.4f (model %s, report %s)",
                 result.held_out_accuracy or float("nan"), model_path, report_path)
     return result.predictions
+
+
+def review_current(spark: SparkSession, root: str) -> DataFrame:
+    """Write the review table without reloads and re-crawls beside the stored one."""
+    return publish(current.review_current(_reviews(spark, root)), "reviews-current")
+
+
+def job_overall_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One overall summary per job, the work that a summary request asks for."""
+    return overview.job_overall_summary(_reviews(spark, root))
+
+
+def job_stats_history(spark: SparkSession, root: str, as_of: Column | None = None, path: str | None = None) -> DataFrame:
+    """Refresh every job's document and keep it beside all earlier ones.
+
+    ``path`` is the folder of a history that earlier runs wrote; without it a new
+    one begins with the stored documents.
+    """
+    history = DocumentHistory(spark, path or scratch_path(spark, "job-stats-history"), table_path(root, "job_stats_docs"))
+    run_time = as_of if as_of is not None else F.timestamp_seconds(F.lit(DEFAULT_REFRESH))
+    history.add(stats.job_stats_document(_reviews(spark, root), run_time))
+    return history.rows()

@@ -127,6 +127,7 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "review_lines": REVIEW_LINES,
     "landing_files": LANDING_FILES,
     "control_messages": CONTROL_MESSAGES,
+    "summary_requests": CONTROL_MESSAGES,
     "job_runs": JOB_RUNS,
     "crawl_requests": CRAWL_REQUESTS,
     "crawl_responses": CRAWL_RESPONSES,

@@ -26,15 +26,21 @@ def list_objects(spark: SparkSession, root: str) -> DataFrame:
     return files.select(path.alias("path"), "size", "last_modified", folder_of(path).alias("load_date"))
 
 
-def read_lines(spark: SparkSession, paths: list[str] | str, strip_prefix: str = "file:") -> DataFrame:
+def read_lines(spark: SparkSession, paths: list[str] | str, strip_prefix: str = "file:",
+               names: str | None = None) -> DataFrame:
     """Raw lines of text files (gzip read transparently) as (path, line_no, value).
 
+    With ``names``, a pattern such as ``*.json.gz``, all files so named anywhere below ``paths``.
+
     ``value`` keeps the line's bytes exactly (no decoding), so invalid UTF-8
     reaches the repair step untouched.  A gzip file is one split, so lines
     keep their order inside a task; ``line_no`` is the position within the
     file, computed from a per-file offset (a small aggregate), not a sort.
     """
-    df = (spark.read.option("lineSep", "\n").text(paths)
+    reader = spark.read.option("lineSep", "\n")
+    if names:
+        reader = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", names)
+    df = (reader.text(paths)
           .select(F.col("_metadata.file_path").alias("path"), F.col("value").cast("binary").alias("value"),
                   F.monotonically_increasing_id().alias("_id")))
     first = df.groupBy("path").agg(F.min("_id").alias("_first"))

@@ -14,19 +14,19 @@ may be toxic in one line only.  Both are taken with and without the pairs, as
 words may be harmless singly and toxic together.  A logistic curve, fitted to labelled documents
 that the counts did not use, turns these measures into a score.
 
-Counts per class come from a bounded sample of labelled documents, so the model
-that the workers receive is bounded too; the shared counts cover every text.
+Counts per class come from a bounded sample of labelled documents, so the tables
+that the workers receive are bounded too; the shared counts cover every text.
+The tables are arrays over hashes of words and are sent to the workers once.
 """
 
 from __future__ import annotations
 
-import math
 import re
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +37,8 @@ MEASURES = ("mean", "top", "neighbours", "pair_mean", "pair_top")
 #: Labelled documents that each class's counts, and the curve, are fitted to at most.
 SAMPLE = 1500
 THRESHOLD = 0.3
+#: Words that a worker remembers the place of.
+KEPT_WORDS = 1_000_000
 words_of = re.compile(r"[^\W_]+").findall
 
 
@@ -44,61 +46,99 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
-class ToxicityModel:
-    """Log-likelihood ratios of word pairs, words and stems, and the curve that turns a text's ratios into a score."""
-
-    def __init__(self, pairs: dict[str, tuple[int, int]], shared: dict[str, int]):
-        """``pairs``: for two words with a blank between, how often they occur in toxic and in ordinary documents."""
-        followed: dict[str, list[int]] = {}
-        contexts: dict[str, list[int]] = {}  # for each first word: pairs and different pairs of both classes
-        for pair, counts in pairs.items():
-            before, word = pair.split(" ")
-            follows, context = followed.setdefault(word, [0, 0]), contexts.setdefault(before, [0, 0, 0, 0])
-            for side in (0, 1):
-                follows[side] += counts[side] > 0
-                context[side] += counts[side]
-                context[2 + side] += counts[side] > 0
-        stems: dict[str, list[int]] = {}
-        stem_shared: dict[str, int] = {}
-        for word, counts in followed.items():
-            entry = stems.setdefault(word[:STEM], [0, 0])
-            entry[0] += counts[0]
-            entry[1] += counts[1]
-            stem_shared[word[:STEM]] = stem_shared.get(word[:STEM], 0) + shared.get(word, 0)
-        all_shared = sum(stem_shared.values()) + 0.5 * len(stems) or 1.0
-        chance = []  # for each class: of stems and of words
-        for side in (0, 1):
-            total = sum(c[side] for c in followed.values()) or 1
-            freed = [DISCOUNT * sum(c[side] > 0 for c in level.values()) / total or 1.0 for level in (stems, followed)]
-            of_stem = {s: max(c[side] - DISCOUNT, 0) / total + freed[0] * (stem_shared[s] + 0.5) / all_shared
-                       for s, c in stems.items()}
-            of_word = {w: max(c[side] - DISCOUNT, 0) / total + freed[1] * of_stem[w[:STEM]]
-                       * (shared.get(w, 0) + 0.5) / (stem_shared[w[:STEM]] + 0.5) for w, c in followed.items()}
-            chance.append((of_stem, of_word))
-        ratios = [{k: float(np.log(p / chance[1][level][k])) for k, p in chance[0][level].items()} for level in (0, 1)]
-        self.stems, self.words = ratios
-        left = {v: [DISCOUNT * c[2 + side] / c[side] if c[side] else 1.0 for side in (0, 1)] for v, c in contexts.items()}
-        self.contexts = {v: math.log(toxic / ordinary) for v, (toxic, ordinary) in left.items()}
-        self.pairs = {}
-        for pair, counts in pairs.items():
-            before, word = pair.split(" ")
-            toxic, ordinary = (max(counts[side] - DISCOUNT, 0) / (contexts[before][side] or 1)
-                               + left[before][side] * chance[side][1][word] for side in (0, 1))
-            self.pairs[pair] = math.log(toxic / ordinary)
-        self.center, self.scale = np.zeros(len(MEASURES)), np.ones(len(MEASURES))
-        self.weights = np.array([0.0, 0.0, 1.0, 0.0, 0.0, 0.0])
+def _hash(word: str) -> int:
+    """What Spark's ``xxhash64`` gives for a text."""
+    value = xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass"), 42)
+    return value - (1 << 64) if value >> 63 else value
+
+
+class Vocabulary(dict):
+    """The place of a word among the known words, else of its stem behind them, else the place behind both."""
+
+    def __init__(self, words: np.ndarray, stems: np.ndarray):
+        """``words`` and ``stems``: sorted hashes."""
+        super().__init__()
+        self.words, self.stems = words, stems
+
+    def __missing__(self, word: str) -> int:
+        if len(self) > KEPT_WORDS:
+            self.clear()
+        place, known = 0, False
+        for hashes, text in ((self.words, word), (self.stems, word[:STEM])):
+            value = _hash(text)
+            at = int(np.searchsorted(hashes, value))
+            known = at < len(hashes) and int(hashes[at]) == value
+            if known:
+                place += at
+                break
+            place += len(hashes)
+        self[word] = place
+        return place
+
+    def places(self, text: str) -> np.ndarray:
+        words = words_of(text.lower())
+        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+
+
+class Ratios:
+    """Log ratios of toxic to ordinary likelihood: of pairs, of words and stems, and of what a first word leaves to others."""
+
+    def __init__(self, pairs: dict[str, np.ndarray], stem_of: dict[int, int], shared: np.ndarray):
+        """``pairs``: columns ``before`` and ``word`` (hashes), ``toxic`` and ``ordinary`` (how often); ``shared``: by word."""
+        words, word = np.unique(pairs["word"], return_inverse=True)
+        stems, stem = np.unique(np.array([stem_of[w] for w in words.tolist()], np.int64), return_inverse=True)
+        self.vocabulary = Vocabulary(words, stems)
+        before = np.searchsorted(words, pairs["before"])
+        inside = (before < len(words)) & (words[np.minimum(before, len(words) - 1)] == pairs["before"]) if len(words) else before > 0
+        first = np.where(inside, before, len(words))  # the beginning of a text is a first word of its own
+        counts = [pairs["toxic"], pairs["ordinary"]]
+        stem_shared = np.bincount(stem, shared, len(stems))
+        all_shared = stem_shared.sum() + 0.5 * len(stems) or 1.0
+        of_pair, of_word, of_stem, left_over = [], [], [], []
+        for count in counts:
+            follows = np.bincount(word, count > 0, len(words))
+            stem_follows = np.bincount(stem, follows, len(stems))
+            total = follows.sum() or 1
+            freed = [DISCOUNT * (level > 0).sum() / total or 1.0 for level in (stem_follows, follows)]
+            by_stem = np.maximum(stem_follows - DISCOUNT, 0) / total + freed[0] * (stem_shared + 0.5) / all_shared
+            by_word = np.maximum(follows - DISCOUNT, 0) / total + freed[1] * by_stem[stem] * (shared + 0.5) / (stem_shared[stem] + 0.5)
+            seen, kinds = (np.bincount(first, w, len(words) + 1) for w in (count, count > 0))
+            left = np.where(seen > 0, DISCOUNT * kinds / np.maximum(seen, 1), 1.0)
+            of_pair.append(np.maximum(count - DISCOUNT, 0) / np.maximum(seen[first], 1) + left[first] * by_word[word])
+            of_word.append(by_word)
+            of_stem.append(by_stem)
+            left_over.append(left[:-1])
+        word_ratio, stem_ratio, after, pair_ratio = (np.log(toxic / ordinary) for toxic, ordinary in (of_word, of_stem, left_over, of_pair))
+        self.alone = np.concatenate([word_ratio, stem_ratio, [0.0]]).astype(np.float32)
+        self.after = np.concatenate([after, np.zeros(len(stems) + 1)]).astype(np.float32)
+        keys = first * len(self.alone) + word
+        order = np.flatnonzero(inside)[np.argsort(keys[inside])]
+        self.pairs = np.append(keys[order], -1)
+        self.pair_ratio = np.append(pair_ratio[order], 0).astype(np.float32)
 
     def measures(self, text: str) -> tuple[float, ...]:
         """Mean ratio of a text's words, the largest of a word and of two neighbours; mean and largest ratio of its pairs."""
-        words = words_of(text.lower())
-        ratios = [r if (r := self.words.get(w)) is not None else self.stems.get(w[:STEM], 0.0) for w in words]
-        if not ratios:
+        places = self.vocabulary.places(text)
+        if not len(places):
             return (0.0,) * len(MEASURES)
-        top = max(ratios)
-        after = [r if (r := self.pairs.get(f"{v} {w}")) is not None else self.contexts.get(v, 0.0) + alone
-                 for (v, w), alone in zip(pairwise(words), ratios[1:])]
-        return (sum(ratios) / len(ratios), top, max((a + b for a, b in pairwise(ratios)), default=top) / 2,
-                (ratios[0] + sum(after)) / len(ratios), max((a + b for a, b in zip(ratios, after)), default=top) / 2)
+        ratios = self.alone[places]
+        keys = places[:-1] * len(self.alone) + places[1:]
+        at = np.searchsorted(self.pairs[:-1], keys)
+        after = np.where(self.pairs[at] == keys, self.pair_ratio[at], self.after[places[:-1]] + ratios[1:])
+        top = ratios.max()
+        return tuple(map(float, (
+            ratios.mean(), top, (ratios[:-1] + ratios[1:]).max(initial=-np.inf) / 2 if len(places) > 1 else top / 2,
+            (ratios[0] + after.sum()) / len(places), (ratios[:-1] + after).max(initial=-np.inf) / 2 if len(places) > 1 else top / 2)))
+
+
+class ToxicityModel:
+    """Ratios that the workers hold, and the curve that turns a text's measures into a score."""
+
+    def __init__(self, ratios):
+        """``ratios``: a broadcast of ``Ratios``."""
+        self.ratios = ratios
+        self.center, self.scale = np.zeros(len(MEASURES)), np.ones(len(MEASURES))
+        self.weights = np.array([0.0, 0.0, 1.0, 0.0, 0.0, 0.0])
 
     def fit_curve(self, measures: np.ndarray, toxic: np.ndarray) -> None:
         """Logistic regression by Newton's method, slightly held back so that clean splits stay finite."""
@@ -111,10 +151,27 @@ class ToxicityModel:
             self.weights += np.linalg.solve(slope, x.T @ (toxic - p) - 0.1 * self.weights)
 
     def scores(self, texts: list[str]) -> list[float]:
-        x = (np.array([self.measures(t) for t in texts]).reshape(-1, len(MEASURES)) - self.center) / self.scale
+        x = (np.array([self.ratios.value.measures(t) for t in texts]).reshape(-1, len(MEASURES)) - self.center) / self.scale
         return (1 / (1 + np.exp(-np.clip(np.c_[x, np.ones(len(x))] @ self.weights, -30, 30)))).tolist()
 
 
+def _count_words(docs: DataFrame, known: np.ndarray) -> pa.Table:
+    """How often each of the ``known`` words (sorted hashes) occurs in all texts, by its ``place`` among them."""
+    ship_package(docs.sparkSession)
+    sent = docs.sparkSession.sparkContext.broadcast(Vocabulary(known, np.zeros(0, np.int64)))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(len(known_words := sent.value.words) + 1, np.int64)
+        for batch in batches:
+            for first in range(0, batch.num_rows, 500):
+                places = [sent.value.places(text.as_py()) for text in batch.column(0)[first:first + 500]]
+                found += np.bincount(np.concatenate(places), minlength=len(found))
+        place = np.flatnonzero(found[:len(known_words)])
+        yield pa.RecordBatch.from_pydict({"place": place, "n": found[place]})
+
+    return docs.select("text").mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+
+
 def fit_toxicity(df: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  label_col: str = "toxic", sample: int = SAMPLE) -> ToxicityModel:
     """Fit a model to ``df`` and to the rows of ``labels`` (``id_col``, ``label_col`` 0 or 1).
@@ -137,19 +194,23 @@ def fit_toxicity(df: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_
 
     words = _words(F.col("text"))
     lagged = F.concat(F.array(F.lit("")), words)
-    pairs = F.zip_with(F.slice(lagged, F.lit(1), F.size(words)), words, lambda before, word: F.concat_ws(" ", before, word))
-    counted = (read.where("part = 'counts'").select("toxic", F.explode(pairs).alias("pair")).groupBy("pair")
-               .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary")).toArrow())
-    pair_counts = dict(zip(counted["pair"].to_pylist(), zip(counted["toxic"].to_pylist(), counted["ordinary"].to_pylist())))
-    known_words = df.sparkSession.createDataFrame(
-        pa.table({"word": pa.array(sorted({pair.split(" ")[1] for pair in pair_counts}), pa.string())}))
-    shared = docs.select(F.explode(_words(F.col("text"))).alias("word")).groupBy("word").count()
-    model = ToxicityModel(pair_counts, {r["word"]: r["count"] for r in shared.join(known_words, "word").collect()})
-
-    sent = df.sparkSession.sparkContext.broadcast(model)
+    pairs = F.arrays_zip(F.slice(lagged, F.lit(1), F.size(words)).alias("before"), words.alias("word"))
+    counted = (read.where("part = 'counts'").select("toxic", F.explode(pairs).alias("pair"))
+               .groupBy(F.xxhash64("pair.before").alias("before"), F.xxhash64("pair.word").alias("word"))
+               .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary"),
+                    F.min(F.xxhash64(F.substring("pair.word", 1, STEM))).alias("stem")).toArrow())
+    pair_counts = {name: counted[name].to_numpy() for name in counted.column_names}
+    stem_of = dict(zip(pair_counts["word"].tolist(), pair_counts["stem"].tolist()))
+    known = np.sort(np.array(list(stem_of), np.int64))
+    shared = np.zeros(len(known), np.int64)
+    everywhere = _count_words(docs, known)
+    shared[everywhere["place"].to_numpy()] = everywhere["n"].to_numpy()
+    model = ToxicityModel(df.sparkSession.sparkContext.broadcast(Ratios(pair_counts, stem_of, shared)))
+
+    ratios = model.ratios
     measured = map_texts(read.where("part = 'curve'").select(F.struct("doc_id", "toxic").alias("doc_id"), "text"),
                          ", ".join(f"{name} double" for name in MEASURES),
-                         lambda texts: dict(zip(MEASURES, map(list, zip(*map(sent.value.measures, texts))))))
+                         lambda texts: dict(zip(MEASURES, map(list, zip(*map(ratios.value.measures, texts))))))
     curve = measured.select("doc_id.toxic", *MEASURES).collect()
     read.unpersist()
     if len({r["toxic"] for r in curve}) == 2:

@@ -22,23 +22,28 @@ from os.path import commonprefix
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from revlens.llm.texts import documents_of, map_texts
 
 WORD_END = "</w>"
-#: How the vocabulary cuts lower-case text into words.
-PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+"
 #: Below this letter all versions of Unicode cut and lower-case alike.
 LATIN_END = "\u0250"
+far_letter = re.compile(f"[{LATIN_END}-\U0010ffff]").search
 #: Words whose encodings a worker keeps for later texts.
 KEPT_WORDS = 800_000
 #: Stands for the merge of a single character, which has none.
 LETTER = (-1, "", "")
 
 
+def _latin_pieces() -> re.Pattern[str]:
+    """How the vocabulary cuts lower-case text into words, with the letters and numbers below ``LATIN_END`` spelled out."""
+    lower = sorted({c for n in range(ord(LATIN_END)) for c in chr(n).lower()})
+    letters, numbers = (re.escape("".join(c for c in lower if unicodedata.category(c)[0] == kind)) for kind in "LN")
+    return re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{letters}]+|[{numbers}]|[^\\x09-\\x0D\\x20\\x85\\xA0{letters}{numbers}]+")
+
+
 def _byte_letters() -> dict[int, str]:
     """The letter that stands for each byte: itself if it prints, else the next free one from 256 on."""
     printing = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -58,7 +63,7 @@ class WordEncoder:
         self.at_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         self.longest = max(len(t.removesuffix(WORD_END)) for t in self.ids)
         self.letters = _byte_letters()
-        self.pieces = regex.compile(PIECES)
+        self.pieces = _latin_pieces()
         self.made = {left + right: (rank, left, right) for (left, right), rank in self.ranks.items()}
         self.whole: dict[str, bool] = {}
         self.tokens = pa.array([t for t, _ in sorted((self.ids | self.special).items(), key=lambda entry: entry[1])])
@@ -72,7 +77,7 @@ class WordEncoder:
         for part in self.at_special.split(text) if self.special else [text]:
             if part in self.special:
                 found.append(part)
-            elif part.isascii() or max(part) < LATIN_END:
+            elif part.isascii() or not far_letter(part):
                 found += self.pieces.findall(unicodedata.normalize("NFC", part).lower())
             else:  # what counts as a letter elsewhere depends on the Unicode tables that the library has
                 normal = self.splitter.normalizer.normalize_str(part)

@@ -327,16 +327,19 @@ def run_monitor(spark: SparkSession, source_folder: str | None, job_runs: DataFr
     the same ``work_dir`` resumes from the checkpoint.
 
     ``partitions`` is the topic's number of partitions; by default those that
-    the table's files hold now, or 1 for a ``stream``.  ``finalize`` judges
+    the table's files hold now.  A ``stream`` needs it: with too few, reports of
+    a partition that lags behind would be lost.  ``finalize`` judges
     what is still open as if every deadline had passed; ask for it only when
     no more messages will come, since what it emits is final.
     """
-    if partitions is None and stream is None:
+    if partitions is None and stream is not None:
+        raise ValueError("partitions: say how many partitions the stream's topic has")
+    if partitions is None:
         path, names = table_files(spark, source_folder, "control_messages")
         partitions = (spark.read.schema(TABLE_SCHEMAS["control_messages"]).option("pathGlobFilter", names).parquet(path)
                       .select("partition").distinct().count())
     work_dir = work_dir or scratch_path(spark, "monitor")
-    handler = MonitorStream(spark, job_runs, work_dir, lateness_s, outputs, partitions or 1)
+    handler = MonitorStream(spark, job_runs, work_dir, lateness_s, outputs, max(partitions, 1))
     if stream is None:
         stream = stream_table(spark, source_folder, "control_messages", max_files)
     run_available(stream, handler, f"{work_dir}/checkpoint")

@@ -7,7 +7,8 @@ count, and per batch id the newest one wins, so re-running a batch after a
 failure supersedes what the failed attempt wrote.  Readers take the batches
 up to an id, which makes every batch's view of the past exactly the
 committed history.  Folders are found by listing, so an empty snapshot is
-still a snapshot.
+still a snapshot.  A batch looks for its predecessor's snapshot and its own
+rows by name, so what it lists does not grow with the number of batches.
 """
 
 from __future__ import annotations
@@ -44,24 +45,35 @@ class BatchTable:
         (df.select(*self.schema.fieldNames()).write.mode("errorifexists")
          .parquet(f"{self.root}/batch={batch_id}/attempt={attempt}"))
 
+    def committed_attempt(self, batch_id: int) -> dict[int, str]:
+        """``batch_id`` -> folder of its newest committed attempt; empty if it has none."""
+        folder, fs = _fs(self.spark, f"{self.root}/batch={batch_id}")
+        if not fs.exists(folder):
+            return {}
+        attempts = sorted(
+            a.getPath().getName() for a in fs.listStatus(folder)
+            if a.isDirectory() and a.getPath().getName().startswith("attempt=")
+            and fs.exists(a.getPath().suffix("/_SUCCESS"))
+        )
+        return {batch_id: f"{self.root}/batch={batch_id}/{attempts[-1]}"} if attempts else {}
+
     def committed(self) -> dict[int, str]:
         """Batch id -> folder of its newest committed attempt."""
         root, fs = _fs(self.spark, self.root)
         if not fs.exists(root):
             return {}
-        out: dict[int, str] = {}
-        for b in fs.listStatus(root):
-            name = b.getPath().getName()
-            if not (b.isDirectory() and name.startswith("batch=")):
-                continue
-            attempts = sorted(
-                a.getPath().getName() for a in fs.listStatus(b.getPath())
-                if a.isDirectory() and a.getPath().getName().startswith("attempt=")
-                and fs.exists(a.getPath().suffix("/_SUCCESS"))
-            )
-            if attempts:
-                out[int(name[len("batch="):])] = f"{self.root}/{name}/{attempts[-1]}"
-        return out
+        names = [b.getPath().getName() for b in fs.listStatus(root) if b.isDirectory()]
+        found = [self.committed_attempt(int(name[len("batch="):])) for name in names if name.startswith("batch=")]
+        return {batch_id: folder for one in found for batch_id, folder in one.items()}
+
+    def _newest(self, before: int | None) -> dict[int, str]:
+        """The newest committed batch below ``before``; a stream numbers its batches one by one, so mostly the one before."""
+        if before is not None and (previous := self.committed_attempt(before - 1)):
+            return previous
+        if before == 0:
+            return {}
+        folders = {i: f for i, f in self.committed().items() if before is None or i < before}
+        return {max(folders): folders[max(folders)]} if folders else {}
 
     def _load(self, ids: list[int], folders: dict[int, str]) -> DataFrame:
         full = T.StructType(self.schema.fields + [T.StructField("batch", T.LongType(), True)])
@@ -79,16 +91,14 @@ class BatchTable:
         return self._load(ids, folders)
 
     def latest_id(self, before: int | None = None) -> int | None:
-        ids = [i for i in self.committed() if before is None or i < before]
-        return max(ids) if ids else None
+        return next(iter(self._newest(before)), None)
 
     def latest(self, before: int | None = None) -> DataFrame:
         """Rows of the newest batch (below ``before``): for snapshot tables."""
-        folders = self.committed()
-        ids = [i for i in folders if before is None or i < before]
-        return self._load([max(ids)] if ids else [], folders).drop("batch")
+        folder = self._newest(before)
+        return self._load(list(folder), folder).drop("batch")
 
     def batch(self, batch_id: int) -> DataFrame:
         """Rows written by one batch."""
-        folders = self.committed()
-        return self._load([batch_id] if batch_id in folders else [], folders).drop("batch")
+        folder = self.committed_attempt(batch_id)
+        return self._load(list(folder), folder).drop("batch")

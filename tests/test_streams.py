@@ -11,7 +11,7 @@ from revlens.operators import control, ingest, stats
 from revlens.operators import requests as rq
 from revlens.sources.tables import Tables
 from revlens.schemas import TABLE_SCHEMAS
-from revlens.streaming.monitor import run_monitor
+from revlens.streaming.monitor import MonitorStream, run_monitor
 from revlens.streaming.requests import run_request_stream
 from revlens.streaming.reviews import run_daily_stats_stream, run_document_stream, run_review_ingest
 from tests.conftest import table_dirs
@@ -156,3 +156,31 @@ def test_monitor_waits_for_a_lagging_partition(spark, data_dir, tmp_path):
     want = control.stage_outcomes(runs, table)
     key = lambda df: sorted((r.job_id, r.run_id, r.step, r.outcome) for r in df.collect())
     assert key(got) == key(want)
+
+
+def test_state_lookups_do_not_grow_with_the_batches(spark, root, monkeypatch):
+    from revlens.streaming.versioned import BatchTable
+
+    t = Tables(spark, root)
+    folder, files = _split(root, "control_messages", 6, ["timestamp", "partition", "offset"])
+    _publish(files, 6)
+    looked, per_batch = BatchTable.committed_attempt, []
+
+    def counted(self, batch_id):
+        per_batch[-1] += 1
+        return looked(self, batch_id)
+
+    class Counting(MonitorStream):
+        def __call__(self, batch, batch_id):
+            per_batch.append(0)
+            super().__call__(batch, batch_id)
+
+    monkeypatch.setattr(BatchTable, "committed_attempt", counted)
+    monkeypatch.setattr("revlens.streaming.monitor.MonitorStream", Counting)
+    run_monitor(spark, folder, t.job_runs, max_files=1)
+    assert len(per_batch) == 6 and max(per_batch[1:]) == min(per_batch[1:])
+
+
+def test_a_topic_stream_says_how_many_partitions_it_has(spark, root):
+    with pytest.raises(ValueError, match="partitions"):
+        run_monitor(spark, None, Tables(spark, root).job_runs, stream=spark.readStream.schema(TABLE_SCHEMAS["control_messages"]).parquet(root))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Two distinct end markers appended after the text when checking that it
@@ -29,7 +29,11 @@ def parse_json_exact(text: Column) -> Column:
     when that array holds exactly the value and the marker, and the value is
     taken from the array (one parse per line).  A second marker settles the
     rare text that itself contains the first one.
+
+    An object with a repeated key is valid and its last value counts.  Spark
+    refuses such objects unless the session allows them, so this allows them.
     """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     wrapped, ok = _wrapped(text, _END_A)
     _, ok_b = _wrapped(text, _END_B)
     ok = F.when(F.contains(text, F.lit(_END_A)), ok & ok_b).otherwise(ok)

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 ISO_INSTANT = (
     r"^\d{4}-\d{2}-\d{2}"
     r"([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?)?"
-    r"(Z|[+-]\d{2}:?\d{2})?$"
+    r"(Z|[+-]\d{2}:\d{2})?$"
 )
 _HAS_TIME = r"^\d{4}-\d{2}-\d{2}[T ]"
-_HAS_ZONE = r"(Z|[+-]\d{2}:?\d{2})$"
+_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
 
 MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000

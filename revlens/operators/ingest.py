@@ -200,7 +200,8 @@ def raw_file_job_id(lines: DataFrame) -> DataFrame:
     first = computed(first, "_v", jsonx.parse_json_exact(F.col("text")))
     vv = F.col("_v")
     known = jsonx.text_is_object(F.col("text"), vv) & jsonx.has_key(vv, "$.job_id")
-    job_id = F.when(known, jsonx.get_text(vv, "$.job_id")).otherwise(F.lit("unknown"))
+    # Read as text, a number keeps the digits that the line has.
+    job_id = F.when(known, F.from_json("text", "job_id string")["job_id"]).otherwise(F.lit("unknown"))
     return first.select("path", job_id.alias("job_id"))
 
 

@@ -15,8 +15,6 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
-    # A repeated key in a JSON object is valid; the last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

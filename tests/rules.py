@@ -17,7 +17,7 @@ UTC = dt.timezone.utc
 STAGE_LIMITS = {"collection": 180, "transform": 180, "analysis": 300, "aggregation": 300}
 FAILS = {"fail", "failed", "error"}
 POS, NEG, NEU = "긍정", "부정", "중립"
-ISO = re.compile(r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?)?(Z|[+-]\d{2}:?\d{2})?$")
+ISO = re.compile(r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?)?(Z|[+-]\d{2}:\d{2})?$")
 
 
 def _no_const(name):

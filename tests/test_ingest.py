@@ -3,6 +3,7 @@ from decimal import Decimal
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from revlens.operators import ingest
 from revlens.sources.tables import Tables
@@ -119,3 +120,27 @@ def test_file_job_id(spark):
     ], "path string, line_no bigint, value binary")
     got = {r["path"]: r["job_id"] for r in rows(ingest.raw_file_job_id(df))}
     assert got == {"/a": " j1 ", "/b": "12", "/c": "unknown", "/d": "unknown", "/e": None}
+
+
+def test_first_line_keeps_the_text_of_a_numeric_job_id(spark):
+    # Job ids made up for the test.
+    ids = {"a": "0.0", "b": "1" * 40, "c": '"  x "', "d": "null", "e": '{"k": [1, 0.50]}', "f": "true"}
+    lines = spark.createDataFrame([(p, 1, f'{{"job_id": {v}, "z": 1}}'.encode()) for p, v in ids.items()] + [("g", 1, b"[]"), ("h", 1, b"{}")],
+                                  "path string, line_no long, value binary")
+    got = {r.path: r.job_id for r in ingest.raw_file_job_id(lines).collect()}
+    assert got == {"a": "0.0", "b": "1" * 40, "c": "  x ", "d": None, "e": '{"k":[1,0.5]}', "f": "true", "g": "unknown", "h": "unknown"}
+
+
+def test_offsets_need_a_colon(spark):
+    from revlens.functions.timefmt import parse_iso_instant
+
+    texts = {"2024-01-01T09:00:00+09:00": True, "2024-01-01T09:00:00+0900": False, "2024-01-01T00:00:00Z": True, "2024-01-01+09": False}
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select("t", parse_iso_instant(F.col("t")).isNotNull().alias("ok"))
+    assert {r.t: r.ok for r in found.collect()} == texts
+
+
+def test_repeated_keys_are_valid_in_any_session(spark):
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    line = [("/landing/review-rows/20240301/a.json.gz", 1, b'{"review_id": "1", "rating": 2, "rating": 3}')]
+    parsed = ingest.review_lines_parse(spark.createDataFrame(line, "path string, line_no long, value binary"))
+    assert [(r.review_id, r.rating) for r in parsed.collect()] == [("1", 3.0)]

@@ -7,7 +7,8 @@ characters, one cut into ``k + 1`` segments has a segment that the other holds
 unchanged, at most so many places away.  Each line is indexed by its segments
 and probes the segments of lines of its own length and slightly shorter ones.
 What meets there and has alike letter counts, which few edits hardly change, is
-verified by a bit-parallel edit distance over the band that the limit leaves.
+compared piece by piece; what is left is verified by a bit-parallel edit distance
+over the band that the limit leaves, without the ends that both lines share.
 
 Linked lines form classes; the first line of a class stays and the others are
 repeats.  Everything is built-in functions and joins.
@@ -110,6 +111,44 @@ def _within(a: Column, b: Column, max_edits: int) -> Column:
     return F.when(extra <= max_edits, F.aggregate(b, start, column, lambda seen: seen["missed"] + extra <= max_edits)).otherwise(False)
 
 
+def pieces_survive(one: Column, other: Column, edits: Column) -> Column:
+    """Whether all but ``edits`` of the pieces that the shorter line is cut into stand in the other, hardly moved.
+
+    True for all lines within ``edits`` edits of each other, as an edit changes
+    one piece at most and moves the others by one place.
+    """
+    longer = F.length(one) >= F.length(other)
+    cut = F.struct(F.when(longer, one).otherwise(other).alias("long"), F.when(longer, other).otherwise(one).alias("short"),
+                   F.least(F.length(one), F.length(other)).alias("chars"), (4 * (edits + 1)).alias("n"), edits.alias("edits"))
+
+    def lost(of: Column) -> Column:
+        start = lambda i: F.floor(of["chars"] * i / of["n"]).cast("int")
+
+        def missing(i: Column) -> Column:
+            size, first = start(i + 1) - start(i), F.greatest(start(i) - of["edits"], F.lit(0))
+            near = F.substring(of["long"], first + 1, start(i) + size + of["edits"] - first)
+            return ~F.contains(near, F.substring(of["short"], start(i) + 1, size))
+
+        return F.size(F.filter(F.sequence(F.lit(0), of["n"] - 1), missing)) <= of["edits"]
+
+    return F.transform(F.array(cut), lost)[0]
+
+
+def unlike_parts(one: Column, other: Column) -> Column:
+    """Both lines (``a``, ``b``) without the beginning and then the end that they share."""
+    def without_common_start(both: Column) -> Column:
+        def further(seen: Column, step: Column) -> Column:
+            part = lambda side: F.substring(both[side], seen + 1, step)
+            return seen + F.when((part("a") == part("b")) & (F.length(part("a")) == step), step).otherwise(0)
+
+        same = F.aggregate(F.array(*(F.lit(1 << n) for n in reversed(range(24)))), F.lit(0), further)
+        return F.transform(F.array(same), lambda n: F.struct(*(
+            F.reverse(F.substring(both[side], n + 1, F.length(both[side]))).alias(side) for side in "ab")))[0]
+
+    turned = F.transform(F.array(F.struct(one.alias("a"), other.alias("b"))), without_common_start)
+    return F.transform(turned, without_common_start)[0]
+
+
 def _keys(line: Column, chars: Column, limit: Callable[[Column], Column], most: int) -> Column:
     """Hashes of all segments that ``line`` looks for, its own unmoved ones first."""
     # For each limit and number of characters shorter: segment * 100 + shift + 50.
@@ -147,11 +186,12 @@ def near_links(lines: DataFrame, max_edits: int | None = None) -> DataFrame:
     named = publish(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "paired-ids")
     texts = publish(lines.join(named, "id").dropDuplicates(["id"]), "paired-lines")
     one, other = (texts.select(F.col("id").alias(side), F.col("line").alias(f"{side}_line")) for side in ("a", "b"))
-    both = pairs.join(one, "a").join(other, "b").repartition("a", "b")
-    both = computed(both, "edits", limit(F.least(F.length("a_line"), F.length("b_line"))))
+    both = computed(pairs.join(one, "a").join(other, "b"), "edits", limit(F.least(F.length("a_line"), F.length("b_line"))))
+    both = both.where(pieces_survive(F.col("a_line"), F.col("b_line"), F.col("edits")))
+    both = computed(both, "unlike", unlike_parts(F.col("a_line"), F.col("b_line")))
     near = F.lit(False)
     for k in range(1, most + 1) if max_edits is None else [max_edits]:
-        near = F.when(F.col("edits") == k, within_edits(F.col("a_line"), F.col("b_line"), k)).otherwise(near)
+        near = F.when(F.col("edits") == k, within_edits(F.col("unlike.a"), F.col("unlike.b"), k)).otherwise(near)
     return both.where(near).select("a", "b")
 
 

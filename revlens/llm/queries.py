@@ -12,7 +12,6 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm.hard_negatives import integer_vectors, mine_hard_negatives
 from revlens.llm.line_dedup import line_classes
 from revlens.llm.mixing import mix_sources
 from revlens.llm.personal_data import PLAIN_KINDS, find_personal_data
@@ -121,14 +120,6 @@ def token_files(spark: SparkSession, root: str) -> DataFrame:
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
-def hard_negatives(spark: SparkSession, root: str) -> DataFrame:
-    """Hard negatives for every hundredth embedding, each seventh label moved on by one as noise."""
-    rows = spark.read.parquet(f"{root}/embeddings.parquet").withColumn(
-        "label", F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")))
-    rows = integer_vectors(rows)
-    return mine_hard_negatives(rows, rows.where(F.col("id") % 100 == 0))
-
-
 def ranked_search(spark: SparkSession, root: str) -> DataFrame:
     """The 50 documents that match each benchmark item best."""
     index = scratch_path(spark, "search-index")

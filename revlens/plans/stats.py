@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.operators import analytics, current, ingest, overview, stats, tableread
+from revlens.operators import analytics, current, ingest, overview, products, stats, tableread
 from revlens.plans.snapshots import publish
 from revlens.session import scratch_path
 from revlens.sources.history import DocumentHistory
@@ -156,3 +156,7 @@ def job_stats_history(spark: SparkSession, root: str, as_of: Column | None = Non
     run_time = as_of if as_of is not None else F.timestamp_seconds(F.lit(DEFAULT_REFRESH))
     history.add(stats.job_stats_document(_reviews(spark, root), run_time))
     return history.rows()
+
+
+def product_history(spark: SparkSession, root: str) -> DataFrame:
+    return products.product_history(_reviews(spark, root))

@@ -7,7 +7,7 @@ import math
 import duckdb
 import pytest
 
-from revlens.operators import analytics, landing, stats
+from revlens.operators import analytics, landing, products, stats
 from revlens.operators import requests as request_ops
 from revlens.plans import load as load_plan
 from revlens.plans import requests as request_plan
@@ -23,6 +23,7 @@ CASES = [
     (stats.REVIEW_FILTER_JOB_SQL, stats_plan.review_filter_job),
     (stats.JOB_STATS_LOOKUP_SQL, stats_plan.job_stats_lookup),
     (stats.JOB_STATS_ORPHANS_SQL, stats_plan.job_stats_orphans),
+    (products.PRODUCT_HISTORY_SQL, stats_plan.product_history),
     (analytics.RATING_TREND_MONTHLY_SQL, stats_plan.rating_trend_monthly),
     (analytics.SENTIMENT_LABEL_AUDIT_SQL, stats_plan.sentiment_label_audit),
     (analytics.REVIEW_DUPLICATES_REPORT_SQL, stats_plan.review_duplicates_report),

@@ -69,7 +69,7 @@ class DayTable:
         target = f"{self.path}/rows/version={self.version + 1}"
         key = F.col(self.key_column)
         folder = F.when(key.rlike(r"^\d{8}$"), key).otherwise(NO_DAY)
-        rows.select(*REVIEW_COLUMNS, folder.alias("folder")).write.mode("errorifexists").partitionBy("folder").parquet(target)
+        rows.select(*REVIEW_COLUMNS, folder.alias("folder")).hint("rebalance", "folder").write.mode("errorifexists").partitionBy("folder").parquet(target)
         written = self.spark.read.schema("folder string").parquet(target).distinct().collect()
         kept = [e for e in self.entries if not (e[0] in ("loaded", "replaced") and e[1] in days)]
         return self._next(kept + [("replaced", day, "") for day in sorted(days)]

@@ -383,10 +383,12 @@ def jobs_released(job_runs: DataFrame, messages: DataFrame,
 
 # ---------------------------------------------------------------- retrying
 
-def stage_await_with_retry(job_runs: DataFrame, messages: DataFrame) -> DataFrame:
-    """Stage outcomes with one retry: a failed or timed-out wait restarts
-    ``RETRY_DELAY_S`` after it ended and sees only messages received after
-    that end; its start also drives the deadline and the freshness rule."""
+def wait_attempts(job_runs: DataFrame, messages: DataFrame) -> DataFrame:
+    """Every wait for a stage, from ``started_at``; ``attempts`` is 1 or 2.
+
+    A failed or timed-out first wait restarts ``RETRY_DELAY_S`` after it ended
+    and sees only messages received after that end; its start also drives the
+    deadline and the freshness rule."""
     decoded = decisive(decode_control(messages))
     # Both attempts read the decisive reports; checkpoint them once (a small
     # slice of the topic) to the shared checkpoint folder.
@@ -414,14 +416,17 @@ def stage_await_with_retry(job_runs: DataFrame, messages: DataFrame) -> DataFram
     cand2 = with_outcome_kind(cand2, F.col("retry_start")).where(F.col("kind").isNotNull())
     first2 = first_by_arrival(cand2, ["job_id", "run_id", "step"], ["kind", "text", "detail"])
     a2 = judge(
-        retry.select("job_id", "run_id", "step", "deadline",
-                     F.lit(None).cast("timestamp").alias("started_at"),
+        retry.select("job_id", "run_id", "step", "deadline", F.col("retry_start").alias("started_at"),
                      F.lit(None).cast("timestamp").alias("interval_start")),
         first2,
-    ).withColumn("attempts", F.lit(2))
-    keep1 = a1.where(F.col("outcome") == "done").withColumn("attempts", F.lit(1))
-    cols = ["job_id", "run_id", "step", "outcome", "deadline", "decided_at", "detail", "attempts"]
-    return keep1.select(*cols).unionByName(a2.select(*cols))
+    )
+    return a1.withColumn("attempts", F.lit(1)).unionByName(a2.withColumn("attempts", F.lit(2)))
+
+
+def stage_await_with_retry(job_runs: DataFrame, messages: DataFrame) -> DataFrame:
+    """Stage outcomes with one retry: that of the first wait if it is done, else that of the second."""
+    return wait_attempts(job_runs, messages).where((F.col("outcome") == "done") | (F.col("attempts") == 2)).select(
+        "job_id", "run_id", "step", "outcome", "deadline", "decided_at", "detail", "attempts")
 
 
 # ------------------------------------------------------------------ summary

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from revlens.operators import control, handoffs, reports, waits
+from revlens.operators import control, handoffs, pool, reports, waits
 from revlens.plans.snapshots import publish
 from revlens.sources.tables import Tables
 
@@ -104,6 +104,10 @@ def stage_await_with_retry(spark: SparkSession, root: str) -> DataFrame:
     return control.stage_await_with_retry(*_runs_and_messages(spark, root))
 
 
+def wait_pool_usage(spark: SparkSession, root: str) -> DataFrame:
+    return pool.wait_pool_usage(*_runs_and_messages(spark, root))
+
+
 def summary_await(spark: SparkSession, root: str) -> DataFrame:
     return control.summary_await(*_runs_and_messages(spark, root))
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
+from revlens.operators import recrawl
 from revlens.operators import requests as rq
 from revlens.plans.snapshots import publish
 from revlens.sources.tables import Tables
@@ -34,3 +35,9 @@ def crawl_response_classify(spark: SparkSession, root: str) -> DataFrame:
 
 def crawl_start_register(spark: SparkSession, root: str) -> DataFrame:
     return rq.crawl_start_register(Tables(spark, root).crawl_responses)
+
+
+def recrawl_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Write the requests that have to be sent again to an outbox for the crawler's client."""
+    t = Tables(spark, root)
+    return publish(recrawl.recrawl_requests(t.crawl_requests, t.job_runs, t.control_messages, t.reviews), "recrawl-requests")

@@ -7,7 +7,8 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.operators import analytics, current, ingest, overview, products, stats, tableread
+from revlens.operators import analytics, calendar, current, fraud, ingest, overview, products, stats, tableread
+from revlens.operators.search import ReviewIndex
 from revlens.plans.snapshots import publish
 from revlens.session import scratch_path
 from revlens.sources.history import DocumentHistory
@@ -19,6 +20,8 @@ log = logging.getLogger(__name__)
 DEFAULT_JOB = "job-20240215-xl-0001"
 # Run time of a kept refresh that is started without one: 2024-04-01, 00:00 UTC.
 DEFAULT_REFRESH = 1711929600
+# Searched for without other texts: late delivery, loud noise, bought again as a gift.
+DEFAULT_SEARCHES = ("배송이 늦어요", "소음이 커요", "선물용 재구매")
 
 
 def _reviews(spark, root):
@@ -160,3 +163,24 @@ def job_stats_history(spark: SparkSession, root: str, as_of: Column | None = Non
 
 def product_history(spark: SparkSession, root: str) -> DataFrame:
     return products.product_history(_reviews(spark, root))
+
+
+def review_calendar_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Write the review table with repaired calendar columns beside the stored one."""
+    return publish(calendar.review_calendar_repair(_reviews(spark, root)), "reviews-calendar")
+
+
+def review_search(spark: SparkSession, root: str, searches: list[str] = DEFAULT_SEARCHES, k: int = 10,
+                  index: str | None = None) -> DataFrame:
+    """The reviews that match each of ``searches`` best.
+
+    ``index`` is the folder of an index that an earlier run wrote; without it a
+    new one is built from the review table.
+    """
+    found = ReviewIndex(spark, index) if index else ReviewIndex(spark, scratch_path(spark, "review-index")).build(_reviews(spark, root))
+    return found.search(searches, k)
+
+
+def review_fraud_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews that look copied, rewarded or posted in a campaign, to be left out of statistics."""
+    return fraud.review_fraud_flags(_reviews(spark, root))

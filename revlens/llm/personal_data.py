@@ -103,6 +103,6 @@ def find_personal_data(df: DataFrame, id_col: str = "doc_id", text_col: str = "t
         _enough(text, "iban", IBAN, lambda v: F.lit(0.2) + F.when(_mod_97(v) == 1, 0.6).otherwise(-0.2)),
         _enough(text, "national_id", NATIONAL_ID, lambda v: F.lit(0.4)),
         _enough(text, "local_phone", LOCAL_PHONE, lambda v: F.lit(0.3)))
-    docs = computed(docs.select("doc_id", "plain", added.alias("added")), "spans",
+    docs = computed(computed(docs, "added", added).select("doc_id", "plain", "added"), "spans",
                     F.concat("plain", without_overlaps(F.col("added"), F.col("plain"))))
     return docs.select("doc_id", "spans")

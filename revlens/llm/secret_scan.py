@@ -9,14 +9,14 @@ battery of randomness tests over the alphabet it seems to be written in
 * chi-squared: are all parts of the alphabet used alike?
 * runs: does it cross the alphabet's middle as often as chance would?
 * serial correlation: does a character tell anything about the next one?
-* letters, for strings without a digit: are those frequent that are in writing?
-  Long words pass the other tests too often.
 
 Each test gives a p-value for "this is random"; the smallest, corrected for
 the number of tests, stands for the string.  Strings for which that holds no longer
-are ordinary text.  Which ones those are is decided for all strings of a text
-together at a false-discovery rate of 5 %, longer strings weighing more since
-their tests are sharper.  What survives is reported as ``random``.
+are ordinary text.  Many long words and names of variables pass, however, so the
+rest has to show that it is no writing: its letters must be rarer ones than
+writing has.  That is decided for all strings of a text together, so that at most
+1 % of what is reported is expected to be writing, however many strings
+there are; longer strings weigh more since they tell more.  They are reported as ``random``.
 
 All of it is built-in functions on one text at a time, without a shuffle.
 """
@@ -37,7 +37,10 @@ ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?
 ACCESS = r"AKIA[A-Z0-9]{16,}+"
 HEX = r"[0-9a-f]{24,}+"
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+"
-FALSE_DISCOVERIES = 0.05
+#: Strings whose p-value for randomness is smaller are text.
+LEAST_RANDOM = 0.01
+#: Share of writing expected among the strings that are reported.
+FALSE_DISCOVERIES = 0.01
 
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: Alphabets from narrow to wide; a string is read in the first that holds all its characters.
@@ -56,11 +59,13 @@ BASE_64 = UPPER + LOWER + DIGITS + "+/"
 #: Per cent of a to z in writing, roughly averaged over English, German, Spanish and French.
 LETTER_SHARES = (8.5, 1.6, 3.2, 4.5, 14.0, 1.4, 1.9, 3.0, 6.8, 0.4, 0.6, 4.5, 2.8, 7.6, 6.1, 1.9, 0.6, 6.6, 7.4, 6.8, 4.0, 1.2,
                  1.1, 0.2, 0.8, 0.5)
-_LOGS = [math.log(share) for share in LETTER_SHARES]
-_MEAN = sum(_LOGS) / 26
-_SPREAD = math.sqrt(sum((x - _MEAN) ** 2 for x in _LOGS) / 26)
-#: How much each letter speaks for writing: mean 0 and variance 1 if all letters are equally likely.
-WRITTEN = [(x - _MEAN) / _SPREAD for x in _LOGS]
+_ALL = sum(LETTER_SHARES)
+#: How much each letter speaks for writing, and the mean and spread of that in writing.
+WRITTEN = [math.log(share) for share in LETTER_SHARES]
+MEAN = sum(share * x for share, x in zip(LETTER_SHARES, WRITTEN)) / _ALL
+SPREAD = math.sqrt(sum(share * (x - MEAN) ** 2 for share, x in zip(LETTER_SHARES, WRITTEN)) / _ALL)
+#: Share of a to f in writing.
+FIRST_SIX = sum(LETTER_SHARES[:6]) / _ALL
 
 
 def _upper_tail(z: Column) -> Column:
@@ -68,11 +73,15 @@ def _upper_tail(z: Column) -> Column:
     return 1 / (1 + F.exp(1.5976 * z + 0.07056 * z * z * z))
 
 
-def _unlike_writing(value: Column) -> Column:
-    """p-value for the claim that the letters of ``value`` are not more frequent in writing than random ones."""
+def writing(value: Column) -> Column:
+    """p-value from 0 to 1 for the claim that ``value``, which holds a letter, is made of words.
+
+    Hexadecimal strings are judged by having no letter after f.
+    """
     letters = F.split(F.regexp_replace(F.lower(value), "[^a-z]", ""), "")
     total = F.aggregate(letters, F.lit(0.0), lambda s, c: s + F.get(F.lit(WRITTEN), F.instr(F.lit(LOWER), c) - 1))
-    return _upper_tail(total / F.sqrt(F.size(letters)))
+    rarer = _upper_tail((MEAN * F.size(letters) - total) / (SPREAD * F.sqrt(F.size(letters))))
+    return F.when(value.rlike("^([0-9a-f]+|[0-9A-F]+)$"), F.pow(F.lit(FIRST_SIX), F.size(letters))).otherwise(rarer)
 
 
 def randomness(value: Column) -> Column:
@@ -96,24 +105,23 @@ def randomness(value: Column) -> Column:
         runs = 2 * _upper_tail(F.abs(crossings - (n - 1) / 2) / (F.sqrt(n - 1) / 2))
         serial = F.aggregate(pairs, F.lit(0.0), lambda s, p: s + (p["a"] - 0.5) * (p["b"] - 0.5))
         linked = 2 * _upper_tail(F.abs(serial) * 12 / F.sqrt(n - 1))
-        least = F.least(uniform, runs, linked)
-        return F.least(F.lit(1.0), F.when(value.rlike("[0-9]"), 3 * least).otherwise(4 * F.least(least, _unlike_writing(value))))
+        return F.least(F.lit(1.0), 3 * F.least(uniform, runs, linked))
 
     return F.element_at(F.transform(F.array(places), tested), 1)
 
 
-def _still_random(found: Column) -> Column:
-    """Drop the strings whose randomness is rejected, at one false-discovery rate for all of ``found``.
+def _no_writing(found: Column) -> Column:
+    """The strings that are no writing, at one false-discovery rate for all of ``found``.
 
     p-values are divided by weights that follow the length and average 1, and
-    the largest k of them at or under ``k * rate / n`` are rejected.
+    those up to the largest that is at most ``k * rate / n`` as the k-th smallest are kept.
     """
     total = F.aggregate(found, F.lit(0.0), lambda s, x: s + x["end"] - x["start"])
     weighted = F.transform(found, lambda x: x["score"] * total / ((x["end"] - x["start"]) * F.size(found)))
     ranked = F.transform(F.array_sort(weighted), lambda p, k: F.struct(p.alias("p"), (k + 1).alias("k")))
     limit = F.aggregate(ranked, F.lit(-1.0), lambda most, r: F.when(
         r["p"] <= r["k"] * FALSE_DISCOVERIES / F.size(found), r["p"]).otherwise(most))
-    return F.filter(F.arrays_zip(found.alias("span"), weighted.alias("p")), lambda x: x["p"] > limit)["span"]
+    return F.filter(F.arrays_zip(found.alias("span"), weighted.alias("p")), lambda x: x["p"] <= limit)["span"]
 
 
 def shape_spans(text: Column) -> Column:
@@ -129,15 +137,14 @@ def shape_spans(text: Column) -> Column:
 def find_secrets(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id`` and ``spans`` (kind, start, end, value, score) for every row of ``df``, by position.
 
-    ``score`` is 1 for known shapes and the randomness p-value for ``random``.
+    ``score`` is 1 for known shapes and for ``random`` the p-value of being writing.
     Null and empty texts give an empty array, repeated rows one row each.
     """
-    docs = documents_of(df, id_col, text_col)
-    candidates = find_spans(F.col("text"), "random", CANDIDATE,
-                            lambda v, _: F.when(v.rlike("[A-Za-z]"), randomness(v)))
-    docs = computed(docs, "known", shape_spans(F.col("text"))).select("doc_id", "known", candidates.alias("tested"))
-    docs = computed(docs, "tested_once", F.col("tested")).select("doc_id", "known", F.col("tested_once").alias("tested"))
-    random = F.when(F.size("tested") > 0, _still_random(F.col("tested"))).otherwise(F.col("tested"))
-    both = F.concat("known", without_overlaps(random, F.col("known")))
+    docs = computed(documents_of(df, id_col, text_col), "known", shape_spans(F.col("text")))
+    candidates = find_spans(F.col("text"), "random", CANDIDATE, lambda v, _: F.when(
+        v.rlike("[A-Za-z]"), F.when(randomness(v) >= LEAST_RANDOM, writing(v))))
+    docs = computed(docs, "tested", candidates).select("doc_id", "known", "tested")
+    docs = computed(docs, "random", F.when(F.size("tested") > 0, _no_writing(F.col("tested"))).otherwise(F.col("tested")))
+    both = F.concat("known", without_overlaps(F.col("random"), F.col("known")))
     docs = computed(docs, "spans", F.array_sort(both, lambda a, b: F.signum(a["start"] - b["start"]).cast("int")))
     return docs.select("doc_id", "known", "spans")

@@ -4,7 +4,8 @@ Reviews often have no sentences to choose from, so the summary is made of
 expressions, up to ``LONGEST`` words in a row that many reviews share.  Only the
 ``WORDS`` most frequent words of a job can be part of one; the others are gone
 before expressions are counted.  Both counts are reduced before the shuffle, and
-a busy job's reviews are dealt to several tasks.
+a busy job's reviews are dealt to several tasks.  The current reviews' words are
+written to the checkpoint folder once, as all counts read them.
 """
 
 from __future__ import annotations
@@ -12,8 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from revlens.functions.plan import computed
 from revlens.functions.text import has_text
 from revlens.operators.current import review_current
+from revlens.plans.snapshots import publish
 from revlens.schemas import NEGATIVE, POSITIVE
 
 WORDS, LONGEST, THEMES = 200, 3, 5
@@ -25,6 +28,16 @@ def _top(counted: DataFrame, order: list[Column], k: int) -> DataFrame:
     return counted.withColumn("place", place).where(F.col("place") <= k)
 
 
+def _expressions() -> Column:
+    """All different runs of up to ``LONGEST`` words in ``known``, joined by spaces; none spans a null."""
+    def runs(n: int) -> Column:
+        # A null word makes every run that it is part of null.
+        return F.transform("known", lambda w, i: F.concat(w, *(
+            part for k in range(1, n) for part in (F.lit(" "), F.get("known", i + k)))))
+
+    return F.array_distinct(F.array_compact(F.concat(*(runs(n) for n in range(1, LONGEST + 1)))))
+
+
 def job_overall_summary(reviews: DataFrame, themes: int = THEMES) -> DataFrame:
     """Per job: current reviews, their average rating, the expressions most of them share, and a text that says so.
 
@@ -34,26 +47,26 @@ def job_overall_summary(reviews: DataFrame, themes: int = THEMES) -> DataFrame:
     """
     text = F.when(has_text(F.col("clean_text")), F.col("clean_text")).otherwise(F.coalesce("review_text", F.lit("")))
     words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+"), lambda w: w != "")
-    current = review_current(reviews).where(F.col("job_id").isNotNull()).select(
+    current = publish(review_current(reviews).where(F.col("job_id").isNotNull()).select(
         "job_id", "rating", (F.col("sentiment") == POSITIVE).alias("positive"), (F.col("sentiment") == NEGATIVE).alias("negative"),
-        words.alias("words"), F.pmod(F.xxhash64("review_id", text), F.lit(SHARES)).alias("share"))
+        words.alias("words"), F.pmod(F.xxhash64("review_id", text), F.lit(SHARES)).alias("share")), "review-words")
     totals = current.groupBy("job_id").agg(F.count(F.lit(1)).alias("reviews"), F.avg("rating").alias("avg_rating"))
 
     common = current.select("job_id", F.explode(F.array_distinct("words")).alias("word")).groupBy("job_id", "word").count()
     common = _top(common.where("count > 1"), [F.desc("count"), F.col("word")], WORDS).groupBy("job_id").agg(
         F.collect_set("word").alias("common")).withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
-    starts = F.sequence(F.lit(1), F.size("words"))
-    runs = F.flatten(F.transform(starts, lambda i: F.transform(
-        F.sequence(F.lit(1), F.least(F.lit(LONGEST), F.size("words") - i + 1)), lambda n: F.slice("words", i, n))))
-    shared = F.array_distinct(F.filter(runs, lambda run: F.forall(run, lambda w: F.array_contains("common", w))))
-    counted = (current.where(F.size("words") > 0).join(common, ["job_id", "share"])
-               .select("job_id", "positive", "negative", F.explode(shared).alias("run"))
+    # Few of a review's words are common, so each word is compared with those few and not with all of the job's.
+    shared = computed(current.where(F.size("words") > 0).join(common, ["job_id", "share"]),
+                      "own", F.array_intersect("words", "common"))
+    shared = computed(shared, "known", F.transform("words", lambda w: F.when(F.array_contains("own", w), w)))
+    counted = (shared.select("job_id", "positive", "negative", F.explode(_expressions()).alias("run"))
                .groupBy("job_id", "run").agg(F.count(F.lit(1)).alias("reviews"), F.count_if("positive").alias("positive"),
-                                             F.count_if("negative").alias("negative")).where("reviews > 1"))
+                                             F.count_if("negative").alias("negative")).where("reviews > 1")
+               .withColumn("length", F.size(F.split("run", " "))))
     # A longer expression counts for more, as it says more.
-    weight = F.col("reviews") * F.size("run")
-    theme = F.struct(F.array_join("run", " ").alias("text"), "reviews", "positive", "negative")
-    best = _top(counted, [weight.desc(), F.size("run").desc(), F.col("run")], 20 * themes).groupBy("job_id").agg(
+    weight = F.col("reviews") * F.col("length")
+    theme = F.struct(F.col("run").alias("text"), "reviews", "positive", "negative")
+    best = _top(counted, [weight.desc(), F.desc("length"), F.col("run")], 20 * themes).groupBy("job_id").agg(
         F.transform(F.sort_array(F.collect_list(F.struct("place", theme.alias("theme")))), lambda t: t["theme"]).alias("found"))
 
     def within(a: Column, b: Column) -> Column:

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import random
+import time
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -74,6 +75,17 @@ def test_main_themes_surface(spark):
     assert job_overall_summary(_reviews(spark, [])).collect() == []
 
 
+def test_long_reviews_are_summarised_in_time(spark):
+    # Made up for the test: as many different expressions as words, all of them shared by both reviews.
+    random.seed(6)
+    text = " ".join(random.choices([f"w{i}" for i in range(200)], k=40_000))
+    rows = [{"job_id": "long", "review_id": str(i), "review_text": text} for i in range(2)]
+    began = time.monotonic()
+    (found,) = job_overall_summary(_reviews(spark, rows)).collect()
+    assert len(found.themes) == 5 and all(len(t.text.split()) == 3 and t.reviews == 2 for t in found.themes)
+    assert time.monotonic() - began < 60
+
+
 def test_history_keeps_every_refresh_once(spark, data_dir, tmp_path):
     root = table_dirs(data_dir)[-1]
     t = Tables(spark, root)

@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from revlens.functions.plan import computed
+
 SATURATION, LENGTH_SHARE = 1.2, 0.75
-#: Folders that an index is spread over, and most files in each.
-SHARDS, FILES = 64, 8
+#: Folders that an index is spread over.
+SHARDS = 64
 
 TABLES = {
     "texts": "review_text string, n_rows long, doc binary, shard int",
@@ -32,6 +34,13 @@ def terms_of(text: Column) -> Column:
     return F.concat(pairs, single)
 
 
+def _counted(terms: Column) -> Column:
+    """Each different one of sorted ``terms`` once, with the number of ``times`` that it occurs."""
+    last = F.array_compact(F.transform(terms, lambda t, i: F.when(~t.eqNullSafe(F.get(terms, i + 1)), i)))
+    return F.transform(F.array(last), lambda ends: F.transform(ends, lambda end, n: F.struct(
+        F.get(terms, end).alias("term"), (end - F.coalesce(F.get(ends, n - 1), F.lit(-1))).cast("long").alias("times"))))[0]
+
+
 def _shard(key: Column) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(SHARDS)).cast("int")
 
@@ -43,9 +52,8 @@ class ReviewIndex:
         self.spark, self.path = spark, path
 
     def _write(self, df: DataFrame, name: str) -> None:
-        # Frequent pairs stand in most texts, so each folder is written by several tasks.
-        spread = df.repartition("shard", F.pmod(F.xxhash64("doc"), F.lit(FILES)))
-        spread.write.partitionBy("shard").parquet(f"{self.path}/{name}")
+        # Frequent pairs stand in most texts, and tables grow: a folder is written by as many tasks as its size asks for.
+        df.hint("rebalance", "shard").write.partitionBy("shard").parquet(f"{self.path}/{name}")
 
     def _read(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLES[name]).parquet(f"{self.path}/{name}")
@@ -55,9 +63,9 @@ class ReviewIndex:
         texts = reviews.groupBy("review_text").agg(F.count(F.lit(1)).alias("n_rows"))
         texts = texts.where(F.col("review_text").rlike(_CHAR)).withColumn("doc", F.unhex(F.md5("review_text")))
         self._write(texts.withColumn("shard", _shard(F.col("doc"))), "texts")
-        terms = self._read("texts").select("doc", terms_of(F.col("review_text")).alias("terms"))
-        postings = terms.select("doc", F.size("terms").alias("length"), F.explode("terms").alias("term")).groupBy(
-            "doc", "length", "term").agg(F.count(F.lit(1)).alias("times"))
+        # A text is a row, so its terms are counted where it is read and only the counts are moved.
+        terms = computed(self._read("texts"), "terms", F.array_sort(terms_of(F.col("review_text"))))
+        postings = terms.select("doc", F.size("terms").alias("length"), F.inline(_counted(F.col("terms"))))
         self._write(postings.withColumn("shard", _shard(F.col("term"))), "postings")
         self._read("postings").agg(F.sum("times").alias("terms")).crossJoin(
             self._read("texts").agg(F.count(F.lit(1)).alias("docs"))).write.parquet(f"{self.path}/totals")

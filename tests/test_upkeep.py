@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import duckdb
+from pyspark.sql import functions as F
 
 from revlens.operators.calendar import REVIEW_CALENDAR_REPAIR_SQL, review_calendar_repair
 from revlens.operators.control import wait_attempts
@@ -143,6 +144,23 @@ def test_an_index_is_searched_again(spark, tmp_path):
     assert empty.search(["ab"]).collect() == []
 
 
+def test_a_frequent_pair_is_written_by_many_tasks(spark, tmp_path):
+    # Texts made up for the test, all with one pair in common; tasks are kept small so that few texts are many tasks' work.
+    n, small = 10_000, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k", "spark.sql.files.maxPartitionBytes": "64k"}
+    reviews = _reviews(spark, [{"review_text": "ab"}]).drop("review_text").crossJoin(
+        spark.range(n).select(F.concat(F.lit("ab "), F.col("id").cast("string")).alias("review_text")))
+    before = {key: spark.conf.get(key) for key in small}
+    try:
+        for key, value in small.items():
+            spark.conf.set(key, value)
+        ReviewIndex(spark, str(tmp_path)).build(reviews)
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    in_files = spark.read.parquet(f"{tmp_path}/postings").where("term = 'ab'").groupBy(F.input_file_name()).count().collect()
+    assert sum(r["count"] for r in in_files) == n and max(r["count"] for r in in_files) < n / 16
+
+
 def test_suspicious_reviews_are_flagged(spark):
     # Reviews made up for the test: 120 quiet days, a campaign on one of them, copies and a rewarded review.
     day = lambda n: dt.date(2024, 1, 1) + dt.timedelta(days=n)

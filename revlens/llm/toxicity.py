@@ -83,10 +83,10 @@ class Vocabulary(dict):
 class Ratios:
     """Log ratios of toxic to ordinary likelihood: of pairs, of words and stems, and of what a first word leaves to others."""
 
-    def __init__(self, pairs: dict[str, np.ndarray], stem_of: dict[int, int], shared: np.ndarray):
-        """``pairs``: columns ``before`` and ``word`` (hashes), ``toxic`` and ``ordinary`` (how often); ``shared``: by word."""
-        words, word = np.unique(pairs["word"], return_inverse=True)
-        stems, stem = np.unique(np.array([stem_of[w] for w in words.tolist()], np.int64), return_inverse=True)
+    def __init__(self, pairs: dict[str, np.ndarray], shared: np.ndarray):
+        """``pairs``: columns ``before``, ``word`` and its ``stem`` (hashes), ``toxic`` and ``ordinary`` (how often); ``shared``: by word."""
+        words, at, word = np.unique(pairs["word"], return_index=True, return_inverse=True)
+        stems, stem = np.unique(pairs["stem"][at], return_inverse=True)
         self.vocabulary = Vocabulary(words, stems)
         before = np.searchsorted(words, pairs["before"])
         inside = (before < len(words)) & (words[np.minimum(before, len(words) - 1)] == pairs["before"]) if len(words) else before > 0
@@ -197,15 +197,15 @@ def fit_toxicity(df: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_
     pairs = F.arrays_zip(F.slice(lagged, F.lit(1), F.size(words)).alias("before"), words.alias("word"))
     counted = (read.where("part = 'counts'").select("toxic", F.explode(pairs).alias("pair"))
                .groupBy(F.xxhash64("pair.before").alias("before"), F.xxhash64("pair.word").alias("word"))
-               .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary"),
+               .agg(F.sum("toxic").cast("int").alias("toxic"), F.sum(1 - F.col("toxic")).cast("int").alias("ordinary"),
                     F.min(F.xxhash64(F.substring("pair.word", 1, STEM))).alias("stem")).toArrow())
     pair_counts = {name: counted[name].to_numpy() for name in counted.column_names}
-    stem_of = dict(zip(pair_counts["word"].tolist(), pair_counts["stem"].tolist()))
-    known = np.sort(np.array(list(stem_of), np.int64))
+    del counted  # one copy of the counts is enough for the driver
+    known = np.unique(pair_counts["word"])
     shared = np.zeros(len(known), np.int64)
     everywhere = _count_words(docs, known)
     shared[everywhere["place"].to_numpy()] = everywhere["n"].to_numpy()
-    model = ToxicityModel(df.sparkSession.sparkContext.broadcast(Ratios(pair_counts, stem_of, shared)))
+    model = ToxicityModel(df.sparkSession.sparkContext.broadcast(Ratios(pair_counts, shared)))
 
     ratios = model.ratios
     measured = map_texts(read.where("part = 'curve'").select(F.struct("doc_id", "toxic").alias("doc_id"), "text"),

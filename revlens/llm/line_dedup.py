@@ -32,8 +32,8 @@ TWO_EDITS_FROM, LONGER = 100, 3
 MOST_EDITS = 12
 #: Shorter lines, such as brackets, rules and numbers of lists, say too little to be called copies.
 MIN_CHARS = 8
-#: Letters whose counts are compared, two bits each.
-COUNTED = "etaoin0123456789"
+#: Letters and digits whose counts are compared, two bits each.
+COUNTED = "etaoinshrdlucmfgypwbvk0123456789"
 
 
 def probes(max_edits: int) -> list[tuple[int, int, int]]:
@@ -49,10 +49,10 @@ def probes(max_edits: int) -> list[tuple[int, int, int]]:
 
 def edit_limit(chars: Column) -> Column:
     """Edits in which a line of ``chars`` characters may differ from a longer one and still be its copy."""
-    limit = F.lit(1)
-    for more in range(MOST_EDITS - 1):
-        limit = limit + (chars >= TWO_EDITS_FROM * LONGER ** more).cast("int")
-    return limit
+    limit = F.when(chars < TWO_EDITS_FROM, 1)
+    for more in range(1, MOST_EDITS - 1):
+        limit = limit.when(chars < TWO_EDITS_FROM * LONGER ** more, more + 1)
+    return limit.otherwise(MOST_EDITS)
 
 
 def letter_counts(line: Column) -> Column:
@@ -151,20 +151,31 @@ def unlike_parts(one: Column, other: Column) -> Column:
 
 def _keys(line: Column, chars: Column, limit: Callable[[Column], Column], most: int) -> Column:
     """Hashes of all segments that ``line`` looks for, its own unmoved ones first."""
-    # For each limit and number of characters shorter: segment * 100 + shift + 50.
+    # Where each character is a byte, segments are cut from the bytes, without counting characters from the start.
+    # Their hashes are the same.
+    return F.when(F.octet_length(line) == chars, _segment_keys(line.cast("binary"), chars, limit, most)).otherwise(
+        _segment_keys(line, chars, limit, most))
+
+
+def _segment_keys(line: Column, chars: Column, limit: Callable[[Column], Column], most: int) -> Column:
+    # For each limit and number of characters shorter: the segment, and its shift + 32 in the last six bits.
     table = F.array(*(F.array(*(F.lit([
-        segment * 100 + shift + 50 for less, segment, shift in sorted(probes(k), key=lambda p: p[2] != 0) if less == shorter])
+        segment * 64 + shift + 32 for less, segment, shift in sorted(probes(k), key=lambda p: p[2] != 0) if less == shorter])
         for shorter in range(k + 1))) for k in range(1, most + 1)))
 
     def looked_for(shorter: Column) -> Column:
         target = F.struct((chars - shorter).alias("chars"), limit(chars - shorter).alias("edits"))
-        return F.flatten(F.transform(F.array(target), lambda of: F.transform(
-            F.coalesce(F.get(F.get(table, of["edits"] - 1), shorter), F.array().cast("array<int>")), lambda place: key(of, place))))
+        return F.transform(F.array(target), lambda of: F.transform(F.array(cuts(of)), lambda at: F.transform(
+            F.coalesce(F.get(F.get(table, of["edits"] - 1), shorter), F.array().cast("array<int>")), lambda place: key(of, at, place)))[0])[0]
+
+    def cuts(of: Column) -> Column:
+        """Where the segments begin, and the end of the last, less what the table adds to shifts."""
+        return F.transform(F.sequence(F.lit(0), of["edits"] + 1), lambda n: F.floor(of["chars"] * n / (of["edits"] + 1)).cast("int") - 31)
 
-    def key(of: Column, place: Column) -> Column:
-        segment, shift = F.floor(place / 100).cast("int"), place % 100 - 50
-        cut = lambda n: F.floor(of["chars"] * n / (of["edits"] + 1)).cast("int")
-        return F.xxhash64(segment, of["chars"], F.substring(line, cut(segment) + 1 + shift, cut(segment + 1) - cut(segment)))
+    def key(of: Column, at: Column, place: Column) -> Column:
+        segment = F.shiftright(place, 6)
+        start = F.get(at, segment)
+        return F.xxhash64(segment, of["chars"], F.substring(line, start + place.bitwiseAND(F.lit(63)), F.get(at, segment + 1) - start))
 
     return F.flatten(F.transform(F.sequence(F.lit(0), limit(chars)), looked_for))
 

@@ -4,20 +4,23 @@ Lines are identified by 128 bits of hash, so their texts are not shuffled to
 find exact copies.  Near copies are found by an edit join, whose limit follows
 the length of the shorter line: of two lines that differ in at most ``k``
 characters, one cut into ``k + 1`` segments has a segment that the other holds
-unchanged, at most so many places away.  Each line is indexed by its segments
-and probes the segments of lines of its own length and slightly shorter ones.
-What meets there and has alike letter counts, which few edits hardly change, is
+unchanged, at most so many places away.  Lines of about the same length are cut
+alike, the first segments counted from their start and the last from their end, so
+a line that looks for the segments of its own length finds most slightly shorter
+lines at the same places.  Each line is indexed by its segments.  What meets there and has alike letter counts, which few edits hardly change, is
 compared piece by piece; what is left is verified by a bit-parallel edit distance
 over the band that the limit leaves, without the ends that both lines share.
 
 Linked lines form classes; the first line of a class stays and the others are
-repeats.  Everything is built-in functions and joins.
+repeats.  All but the letter counts is built-in functions and joins.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,17 +37,26 @@ MOST_EDITS = 12
 MIN_CHARS = 8
 #: Letters and digits whose counts are compared, two bits each.
 COUNTED = "etaoinshrdlucmfgypwbvk0123456789"
+#: Lines are counted in parts of this size, so that a very long one takes little memory.
+BYTES_AT_ONCE = 1_000_000
 
 
-def probes(max_edits: int) -> list[tuple[int, int, int]]:
-    """(characters shorter, segment, shift) of every place where a line looks for a segment.
+def probes(max_edits: int) -> list[tuple[int, int]]:
+    """(segment, shift) of every place where a line looks for a segment, unmoved ones first.
 
-    A shift is left out if the edits that it takes on one side of the segment
-    would let another segment match first.
+    Some segment is unchanged with at most as many edits before it as segments, and
+    likewise after it: take the first whose end has no more edits before it than
+    segments.  So it moves by no more than that against the nearer end of its line.
     """
-    return [(shorter, segment, shift) for shorter in range(max_edits + 1) for segment in range(max_edits + 1)
-            for shift in range(-max_edits, 2 * max_edits + 1)
-            if abs(shift) <= segment and abs(shift - shorter) <= max_edits - segment]
+    places = [(segment, shift) for segment in range(max_edits + 1)
+              for shift in range(-min(segment, max_edits - segment), min(segment, max_edits - segment) + 1)]
+    return sorted(places, key=lambda place: place[1] != 0)
+
+
+def cut_length(chars: Column) -> Column:
+    """Length by which a line of ``chars`` characters is cut: rounded down to four binary digits, as is that of its like."""
+    dropped = F.greatest(F.floor(F.log2(chars)) - 3, F.lit(0)).cast("int")
+    return chars - chars % F.call_function("shiftleft", F.lit(1), dropped)
 
 
 def edit_limit(chars: Column) -> Column:
@@ -56,13 +68,27 @@ def edit_limit(chars: Column) -> Column:
 
 
 def letter_counts(line: Column) -> Column:
-    """Counts modulo 4 of ``COUNTED`` in Gray code: one letter more or less changes one bit."""
-    total = F.lit(0).cast("long")
-    for i, letter in enumerate(COUNTED):
-        n = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(letter)))
-        gray = n.bitwiseXOR(F.shiftright(n, 1)).bitwiseAND(F.lit(3)).cast("long")
-        total = total.bitwiseOR(F.shiftleft(gray, 2 * i))
-    return total
+    """Counts modulo 4 of ``COUNTED`` in Gray code: one letter more or less changes one bit at most."""
+    number = np.full(256, len(COUNTED))
+    number[list(COUNTED.encode())] = range(len(COUNTED))
+
+    @F.arrow_udf("long")
+    def counts(lines: pa.Array) -> pa.Array:
+        texts = lines.cast(pa.large_string())
+        _, ends, data = texts.buffers()
+        ends = np.frombuffer(ends, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+        data = np.frombuffer(data or b"", np.uint8)
+        width = number.max() + 1
+        n = np.zeros(len(texts) * width, np.int64)
+        for start in range(ends[0], ends[-1], BYTES_AT_ONCE):
+            part = np.clip(ends, start, start + BYTES_AT_ONCE)
+            row = np.repeat(np.arange(len(texts)) * width, np.diff(part))
+            n += np.bincount(row + number[data[part[0]:part[-1]]], minlength=len(n))
+        n = n.reshape(-1, width)[:, :-1]
+        bits = ((n ^ (n >> 1)) & 3) << (2 * np.arange(width - 1))
+        return pa.array(np.bitwise_or.reduce(bits, axis=1), mask=np.asarray(lines.is_null()))
+
+    return counts(line)
 
 
 def within_edits(one: Column, other: Column, max_edits: int) -> Column:
@@ -158,26 +184,29 @@ def _keys(line: Column, chars: Column, limit: Callable[[Column], Column], most:
 
 
 def _segment_keys(line: Column, chars: Column, limit: Callable[[Column], Column], most: int) -> Column:
-    # For each limit and number of characters shorter: the segment, and its shift + 32 in the last six bits.
-    table = F.array(*(F.array(*(F.lit([
-        segment * 64 + shift + 32 for less, segment, shift in sorted(probes(k), key=lambda p: p[2] != 0) if less == shorter])
-        for shorter in range(k + 1))) for k in range(1, most + 1)))
+    # For each limit: the segment, and its shift + 32 in the last six bits.
+    table = F.array(*(F.lit([segment * 64 + shift + 32 for segment, shift in probes(k)]) for k in range(1, most + 1)))
+
+    def cut(shorter: Column) -> Column:
+        return F.struct(cut_length(chars - shorter).alias("chars"), limit(chars - shorter).alias("edits"))
 
-    def looked_for(shorter: Column) -> Column:
-        target = F.struct((chars - shorter).alias("chars"), limit(chars - shorter).alias("edits"))
-        return F.transform(F.array(target), lambda of: F.transform(F.array(cuts(of)), lambda at: F.transform(
-            F.coalesce(F.get(F.get(table, of["edits"] - 1), shorter), F.array().cast("array<int>")), lambda place: key(of, at, place)))[0])[0]
+    def looked_for(of: Column) -> Column:
+        return F.transform(F.array(starts(of)), lambda at: F.transform(
+            F.get(table, of["edits"] - 1), lambda place: key(of, at, place)))[0]
 
-    def cuts(of: Column) -> Column:
+    def starts(of: Column) -> Column:
         """Where the segments begin, and the end of the last, less what the table adds to shifts."""
         return F.transform(F.sequence(F.lit(0), of["edits"] + 1), lambda n: F.floor(of["chars"] * n / (of["edits"] + 1)).cast("int") - 31)
 
     def key(of: Column, at: Column, place: Column) -> Column:
         segment = F.shiftright(place, 6)
         start = F.get(at, segment)
-        return F.xxhash64(segment, of["chars"], F.substring(line, start + place.bitwiseAND(F.lit(63)), F.get(at, segment + 1) - start))
+        from_end = F.when(2 * segment > of["edits"], chars - of["chars"]).otherwise(0)
+        return F.xxhash64(segment, of["edits"], of["chars"], F.substring(
+            line, start + from_end + place.bitwiseAND(F.lit(63)), F.get(at, segment + 1) - start))
 
-    return F.flatten(F.transform(F.sequence(F.lit(0), limit(chars)), looked_for))
+    # Most lines are cut like all slightly shorter ones; the own cut comes first.
+    return F.flatten(F.transform(F.array_distinct(F.transform(F.sequence(F.lit(0), limit(chars)), cut)), looked_for))
 
 
 def near_links(lines: DataFrame, max_edits: int | None = None) -> DataFrame:
@@ -186,12 +215,15 @@ def near_links(lines: DataFrame, max_edits: int | None = None) -> DataFrame:
     most = max_edits or MOST_EDITS
     sized = computed(lines, "chars", F.length("line"))  # counting characters walks through the whole line
     # A line that stands in very many documents takes part once.
-    once = publish(sized.select("id", limit(F.col("chars")).alias("edits"), letter_counts(F.col("line")).alias("counts"),
+    once = publish(sized.select("id", "chars", letter_counts(F.col("line")).alias("counts"),
                                 _keys(F.col("line"), F.col("chars"), limit, most).alias("keys")).dropDuplicates(["id"]), "segments")
-    index = once.select("id", "counts", "edits", F.explode(F.slice("keys", F.lit(1), F.col("edits") + 1)).alias("key")).alias("i")
-    probe = once.select("id", "counts", F.explode("keys").alias("key")).alias("p")
-    same_letters = F.bit_count(F.col("i.counts").bitwiseXOR(F.col("p.counts"))) <= 2 * F.col("i.edits")
-    met = index.join(probe, (F.col("i.key") == F.col("p.key")) & (F.col("i.id") != F.col("p.id")) & same_letters)
+    index = once.select("id", "chars", "counts", F.explode(F.slice("keys", F.lit(1), limit(F.col("chars")) + 1)).alias("key")).alias("i")
+    probe = once.select("id", "chars", "counts", F.explode("keys").alias("key")).alias("p")
+    edits, longer = limit(F.col("i.chars")), F.col("p.chars") - F.col("i.chars")
+    same_letters = F.bit_count(F.col("i.counts").bitwiseXOR(F.col("p.counts"))) <= 2 * edits
+    # The longer line finds the shorter one; of two equally long ones, that with the larger id does.
+    found = ((longer > 0) & (longer <= edits)) | ((longer == 0) & (F.col("i.id") < F.col("p.id")))
+    met = index.join(probe, (F.col("i.key") == F.col("p.key")) & found & same_letters)
     pairs = publish(met.select(F.least("i.id", "p.id").alias("a"), F.greatest("i.id", "p.id").alias("b")).distinct(), "pairs")
     # Few lines are left, so Spark as a rule sends their ids to the texts and not the texts to them.
     named = publish(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "paired-ids")

@@ -15,7 +15,7 @@ import json
 import re
 import unicodedata
 from array import array
-from functools import lru_cache
+from functools import cached_property
 from itertools import chain
 from os.path import commonprefix
 
@@ -32,7 +32,7 @@ WORD_END = "</w>"
 LATIN_END = "\u0250"
 far_letter = re.compile(f"[{LATIN_END}-\U0010ffff]").search
 #: Words whose encodings a worker keeps for later texts.
-KEPT_WORDS = 800_000
+KEPT_WORDS = 400_000
 #: Stands for the merge of a single character, which has none.
 LETTER = (-1, "", "")
 
@@ -68,7 +68,8 @@ class WordEncoder:
         self.whole: dict[str, bool] = {}
         self.tokens = pa.array([t for t, _ in sorted((self.ids | self.special).items(), key=lambda entry: entry[1])])
         self.forget()
-        self.splitter = Tokenizer.from_str(definition)
+        # Only cuts texts into words, so it needs no vocabulary of its own.
+        self.splitter = Tokenizer.from_str(json.dumps(spec | {"added_tokens": [], "post_processor": None, "model": {"type": "BPE", "vocab": {}, "merges": []}}))
         self.bytes = {letter: b for b, letter in self.letters.items()}
 
     def words(self, text: str) -> list[str]:
@@ -174,10 +175,19 @@ class WordEncoder:
                 pc.binary_join(pa.ListArray.from_arrays(borders, self.tokens.take(ids)), " "))
 
 
-@lru_cache(maxsize=1)
-def encoder_of(definition: str) -> WordEncoder:
-    """A worker's encoder, kept with all that it has learnt."""
-    return WordEncoder(definition)
+class SentEncoder:
+    """A tokenizer file's text, to be broadcast, and the encoder that each worker makes of it.
+
+    A worker keeps the encoder, with all that it has learnt, as long as it keeps
+    the broadcast: from task to task, but not while it works for other jobs.
+    """
+
+    def __init__(self, definition: str):
+        self.definition = definition
+
+    @cached_property
+    def encoder(self) -> WordEncoder:
+        return WordEncoder(self.definition)
 
 
 def encode_words(df: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -189,9 +199,9 @@ def encode_words(df: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col
     Null and empty texts have no tokens; repeated rows give one row each.
     """
     with open(tokenizer, encoding="utf-8") as file:
-        definition = df.sparkSession.sparkContext.broadcast(file.read())
+        sent = df.sparkSession.sparkContext.broadcast(SentEncoder(file.read()))
 
     def work(texts: list[str]) -> dict[str, list]:
-        return dict(zip(("ids", "decoded"), encoder_of(definition.value).encode(texts)))
+        return dict(zip(("ids", "decoded"), sent.value.encoder.encode(texts)))
 
     return map_texts(documents_of(df, id_col, text_col), "ids array<int>, decoded string", work, 2_000_000)

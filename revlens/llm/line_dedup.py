@@ -7,20 +7,20 @@ characters, one cut into ``k + 1`` segments has a segment that the other holds
 unchanged, at most so many places away.  Lines of about the same length are cut
 alike, the first segments counted from their start and the last from their end, so
 a line that looks for the segments of its own length finds most slightly shorter
-lines at the same places.  Each line is indexed by its segments.  What meets there and has alike letter counts, which few edits hardly change, is
+lines at the same places.  Each line is indexed by its segments.  Most lines share
+none with another, so only the texts of the others are fetched and their letters
+counted.  What meets at a segment and has alike letter counts, which few edits hardly change, is
 compared piece by piece; what is left is verified by a bit-parallel edit distance
 over the band that the limit leaves, without the ends that both lines share.
 
 Linked lines form classes; the first line of a class stays and the others are
-repeats.  All but the letter counts is built-in functions and joins.
+repeats.  Everything is built-in functions and joins.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,8 +37,6 @@ MOST_EDITS = 12
 MIN_CHARS = 8
 #: Letters and digits whose counts are compared, two bits each.
 COUNTED = "etaoinshrdlucmfgypwbvk0123456789"
-#: Lines are counted in parts of this size, so that a very long one takes little memory.
-BYTES_AT_ONCE = 1_000_000
 
 
 def probes(max_edits: int) -> list[tuple[int, int]]:
@@ -69,26 +67,12 @@ def edit_limit(chars: Column) -> Column:
 
 def letter_counts(line: Column) -> Column:
     """Counts modulo 4 of ``COUNTED`` in Gray code: one letter more or less changes one bit at most."""
-    number = np.full(256, len(COUNTED))
-    number[list(COUNTED.encode())] = range(len(COUNTED))
-
-    @F.arrow_udf("long")
-    def counts(lines: pa.Array) -> pa.Array:
-        texts = lines.cast(pa.large_string())
-        _, ends, data = texts.buffers()
-        ends = np.frombuffer(ends, np.int64)[texts.offset:texts.offset + len(texts) + 1]
-        data = np.frombuffer(data or b"", np.uint8)
-        width = number.max() + 1
-        n = np.zeros(len(texts) * width, np.int64)
-        for start in range(ends[0], ends[-1], BYTES_AT_ONCE):
-            part = np.clip(ends, start, start + BYTES_AT_ONCE)
-            row = np.repeat(np.arange(len(texts)) * width, np.diff(part))
-            n += np.bincount(row + number[data[part[0]:part[-1]]], minlength=len(n))
-        n = n.reshape(-1, width)[:, :-1]
-        bits = ((n ^ (n >> 1)) & 3) << (2 * np.arange(width - 1))
-        return pa.array(np.bitwise_or.reduce(bits, axis=1), mask=np.asarray(lines.is_null()))
-
-    return counts(line)
+    total = F.lit(0).cast("long")
+    for i, letter in enumerate(COUNTED):
+        n = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(letter)))
+        gray = n.bitwiseXOR(F.shiftright(n, 1)).bitwiseAND(F.lit(3)).cast("long")
+        total = total.bitwiseOR(F.shiftleft(gray, 2 * i))
+    return total
 
 
 def within_edits(one: Column, other: Column, max_edits: int) -> Column:
@@ -209,14 +193,24 @@ def _segment_keys(line: Column, chars: Column, limit: Callable[[Column], Column]
     return F.flatten(F.transform(F.array_distinct(F.transform(F.sequence(F.lit(0), limit(chars)), cut)), looked_for))
 
 
+def _sharing_a_key(keyed: DataFrame) -> DataFrame:
+    """The ``id`` of every line that has one of its ``keys`` in common with another line."""
+    held = keyed.select("id", F.explode("keys").alias("key"))
+    shared = held.alias("one").join(held.alias("other"), (F.col("one.key") == F.col("other.key")) & (F.col("one.id") != F.col("other.id")), "left_semi")
+    return publish(shared.select("id").distinct(), "meeting-ids")
+
+
 def near_links(lines: DataFrame, max_edits: int | None = None) -> DataFrame:
     """Links (``a``, ``b``) between different lines (``id``, ``line``) within ``max_edits`` edits, or ``edit_limit`` if None."""
     limit = edit_limit if max_edits is None else lambda chars: F.lit(max_edits)
     most = max_edits or MOST_EDITS
     sized = computed(lines, "chars", F.length("line"))  # counting characters walks through the whole line
     # A line that stands in very many documents takes part once.
-    once = publish(sized.select("id", "chars", letter_counts(F.col("line")).alias("counts"),
-                                _keys(F.col("line"), F.col("chars"), limit, most).alias("keys")).dropDuplicates(["id"]), "segments")
+    keyed = publish(sized.select("id", "chars", _keys(F.col("line"), F.col("chars"), limit, most).alias("keys"))
+                    .dropDuplicates(["id"]), "segments")
+    texts = publish(lines.join(_sharing_a_key(keyed), "id").dropDuplicates(["id"])
+                    .select("id", "line", letter_counts(F.col("line")).alias("counts")), "meeting-lines")
+    once = publish(keyed.join(texts.select("id", "counts"), "id"), "meeting-segments")
     index = once.select("id", "chars", "counts", F.explode(F.slice("keys", F.lit(1), limit(F.col("chars")) + 1)).alias("key")).alias("i")
     probe = once.select("id", "chars", "counts", F.explode("keys").alias("key")).alias("p")
     edits, longer = limit(F.col("i.chars")), F.col("p.chars") - F.col("i.chars")
@@ -225,9 +219,6 @@ def near_links(lines: DataFrame, max_edits: int | None = None) -> DataFrame:
     found = ((longer > 0) & (longer <= edits)) | ((longer == 0) & (F.col("i.id") < F.col("p.id")))
     met = index.join(probe, (F.col("i.key") == F.col("p.key")) & found & same_letters)
     pairs = publish(met.select(F.least("i.id", "p.id").alias("a"), F.greatest("i.id", "p.id").alias("b")).distinct(), "pairs")
-    # Few lines are left, so Spark as a rule sends their ids to the texts and not the texts to them.
-    named = publish(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "paired-ids")
-    texts = publish(lines.join(named, "id").dropDuplicates(["id"]), "paired-lines")
     one, other = (texts.select(F.col("id").alias(side), F.col("line").alias(f"{side}_line")) for side in ("a", "b"))
     both = computed(pairs.join(one, "a").join(other, "b"), "edits", limit(F.least(F.length("a_line"), F.length("b_line"))))
     both = both.where(pieces_survive(F.col("a_line"), F.col("b_line"), F.col("edits")))

@@ -37,6 +37,8 @@ MOST_EDITS = 12
 MIN_CHARS = 8
 #: Letters and digits whose counts are compared, two bits each.
 COUNTED = "etaoinshrdlucmfgypwbvk0123456789"
+#: Bits in which ids are marked, 8 MB in all, and in one row of them.
+MARKS, MARKS_IN_ROW = 1 << 26, 1 << 15
 
 
 def probes(max_edits: int) -> list[tuple[int, int]]:
@@ -200,17 +202,31 @@ def _sharing_a_key(keyed: DataFrame) -> DataFrame:
     return publish(shared.select("id").distinct(), "meeting-ids")
 
 
+def likely_among(lines: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``lines`` whose ``id`` (a hash) is in ``ids``, and a few others, found where they are read.
+
+    Each id sets one of ``MARKS`` bits, which go to every task.  They take the same
+    room for any number of ids; many millions of ids only let more other lines pass.
+    """
+    mark = F.pmod("id", F.lit(MARKS))
+    row, bit = F.floor(mark / MARKS_IN_ROW).cast("int"), mark % MARKS_IN_ROW
+    marks = ids.select(row.alias("row"), bit.alias("bit")).repartition("row").groupBy("row").agg(F.bitmap_construct_agg("bit").alias("marks"))
+    byte = F.conv(F.hex(F.substring("marks", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    return lines.join(F.broadcast(marks), (row == F.col("row")) & (F.call_function("getbit", byte, (bit % 8).cast("int")) == 1), "left_semi")
+
+
 def near_links(lines: DataFrame, max_edits: int | None = None) -> DataFrame:
     """Links (``a``, ``b``) between different lines (``id``, ``line``) within ``max_edits`` edits, or ``edit_limit`` if None."""
     limit = edit_limit if max_edits is None else lambda chars: F.lit(max_edits)
     most = max_edits or MOST_EDITS
+    keys = _keys(F.col("line"), F.col("chars"), limit, most).alias("keys")
     sized = computed(lines, "chars", F.length("line"))  # counting characters walks through the whole line
     # A line that stands in very many documents takes part once.
-    keyed = publish(sized.select("id", "chars", _keys(F.col("line"), F.col("chars"), limit, most).alias("keys"))
-                    .dropDuplicates(["id"]), "segments")
-    texts = publish(lines.join(_sharing_a_key(keyed), "id").dropDuplicates(["id"])
-                    .select("id", "line", letter_counts(F.col("line")).alias("counts")), "meeting-lines")
-    once = publish(keyed.join(texts.select("id", "counts"), "id"), "meeting-segments")
+    meeting = _sharing_a_key(publish(sized.select("id", keys).dropDuplicates(["id"]), "segments"))
+    # Only the texts of lines that meet others are shuffled; their segments are cut again, as that is cheaper than a join.
+    texts = likely_among(lines, meeting).join(meeting, "id").dropDuplicates(["id"])
+    once = publish(computed(texts, "chars", F.length("line")).select("id", "line", "chars", letter_counts(F.col("line")).alias("counts"), keys),
+                   "meeting-lines")
     index = once.select("id", "chars", "counts", F.explode(F.slice("keys", F.lit(1), limit(F.col("chars")) + 1)).alias("key")).alias("i")
     probe = once.select("id", "chars", "counts", F.explode("keys").alias("key")).alias("p")
     edits, longer = limit(F.col("i.chars")), F.col("p.chars") - F.col("i.chars")
@@ -219,7 +235,7 @@ def near_links(lines: DataFrame, max_edits: int | None = None) -> DataFrame:
     found = ((longer > 0) & (longer <= edits)) | ((longer == 0) & (F.col("i.id") < F.col("p.id")))
     met = index.join(probe, (F.col("i.key") == F.col("p.key")) & found & same_letters)
     pairs = publish(met.select(F.least("i.id", "p.id").alias("a"), F.greatest("i.id", "p.id").alias("b")).distinct(), "pairs")
-    one, other = (texts.select(F.col("id").alias(side), F.col("line").alias(f"{side}_line")) for side in ("a", "b"))
+    one, other = (once.select(F.col("id").alias(side), F.col("line").alias(f"{side}_line")) for side in ("a", "b"))
     both = computed(pairs.join(one, "a").join(other, "b"), "edits", limit(F.least(F.length("a_line"), F.length("b_line"))))
     both = both.where(pieces_survive(F.col("a_line"), F.col("b_line"), F.col("edits")))
     both = computed(both, "unlike", unlike_parts(F.col("a_line"), F.col("b_line")))

@@ -77,6 +77,23 @@ def letter_counts(line: Column) -> Column:
     return total
 
 
+def end_length(chars: Column) -> Column:
+    """Length of the two ends of a line whose letters are counted apart, the same for most lines of about its length."""
+    return F.floor(cut_length(chars) / 2).cast("int")
+
+
+def alike_letters(one: str, other: str, edits: Column) -> Column:
+    """Whether the letter counts of two lines, given by their aliases, allow for so few ``edits``.
+
+    An edit changes two counts at most: of letters in the line, and of those in one of its
+    ends, where a letter may also move in or out.  Changes in different places so add up
+    where their letters would cancel out in the whole line.
+    """
+    of = lambda name: F.bit_count(F.col(f"{one}.{name}").bitwiseXOR(F.col(f"{other}.{name}")))
+    ends_differ = end_length(F.col(f"{one}.chars")) != end_length(F.col(f"{other}.chars"))
+    return (of("counts") <= 2 * edits) & (ends_differ | (of("first") + of("last") <= 2 * edits))
+
+
 def within_edits(one: Column, other: Column, max_edits: int) -> Column:
     """Whether the edit distance of two strings is at most ``max_edits``.
 
@@ -225,15 +242,16 @@ def near_links(lines: DataFrame, max_edits: int | None = None) -> DataFrame:
     meeting = _sharing_a_key(publish(sized.select("id", keys).dropDuplicates(["id"]), "segments"))
     # Only the texts of lines that meet others are shuffled; their segments are cut again, as that is cheaper than a join.
     texts = likely_among(lines, meeting).join(meeting, "id").dropDuplicates(["id"])
-    once = publish(computed(texts, "chars", F.length("line")).select("id", "line", "chars", letter_counts(F.col("line")).alias("counts"), keys),
-                   "meeting-lines")
-    index = once.select("id", "chars", "counts", F.explode(F.slice("keys", F.lit(1), limit(F.col("chars")) + 1)).alias("key")).alias("i")
-    probe = once.select("id", "chars", "counts", F.explode("keys").alias("key")).alias("p")
+    once = publish(computed(texts, "chars", F.length("line")).select(
+        "id", "line", "chars", letter_counts(F.col("line")).alias("counts"), letter_counts(F.left("line", end_length(F.col("chars")))).alias("first"),
+        letter_counts(F.right("line", end_length(F.col("chars")))).alias("last"), keys), "meeting-lines")
+    counted = ["id", "chars", "counts", "first", "last"]
+    index = once.select(*counted, F.explode(F.slice("keys", F.lit(1), limit(F.col("chars")) + 1)).alias("key")).alias("i")
+    probe = once.select(*counted, F.explode("keys").alias("key")).alias("p")
     edits, longer = limit(F.col("i.chars")), F.col("p.chars") - F.col("i.chars")
-    same_letters = F.bit_count(F.col("i.counts").bitwiseXOR(F.col("p.counts"))) <= 2 * edits
     # The longer line finds the shorter one; of two equally long ones, that with the larger id does.
     found = ((longer > 0) & (longer <= edits)) | ((longer == 0) & (F.col("i.id") < F.col("p.id")))
-    met = index.join(probe, (F.col("i.key") == F.col("p.key")) & found & same_letters)
+    met = index.join(probe, (F.col("i.key") == F.col("p.key")) & found & alike_letters("i", "p", edits))
     pairs = publish(met.select(F.least("i.id", "p.id").alias("a"), F.greatest("i.id", "p.id").alias("b")).distinct(), "pairs")
     one, other = (once.select(F.col("id").alias(side), F.col("line").alias(f"{side}_line")) for side in ("a", "b"))
     both = computed(pairs.join(one, "a").join(other, "b"), "edits", limit(F.least(F.length("a_line"), F.length("b_line"))))
